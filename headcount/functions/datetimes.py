@@ -67,50 +67,7 @@ def _micros(fraction: Column) -> Column:
     return F.coalesce(F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("int"), F.lit(0))
 
 
-def iso_datetime_fields(parts: Column) -> Column:
-    """From the parts, ``struct<local, offset_seconds>``; null when out of range.
-
-    ``local`` is the wall-clock time as written (``TIMESTAMP_NTZ``) and
-    ``offset_seconds`` the signed offset as a decimal number of seconds.
-    """
-    year, month, day = _int_part(parts, 0), _int_part(parts, 1), _int_part(parts, 2)
-    week, weekday = _int_part(parts, 3), F.coalesce(_int_part(parts, 4), F.lit(1))
-    hour = F.coalesce(_int_part(parts, 5), F.lit(0))
-    minute = F.coalesce(_int_part(parts, 6), F.lit(0))
-    second = F.coalesce(_int_part(parts, 7), F.lit(0))
-    micros = _micros(F.nullif(F.get(parts, 8), F.lit("")))
-    sign = F.get(parts, 9)
-    off_h = F.coalesce(_int_part(parts, 10), F.lit(0))
-    off_m = F.coalesce(_int_part(parts, 11), F.lit(0))
-    off_s = F.coalesce(_int_part(parts, 12), F.lit(0))
-    off_us = _micros(F.nullif(F.get(parts, 13), F.lit("")))
-
-    is_week = week.isNotNull()
-    dec28 = F.make_date(year, F.lit(12), F.lit(28))
-    jan4 = F.make_date(year, F.lit(1), F.lit(4))
-    # The ISO year has as many weeks as the week number of 28 December.
-    week_ok = week.between(1, 53) & weekday.between(1, 7) & (week <= F.weekofyear(dec28))
-    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (weekday - 1))
-    calendar_day = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    date = F.when(year < 1, None).when(is_week, F.when(week_ok, week_date)).otherwise(calendar_day.cast("date"))
-
-    in_range = (
-        hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-        & off_h.between(0, 23) & off_m.between(0, 59) & off_s.between(0, 59)
-    )
-    seconds = second.cast("decimal(18,6)") + micros.cast("decimal(18,6)") / 1000000
-    local = date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, seconds)
-    offset = (off_h * 3600 + off_m * 60 + off_s).cast("decimal(18,6)") + off_us.cast("decimal(18,6)") / 1000000
-    signed_offset = F.when(sign == "-", -offset).otherwise(offset)
-    return F.when(
-        parts.isNotNull() & in_range & date.isNotNull(),
-        F.struct(local.alias("local"), signed_offset.alias("offset_seconds")),
-    )
-
-
-def to_utc(fields: Column) -> Column:
-    """UTC instant of the fields from ``iso_datetime_fields``."""
-    return fields["local"] - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fields["offset_seconds"])
+_PART_NAMES = ["y", "mo", "d", "w", "wd", "h", "mi", "s", "us", "sign", "oh", "om", "os", "ous"]
 
 
 def with_iso_datetime(
@@ -118,14 +75,60 @@ def with_iso_datetime(
 ) -> DataFrame:
     """Add the UTC instant and/or the wall-clock time of an ISO-8601 text column.
 
-    The parse runs in its own projections so the regular expression is
-    evaluated once per row however many columns are derived from it.
+    Both are ``TIMESTAMP_NTZ``, null when the text is not valid.  ``local``
+    is the date and time as written; ``utc`` subtracts the written offset.
+
+    The parse runs as a few narrow projections, each reading the previous
+    one's columns, so the regular expression is evaluated once per row and
+    the generated code stays small.  The result comes out of a one-row
+    ``inline`` generator, which later filters on the new columns cannot be
+    pushed beneath: without it the optimizer would copy the whole parse into
+    every filter that reads the result.
     """
-    parts_col, fields_col = "__iso_parts", "__iso_fields"
-    out = df.withColumn(parts_col, iso_datetime_parts(F.col(source)))
-    out = out.withColumn(fields_col, iso_datetime_fields(F.col(parts_col)))
+    p = "__iso_"
+    c = lambda name: F.col(p + name)
+    base = df.columns
+    out = df.withColumn(p + "parts", iso_datetime_parts(F.col(source)))
+    parts = c("parts")
+    ints = {
+        "y": _int_part(parts, 0), "mo": _int_part(parts, 1), "d": _int_part(parts, 2),
+        "w": _int_part(parts, 3), "wd": F.coalesce(_int_part(parts, 4), F.lit(1)),
+        "h": F.coalesce(_int_part(parts, 5), F.lit(0)), "mi": F.coalesce(_int_part(parts, 6), F.lit(0)),
+        "s": F.coalesce(_int_part(parts, 7), F.lit(0)), "us": _micros(F.nullif(F.get(parts, 8), F.lit(""))),
+        "sign": F.get(parts, 9),
+        "oh": F.coalesce(_int_part(parts, 10), F.lit(0)), "om": F.coalesce(_int_part(parts, 11), F.lit(0)),
+        "os": F.coalesce(_int_part(parts, 12), F.lit(0)), "ous": _micros(F.nullif(F.get(parts, 13), F.lit(""))),
+    }
+    out = out.select(*base, parts.isNotNull().alias(p + "shape"), *[v.alias(p + k) for k, v in ints.items()])
+
+    # The ISO year has as many weeks as the week number of 28 December.
+    jan4 = F.make_date(c("y"), F.lit(1), F.lit(4))
+    week_ok = c("w").between(1, 53) & c("wd").between(1, 7) & (c("w") <= F.weekofyear(F.make_date(c("y"), F.lit(12), F.lit(28))))
+    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (c("w") - 1) * 7 + (c("wd") - 1))
+    calendar_day = F.try_make_timestamp_ntz(c("y"), c("mo"), c("d"), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    date = (
+        F.when(~c("shape") | (c("y") < 1), None)
+        .when(c("w").isNotNull(), F.when(week_ok, week_date))
+        .otherwise(calendar_day)
+    )
+    in_range = (
+        c("h").between(0, 23) & c("mi").between(0, 59) & c("s").between(0, 59)
+        & c("oh").between(0, 23) & c("om").between(0, 59) & c("os").between(0, 59)
+    )
+    seconds = c("s").cast("decimal(18,6)") + c("us").cast("decimal(18,6)") / 1000000
+    clock = F.make_dt_interval(F.lit(0), c("h"), c("mi"), seconds)
+    offset_seconds = (c("oh") * 3600 + c("om") * 60 + c("os")).cast("decimal(18,6)") + c("ous").cast("decimal(18,6)") / 1000000
+    signed = F.when(c("sign") == "-", -offset_seconds).otherwise(offset_seconds)
+    out = out.select(
+        *base,
+        F.when(in_range, date.cast("timestamp_ntz") + clock).alias(p + "local"),
+        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), signed).alias(p + "offset"),
+    )
+    result = F.struct(c("local").alias(p + "local"), (c("local") - c("offset")).alias(p + "utc"))
+    out = out.select(*base, F.inline(F.array(result)))
+    wanted = []
     if utc:
-        out = out.withColumn(utc, to_utc(F.col(fields_col)))
+        wanted.append(c("utc").alias(utc))
     if local:
-        out = out.withColumn(local, F.col(fields_col)["local"])
-    return out.drop(parts_col, fields_col)
+        wanted.append(c("local").alias(local))
+    return out.select(*base, *wanted)
