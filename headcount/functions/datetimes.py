@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headcount.functions.columns import evaluate_once
+
 _D2 = "([0-9]{2})"
 _DATE = (
     "(?:([0-9]{4})-" + _D2 + "-" + _D2          # 1-3   YYYY-MM-DD
@@ -124,11 +126,12 @@ def with_iso_datetime(
         F.when(in_range, date.cast("timestamp_ntz") + clock).alias(p + "local"),
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), signed).alias(p + "offset"),
     )
-    result = F.struct(c("local").alias(p + "local"), (c("local") - c("offset")).alias(p + "utc"))
-    out = out.select(*base, F.inline(F.array(result)))
+    out = evaluate_once(out.select(*base, p + "local", p + "offset"), {
+        p + "local_": c("local"), p + "utc": c("local") - c("offset"),
+    })
     wanted = []
     if utc:
         wanted.append(c("utc").alias(utc))
     if local:
-        wanted.append(c("local").alias(local))
+        wanted.append(c("local_").alias(local))
     return out.select(*base, *wanted)

@@ -42,3 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/headcount/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, purpose: str):
+    """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
+
+    Used where one result feeds several branches (so its work is not
+    repeated per branch) and where a result must not change when the tables
+    it was computed from are appended to.  It also cuts the lineage, so a
+    lost executor never forces the upstream to be recomputed.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
