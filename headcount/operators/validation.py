@@ -45,18 +45,38 @@ def with_parsed_hire_fields(df: DataFrame) -> DataFrame:
 
 
 def _known_keys(table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct ids of a lookup table as ``key`` with a true ``flag``.
+
+    When the table has ``available_from`` (the request that inserted the
+    id; null for ids stored from the start), it is kept as ``flag + "_from"``.
+    """
+    if "available_from" in table.columns:
+        return table.groupBy(F.col("id").alias(key)).agg(
+            F.lit(True).alias(flag), F.min("available_from").alias(flag + "_from")
+        )
     return table.select(F.col("id").alias(key)).distinct().withColumn(flag, F.lit(True))
 
 
+def _unknown(flag: str, columns: list[str]) -> Column:
+    """True when the key was not found, or (for requests) only appears at or after this request."""
+    missing = F.col(flag).isNull()
+    if flag + "_from" in columns and "request_id" in columns:
+        missing = missing | (F.col(flag + "_from") >= F.col("request_id"))
+    return missing
+
+
 def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing rule before the duplicate-id rule, or null.
 
     ``df`` holds the five hire fields as text plus the parsed columns of
     ``with_parsed_hire_fields``.  The two existence tests join the parsed
-    keys to the lookup tables (broadcast when their size is bounded).
+    keys to the lookup tables (broadcast when their size is bounded).  A
+    lookup table with ``available_from`` makes an id known only to rows
+    with a larger ``request_id``.
     """
     checked = lookup_join(df, _known_keys(departments, "department_id_value", "__dept_known"), "department_id_value", "left")
     checked = lookup_join(checked, _known_keys(jobs, "job_id_value", "__job_known"), "job_id_value", "left")
+    cols = checked.columns
     missing = missing_field(HIRE_FIELDS)
     reason = F.coalesce(
         F.when(missing.isNotNull(), F.concat(F.lit("missing required field: "), missing)),
@@ -74,15 +94,16 @@ def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame) ->
             F.concat(F.lit("job_id value is not a valid integer: "), quoted(F.col("job_id"))),
         ),
         F.when(
-            F.col("__dept_known").isNull(),
+            _unknown("__dept_known", cols),
             F.concat(F.lit("department_id "), F.col("department_id_value").cast("string"), F.lit(" does not exist")),
         ),
         F.when(
-            F.col("__job_known").isNull(),
+            _unknown("__job_known", cols),
             F.concat(F.lit("job_id "), F.col("job_id_value").cast("string"), F.lit(" does not exist")),
         ),
     )
-    return evaluate_once(checked, {"reason": reason}).drop("__dept_known", "__job_known")
+    helpers = [c for c in cols if c.startswith("__dept_known") or c.startswith("__job_known")]
+    return evaluate_once(checked, {"reason": reason}).drop(*helpers)
 
 
 def dimension_line_reason(df: DataFrame, label_name: str) -> DataFrame:
