@@ -134,13 +134,14 @@ def decide_requests(
 ) -> dict[str, DataFrame]:
     """Gate and decide every record of the requests against the given tables.
 
-    Returns staged frames: ``gated`` (one row per request), and the record
-    verdicts ``departments``, ``jobs`` and ``hired_employees``.
+    Returns ``gated`` (one row per request, staged) and the record verdicts
+    ``departments``, ``jobs`` and ``hired_employees`` (the last staged, as
+    it feeds the table, the log and the receipts).
     """
     gated = stage(gated_requests(requests), "requests")
-    records = stage(unnest(gated), "request-records")
-    dept_v = stage(dimension_record_verdicts(records, departments, DEPARTMENTS.name), "department-records")
-    job_v = stage(dimension_record_verdicts(records, jobs, JOBS.name), "job-records")
+    records = unnest(gated)
+    dept_v = dimension_record_verdicts(records, departments, DEPARTMENTS.name)
+    job_v = dimension_record_verdicts(records, jobs, JOBS.name)
     if cross_target:
         dept_lookup = available_dimension(departments, dept_v, DEPARTMENTS.label)
         job_lookup = available_dimension(jobs, job_v, JOBS.label)

@@ -170,7 +170,7 @@ def dimension_rejects(verdicts: DataFrame, table: str) -> DataFrame:
 
 def load_dimension(wh: Warehouse, lines: DataFrame, table: str) -> dict:
     """Upsert the export's valid lines into the table and log the rejected lines."""
-    verdicts = stage(dimension_verdicts(lines, table), f"{table}-lines")
+    verdicts = dimension_verdicts(lines, table)
     result = upsert(wh.read(table), dimension_winners(verdicts, table))
     wh.replace(table, result)
     wh.log_rejects(dimension_rejects(verdicts, table))
