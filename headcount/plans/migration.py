@@ -218,7 +218,7 @@ def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
     The stored tables are registered in place, not copied.
     """
-    wh = Warehouse(spark, work_folder(spark, "warehouse"))
+    wh = Warehouse(spark, work_folder(spark, "warehouse"), fresh=True)
     for table, dataset in STORE_DATASETS.items():
         wh.register(table, dataset_path(folder, dataset))
     return wh
