@@ -10,7 +10,15 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 
 @dataclass(frozen=True)
@@ -73,6 +81,41 @@ REJECT_LOG_SCHEMA = StructType(
 )
 
 
+# Per-request receipts of the ingest.
+RECEIPT_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType(), False),
+        StructField("target", StringType(), True),
+        StructField("refused", BooleanType(), False),
+        StructField("inserted", LongType(), False),
+        StructField("rejected", LongType(), False),
+        StructField(
+            "errors",
+            ArrayType(StructType([StructField("position", IntegerType()), StructField("reason", StringType())])),
+            False,
+        ),
+    ]
+)
+
+# Rejected records per target and kind of reason, added per micro-batch.
+REJECT_COUNT_SCHEMA = StructType(
+    [StructField("target", StringType()), StructField("kind", StringType()), StructField("rejected", LongType())]
+)
+
+# Hires per department id, job id, UTC year and quarter, added per micro-batch.
+QUARTER_COUNT_SCHEMA = StructType(
+    [
+        StructField("department_id", LongType()),
+        StructField("job_id", LongType()),
+        StructField("year", IntegerType()),
+        StructField("quarter", IntegerType()),
+        StructField("hires", LongType()),
+    ]
+)
+
+EXTRA_SCHEMAS = {"receipts": RECEIPT_SCHEMA, "reject_counts": REJECT_COUNT_SCHEMA, "quarter_counts": QUARTER_COUNT_SCHEMA}
+
+
 def spec(table: str) -> TableSpec:
     """The spec of a stored table; an unknown name is an error."""
     try:

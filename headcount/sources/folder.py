@@ -43,3 +43,15 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, folder, "reject_log")
+
+
+def dataset_pattern(folder: str, dataset: str) -> str:
+    """A path pattern matching the dataset whether it is one file or a folder of files.
+
+    File stream sources need a directory or a pattern, not a single file.
+    """
+    return f"{folder.rstrip('/')}/{dataset}.parque[t]"
+
+
+def schema_of(spark: SparkSession, folder: str, dataset: str):
+    return read_dataset(spark, folder, dataset).schema
