@@ -31,34 +31,36 @@ from headcount.functions.columns import evaluate_once
 
 _D2 = "([0-9]{2})"
 _DATE = (
-    "(?:([0-9]{4})-" + _D2 + "-" + _D2          # 1-3   YYYY-MM-DD
-    + "|([0-9]{4})" + _D2 + _D2                 # 4-6   YYYYMMDD
-    + "|([0-9]{4})-W" + _D2 + "(?:-([0-9]))?"   # 7-9   YYYY-Www[-D]
-    + "|([0-9]{4})W" + _D2 + "([0-9])?)"        # 10-12 YYYYWww[D]
+    "([0-9]{4})(?:"                              # 1     year
+    + "-" + _D2 + "-" + _D2                      # 2-3   -MM-DD
+    + "|" + _D2 + _D2                            # 4-5   MMDD
+    + "|-W" + _D2 + "(?:-([0-9]))?"              # 6-7   -Www[-D]
+    + "|W" + _D2 + "([0-9])?)"                   # 8-9   Www[D]
 )
 _TIME = (
-    "(?:" + _D2 + "(?::" + _D2 + "(?::" + _D2 + "(?:[.,]([0-9]+))?)?)?"   # 13-16 extended
-    + "|" + _D2 + _D2 + "(?:" + _D2 + "(?:[.,]([0-9]+))?)?)"              # 17-20 basic
+    _D2 + "(?:"                                                     # 10    hour
+    + ":" + _D2 + "(?::" + _D2 + "(?:[.,]([0-9]+))?)?"             # 11-13 :MM[:SS[.f]]
+    + "|" + _D2 + "(?:" + _D2 + "(?:[.,]([0-9]+))?)?)?"            # 14-16 MM[SS[.f]]
 )
 _OFFSET = (
-    "([+-])" + _D2                                                       # 21-22
-    + "(?::" + _D2 + "(?::" + _D2 + "(?:\\.([0-9]{6}))?)?|" + _D2 + ")?"  # 23-26
+    "([+-])" + _D2                                                       # 17-18
+    + "(?::" + _D2 + "(?::" + _D2 + "(?:\\.([0-9]{6}))?)?|" + _D2 + ")?"  # 19-22
 )
-ISO_DATETIME_PATTERN = "(?s)\\A" + _DATE + "(?:.(?:" + _TIME + ")(?:" + _OFFSET + ")?)?\\z"
+ISO_DATETIME_PATTERN = "(?s)\\A" + _DATE + "(?:." + _TIME + "(?:" + _OFFSET + ")?)?\\z"
 
 # Parts, in order: year, month, day, week, weekday, hour, minute, second,
 # fraction, offset sign, offset hours, offset minutes, offset seconds,
-# offset fraction.  Absent parts come out empty.
-_PARTS_TEMPLATE = "$1$4$7$10|$2$5|$3$6|$8$11|$9$12|$13$17|$14$18|$15$19|$16$20|$21|$22|$23$26|$24|$25"
+# offset fraction.  Absent parts come out empty.  The leading '#' makes a
+# rewritten text always differ from its input (a matching input starts with
+# a digit), so one regular-expression pass both tests and cuts the text.
+_PARTS_TEMPLATE = "#$1|$2$4|$3$5|$6$8|$7$9|$10|$11$14|$12$15|$13$16|$17|$18|$19$22|$20|$21"
 
 
 def iso_datetime_parts(text: Column) -> Column:
     """The 14 text parts of an ISO-8601 datetime, or null when its shape is wrong."""
     normalised = F.replace(text, F.lit("Z"), F.lit("+00:00"))
-    return F.when(
-        normalised.rlike(ISO_DATETIME_PATTERN),
-        F.split(F.regexp_replace(normalised, ISO_DATETIME_PATTERN, _PARTS_TEMPLATE), "\\|", -1),
-    )
+    rewritten = F.regexp_replace(normalised, ISO_DATETIME_PATTERN, _PARTS_TEMPLATE)
+    return F.when(rewritten != normalised, F.split(F.substring(rewritten, 2, 1 << 30), "\\|", -1))
 
 
 def _int_part(parts: Column, i: int) -> Column:

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.functions.text import is_blank
-from headcount.operators.keys import ID_EXISTS, first_per_key, last_per_key, mark_first_valid, upsert
+from headcount.functions.numbers import parse_integer_text
+from headcount.operators.keys import ID_EXISTS, last_per_key, mark_first_valid, stored_key_flags, upsert
+from headcount.operators.partitioning import spread
 from headcount.operators.validation import (
     dimension_line_reason,
     hire_rule_reason,
@@ -57,7 +58,7 @@ def parsed_hire_lines(lines: DataFrame) -> DataFrame:
     the same when a lost partition is recomputed from the same files.
     """
     tagged = lines.select("file_name", "line_no", "line").withColumn("line_tag", F.monotonically_increasing_id())
-    return with_parsed_hire_fields(split_hire_lines(tagged))
+    return with_parsed_hire_fields(split_hire_lines(spread(tagged)))
 
 
 def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -252,9 +253,6 @@ def iso_datetime_parse_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def existing_id_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    from headcount.functions.numbers import parse_integer_text
-    from headcount.operators.keys import stored_key_flags
-
     split = hire_line_split_query(spark, folder)
     ids = split.select("file_name", "line_no", parse_integer_text(F.col("id")).alias("id")).where(F.col("id").isNotNull())
     stored = stored_key_flags(read_store(spark, folder, HIRED_EMPLOYEES.name), "id", "stored")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
 from headcount.operators.joins import lookup_join
+from headcount.operators.partitioning import spread
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from headcount.sources.folder import read_store
 
@@ -30,7 +31,7 @@ def timed_hires(hires: DataFrame, time_basis: str = "utc", columns: tuple[str, .
     if time_basis not in ("utc", "local"):
         raise ValueError("time_basis must be 'utc' or 'local'")
     keep = list(dict.fromkeys([*columns, "datetime"]))
-    parsed = with_iso_datetime(hires.select(*keep), "datetime", **{time_basis: "at"})
+    parsed = with_iso_datetime(spread(hires.select(*keep)), "datetime", **{time_basis: "at"})
     return parsed.where(F.col("at").isNotNull())
 
 

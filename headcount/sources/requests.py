@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headcount.functions.columns import evaluate_once
+from headcount.operators.partitioning import spread
 
 MAX_RECORDS = 1000
 DEPARTMENTS, JOBS, HIRES = "departments", "jobs", "hired_employees"
@@ -41,8 +42,9 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
     An aggregation (not a window), so copies are combined before the shuffle.
     """
+    others = [c for c in requests.columns if c not in ("request_id", "received_at")]
     return requests.groupBy("request_id").agg(
-        F.first("target").alias("target"), F.first("body").alias("body"), F.min("received_at").alias("received_at")
+        *[F.first(c).alias(c) for c in others], F.min("received_at").alias("received_at")
     )
 
 
@@ -112,12 +114,13 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with ``size``, ``size_refused``, ``position`` (first bad record),
     ``refused`` and ``checked``: the coerced records of requests passing the size gate.
 
-    The parse and the record checks are evaluated once per request even
-    when later steps filter on their results.
+    Bodies are parsed where they are read, and redelivered copies are then
+    combined by request_id; the parse and the checks are evaluated once per
+    row even when later steps filter on their results.
     """
-    req = distinct_requests(requests).select("request_id", "target", "received_at", "body")
+    rows = spread(requests.select("request_id", "target", "received_at", "body"))
     records = F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>")
-    parsed = evaluate_once(req, {"records": records}).drop("body")
+    parsed = evaluate_once(rows, {"records": records}).drop("body")
     size = F.when(F.col("records").isNotNull(), F.size("records")).cast("int")
     sized = parsed.withColumn("size", size)
     size_refused = F.col("size").isNull() | (F.col("size") < 1) | (F.col("size") > MAX_RECORDS)
@@ -126,7 +129,8 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     out = evaluate_once(sized, {"checked": checked}).drop("records")
     position = F.array_min(F.transform("checked", lambda r, i: F.when(~r["ok"], i))).cast("int")
     out = evaluate_once(out, {"position": position})
-    return out.withColumn("refused", F.col("size_refused") | F.col("position").isNotNull())
+    per_row = out.withColumn("refused", F.col("size_refused") | F.col("position").isNotNull())
+    return distinct_requests(per_row)
 
 
 def size_gate(gated: DataFrame) -> DataFrame:
