@@ -1,27 +1,23 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables (departments, jobs and their derivatives)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only behind a size check.
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting it only when its size is bounded.
-
-    Beyond the bound the join is left to the planner (sort-merge join with
-    adaptive skew handling), so a lookup table that grows never ends up in
-    every task's memory.
+    By default the check is the planner's: a side is broadcast when its
+    estimated size (from file sizes, an upper bound here since lookups are
+    only projected, filtered and aggregated) is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution repeats
+    the check with the sizes measured at run time.  Beyond the threshold the
+    join is a sort-merge join, so a lookup table that grows never ends up in
+    every task's memory.  ``max_rows`` adds an explicit bound: the lookup is
+    counted (up to ``max_rows + 1`` rows) and broadcast when within it.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+    if max_rows is not None and small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -53,7 +53,8 @@ def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | N
     written = wh.spark.read.parquet(folder)
     if not written.groupBy("id").count().where(F.col("count") > 1).isEmpty():
         raise SnapshotRefused(f"snapshot of {table} repeats an id")
-    wh.commit_folder(table, folder)
+    with wh.transaction() as tx:
+        tx.replace_with_folder(table, folder)
     return stats["rows"]
 
 

@@ -170,26 +170,29 @@ def reject_counts(decided: dict[str, DataFrame]) -> DataFrame:
 
 
 def apply_requests(wh: Warehouse, requests: DataFrame, cross_target: bool = True, txn: str | None = None,
-                   exclude_txn: str | None = None) -> dict[str, DataFrame]:
+                   extra=None) -> dict[str, DataFrame] | None:
     """Apply requests to the warehouse: append inserted rows, log rejects, keep receipts.
 
-    With ``txn`` every write is idempotent, so a replay commits nothing twice;
-    the tables are read without that transaction's own writes, so a replay
-    decides exactly as the first attempt did.
+    All of it commits as one transaction.  With ``txn`` a transaction that
+    was already committed is skipped whole (returns None), so replaying it
+    changes nothing.  ``extra(tx, decided)`` may add writes to the same
+    transaction.
     """
-    def current(table: str) -> DataFrame:
-        return wh.read(table, exclude_txn=exclude_txn or txn)
-
-    decided = decide_requests(requests, current(DEPARTMENTS.name), current(JOBS.name),
-                              current(HIRED_EMPLOYEES.name), cross_target)
-    wh.append(DEPARTMENTS.name, dimension_rows(decided[DEPARTMENTS.name], DEPARTMENTS.label), txn)
-    wh.append(JOBS.name, dimension_rows(decided[JOBS.name], JOBS.label), txn)
-    wh.append(HIRED_EMPLOYEES.name, hire_rows(decided[HIRED_EMPLOYEES.name]), txn)
-    entries = dimension_reject_entries(decided[DEPARTMENTS.name], DEPARTMENTS.name, DEPARTMENTS.label).unionByName(
-        dimension_reject_entries(decided[JOBS.name], JOBS.name, JOBS.label)
-    ).unionByName(hire_reject_entries(decided[HIRED_EMPLOYEES.name]))
-    wh.log_rejects(entries.select("table_name", "record", "reason"), txn)
-    wh.append(RECEIPTS, all_receipts(decided), txn)
+    with wh.transaction(txn) as tx:
+        if tx.skip:
+            return None
+        decided = decide_requests(requests, wh.read(DEPARTMENTS.name), wh.read(JOBS.name),
+                                  wh.read(HIRED_EMPLOYEES.name), cross_target)
+        tx.append(DEPARTMENTS.name, dimension_rows(decided[DEPARTMENTS.name], DEPARTMENTS.label))
+        tx.append(JOBS.name, dimension_rows(decided[JOBS.name], JOBS.label))
+        tx.append(HIRED_EMPLOYEES.name, hire_rows(decided[HIRED_EMPLOYEES.name]))
+        entries = dimension_reject_entries(decided[DEPARTMENTS.name], DEPARTMENTS.name, DEPARTMENTS.label).unionByName(
+            dimension_reject_entries(decided[JOBS.name], JOBS.name, JOBS.label)
+        ).unionByName(hire_reject_entries(decided[HIRED_EMPLOYEES.name]))
+        tx.log_rejects(entries.select("table_name", "record", "reason"))
+        tx.append(RECEIPTS, all_receipts(decided))
+        if extra is not None:
+            extra(tx, decided)
     return decided
 
 

@@ -173,8 +173,9 @@ def load_dimension(wh: Warehouse, lines: DataFrame, table: str) -> dict:
     """Upsert the export's valid lines into the table and log the rejected lines."""
     verdicts = dimension_verdicts(lines, table)
     result = upsert(wh.read(table), dimension_winners(verdicts, table))
-    wh.replace(table, result)
-    wh.log_rejects(dimension_rejects(verdicts, table))
+    with wh.transaction() as tx:
+        tx.replace(table, result)
+        tx.log_rejects(dimension_rejects(verdicts, table))
     counts = verdicts.agg(
         F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
     ).first()
@@ -191,8 +192,9 @@ def load_hires(wh: Warehouse, lines: DataFrame) -> dict:
         hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name)),
         "hire-verdicts",
     )
-    wh.append(HIRED_EMPLOYEES.name, accepted_hires(verdicts))
-    wh.log_rejects(hire_rejects(verdicts))
+    with wh.transaction() as tx:
+        tx.append(HIRED_EMPLOYEES.name, accepted_hires(verdicts))
+        tx.log_rejects(hire_rejects(verdicts))
     counts = verdicts.agg(
         F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
     ).first()
@@ -220,8 +222,7 @@ def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     The stored tables are registered in place, not copied.
     """
     wh = Warehouse(spark, work_folder(spark, "warehouse"), fresh=True)
-    for table, dataset in STORE_DATASETS.items():
-        wh.register(table, dataset_path(folder, dataset))
+    wh.register({table: dataset_path(folder, dataset) for table, dataset in STORE_DATASETS.items()})
     return wh
 
 

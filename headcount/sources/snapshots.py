@@ -63,7 +63,7 @@ def read_snapshot(store: Warehouse, table: str, path: str | None = None) -> Data
     s = spec(table)
     if path is None:
         paths = store.current_paths(table)
-        if not store.commits(table):
+        if not store.exists(table):
             raise FileNotFoundError(f"backup not found for table {table}")
         if not paths:
             return store.spark.createDataFrame([], s.schema)

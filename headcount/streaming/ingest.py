@@ -4,10 +4,11 @@ Both read their input as a file stream and apply each micro-batch with
 ``foreachBatch`` to the warehouse, using the batch logic of
 ``plans.ingest`` and ``plans.migration``:
 
-* every write of a micro-batch carries the transaction id
-  ``<name>-<batch id>``; a micro-batch replayed after a failure or restart
-  decides against the tables without its own earlier writes and commits
-  only what is missing, so nothing is lost or applied twice;
+* all writes of a micro-batch (rows, reject log, receipts, counts) commit
+  as one warehouse transaction with the id ``<name>-<batch id>``; a
+  micro-batch replayed after a failure or restart finds its transaction
+  committed and is skipped, or finds it absent and is applied in full, so
+  nothing is lost or applied twice;
 * requests already answered by an earlier micro-batch (a redelivery) are
   dropped before deciding;
 * the stream's own progress (offsets) lives in its checkpoint folder.
@@ -80,12 +81,14 @@ class RequestBatches:
         self.wh, self.name, self.cross_target = wh, name, cross_target
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        txn = f"{self.name}-{batch_id}"
-        answered = self.wh.read(RECEIPTS, exclude_txn=txn).select("request_id")
+        answered = self.wh.read(RECEIPTS).select("request_id")
         fresh = batch.join(answered, "request_id", "left_anti")
-        decided = apply_requests(self.wh, fresh, self.cross_target, txn=txn)
-        self.wh.append(REJECT_COUNTS, reject_counts(decided), txn)
-        self.wh.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])), txn)
+
+        def counts(tx, decided):
+            tx.append(REJECT_COUNTS, reject_counts(decided))
+            tx.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])))
+
+        apply_requests(self.wh, fresh, self.cross_target, txn=f"{self.name}-{batch_id}", extra=counts)
 
 
 class LineBatches:
@@ -95,21 +98,18 @@ class LineBatches:
         self.wh, self.name = wh, name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        txn = f"{self.name}-{batch_id}"
         wh = self.wh
-        verdicts = stage(
-            hire_verdicts(
-                batch,
-                wh.read(DEPARTMENTS.name, exclude_txn=txn),
-                wh.read(JOBS.name, exclude_txn=txn),
-                wh.read(HIRED_EMPLOYEES.name, exclude_txn=txn),
-            ),
-            "stream-hire-verdicts",
-        )
-        accepted = accepted_hires(verdicts)
-        wh.append(HIRED_EMPLOYEES.name, accepted, txn)
-        wh.append("stream_accepted", accepted, txn)
-        wh.log_rejects(hire_rejects(verdicts), txn)
+        with wh.transaction(f"{self.name}-{batch_id}") as tx:
+            if tx.skip:
+                return
+            verdicts = stage(
+                hire_verdicts(batch, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name)),
+                "stream-hire-verdicts",
+            )
+            accepted = accepted_hires(verdicts)
+            tx.append(HIRED_EMPLOYEES.name, accepted)
+            tx.append("stream_accepted", accepted)
+            tx.log_rejects(hire_rejects(verdicts))
 
 
 def start(

@@ -55,7 +55,7 @@ def test_missing_snapshot_and_unknown_table_fail_without_change(spark):
         restore_table(wh, snaps, "salaries")
     with pytest.raises(ValueError):
         backup_tables(wh, snaps, ["departments", "salaries"])
-    assert not snaps.commits("departments")
+    assert not snaps.exists("departments")
     assert bag(wh.read("departments").collect()) == bag(DEPTS)
 
 
