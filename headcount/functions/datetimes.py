@@ -75,7 +75,7 @@ _PART_NAMES = ["y", "mo", "d", "w", "wd", "h", "mi", "s", "us", "sign", "oh", "o
 
 
 def with_iso_datetime(
-    df: DataFrame, source: str, utc: str | None = None, local: str | None = None
+    df: DataFrame, source: str, utc: str | None = None, local: str | None = None, fence: bool = False
 ) -> DataFrame:
     """Add the UTC instant and/or the wall-clock time of an ISO-8601 text column.
 
@@ -84,10 +84,11 @@ def with_iso_datetime(
 
     The parse runs as a few narrow projections, each reading the previous
     one's columns, so the regular expression is evaluated once per row and
-    the generated code stays small.  The result comes out of a one-row
-    ``inline`` generator, which later filters on the new columns cannot be
-    pushed beneath: without it the optimizer would copy the whole parse into
-    every filter that reads the result.
+    the generated code stays small.  The optimizer pushes a row filter on
+    the result down through those projections by copying the whole parse
+    into it; callers that filter rows on the result pass ``fence=True``
+    (see ``functions.columns.evaluate_once``).  Aggregations and staged
+    writes need no fence.
     """
     p = "__iso_"
     c = lambda name: F.col(p + name)
@@ -128,9 +129,11 @@ def with_iso_datetime(
         F.when(in_range, date.cast("timestamp_ntz") + clock).alias(p + "local"),
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), signed).alias(p + "offset"),
     )
-    out = evaluate_once(out.select(*base, p + "local", p + "offset"), {
-        p + "local_": c("local"), p + "utc": c("local") - c("offset"),
-    })
+    derived = {p + "local_": c("local"), p + "utc": c("local") - c("offset")}
+    if fence:
+        out = evaluate_once(out.select(*base, p + "local", p + "offset"), derived)
+    else:
+        out = out.select(*base, *[v.alias(k) for k, v in derived.items()])
     wanted = []
     if utc:
         wanted.append(c("utc").alias(utc))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headcount.functions.text import strip_whitespace
+from headcount.functions.text import WHITESPACE_CLASS
 
-# After trimming: an optional sign, then ASCII digits where single
-# underscores may stand between two digits.
-_INTEGER_TEXT = "\\A[+-]?[0-9]+(?:_[0-9]+)*\\z"
+# Surrounding whitespace, then an optional sign and ASCII digits where single
+# underscores may stand between two digits.  The number is captured and
+# rewritten behind a '#', so a rewritten text always differs from its input
+# and one regular-expression pass both tests and extracts.
+_INTEGER_TEXT = "\\A" + WHITESPACE_CLASS + "*([+-]?[0-9]+(?:_[0-9]+)*)" + WHITESPACE_CLASS + "*\\z"
 
 
 def parse_integer_text(c: Column) -> Column:
@@ -20,8 +22,6 @@ def parse_integer_text(c: Column) -> Column:
     digits and values outside signed 64 bits (``try_cast`` yields null on
     overflow).
     """
-    trimmed = strip_whitespace(c)
-    return F.when(
-        trimmed.rlike(_INTEGER_TEXT),
-        F.regexp_replace(trimmed, "_", "").try_cast("bigint"),
-    )
+    rewritten = F.regexp_replace(c, _INTEGER_TEXT, "#$1")
+    digits = F.replace(F.substring(rewritten, 2, 1 << 30), F.lit("_"), F.lit(""))
+    return F.when(rewritten != c, digits.try_cast("bigint"))

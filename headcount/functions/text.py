@@ -20,7 +20,6 @@ WHITESPACE_CLASS = (
 )
 
 _BLANK_PATTERN = "\\A" + WHITESPACE_CLASS + "*\\z"
-_TRIM_PATTERN = "\\A" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+\\z"
 
 # One CSV field, preceded by its comma (a comma is prepended to the line so
 # every field has one).  A field that opens with a double quote runs to its
@@ -36,11 +35,6 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | c.rlike(_BLANK_PATTERN)
 
 
-def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing whitespace (the set of ``is_blank``)."""
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
-
-
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into an array of field strings.
 

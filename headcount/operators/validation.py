@@ -36,11 +36,12 @@ def missing_field(cols: list[str]) -> Column:
 
 def with_parsed_hire_fields(df: DataFrame) -> DataFrame:
     """Add id_value, department_id_value, job_id_value and hired_at to raw hire text."""
-    parsed = evaluate_once(df, {
-        "id_value": parse_integer_text(F.col("id")),
-        "department_id_value": parse_integer_text(F.col("department_id")),
-        "job_id_value": parse_integer_text(F.col("job_id")),
-    })
+    parsed = df.select(
+        "*",
+        parse_integer_text(F.col("id")).alias("id_value"),
+        parse_integer_text(F.col("department_id")).alias("department_id_value"),
+        parse_integer_text(F.col("job_id")).alias("job_id_value"),
+    )
     return with_iso_datetime(parsed, "datetime", utc="hired_at")
 
 
@@ -65,14 +66,15 @@ def _unknown(flag: str, columns: list[str]) -> Column:
     return missing
 
 
-def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame, fence: bool = True) -> DataFrame:
     """Add ``reason``: the first failing rule before the duplicate-id rule, or null.
 
     ``df`` holds the five hire fields as text plus the parsed columns of
     ``with_parsed_hire_fields``.  The two existence tests join the parsed
     keys to the lookup tables (broadcast when their size is bounded).  A
     lookup table with ``available_from`` makes an id known only to rows
-    with a larger ``request_id``.
+    with a larger ``request_id``.  ``fence=False`` leaves out the filter
+    fence, for callers that write the result before filtering it.
     """
     checked = lookup_join(df, _known_keys(departments, "department_id_value", "__dept_known"), "department_id_value", "left")
     checked = lookup_join(checked, _known_keys(jobs, "job_id_value", "__job_known"), "job_id_value", "left")
@@ -103,7 +105,8 @@ def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame) ->
         ),
     )
     helpers = [c for c in cols if c.startswith("__dept_known") or c.startswith("__job_known")]
-    return evaluate_once(checked, {"reason": reason}).drop(*helpers)
+    out = evaluate_once(checked, {"reason": reason}) if fence else checked.withColumn("reason", reason)
+    return out.drop(*helpers)
 
 
 def dimension_line_reason(df: DataFrame, label_name: str) -> DataFrame:

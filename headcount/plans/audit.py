@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.functions.columns import evaluate_once
 from headcount.functions.datetimes import with_iso_datetime
 from headcount.functions.text import is_blank
 from headcount.operators.joins import lookup_join
+from headcount.operators.partitioning import spread
 from headcount.operators.keys import mark_first_valid
 from headcount.operators.validation import hire_rule_reason, with_parsed_hire_fields
 from headcount.plans.migration import reason_kind, upserted_dimension
@@ -66,14 +66,17 @@ def integrity_violations(departments: DataFrame, jobs: DataFrame, hires: DataFra
         _rule_rows(departments, DEPARTMENTS.name, "blank text", is_blank(F.col("department"))),
         _rule_rows(jobs, JOBS.name, "blank text", is_blank(F.col("job"))),
     ]
-    h = with_iso_datetime(hires.select(*HIRED_EMPLOYEES.columns), "datetime", utc="hired_at")
+    # One pass over the hires: each row lists the rules it breaks, and only
+    # rows that break one are exploded.
+    h = with_iso_datetime(spread(hires.select(*HIRED_EMPLOYEES.columns)), "datetime", utc="hired_at")
     h = with_missing_keys(h, departments, jobs)
-    parts += [
-        _rule_rows(h, HIRED_EMPLOYEES.name, "blank text", is_blank(F.col("name")) | is_blank(F.col("datetime"))),
-        _rule_rows(h, HIRED_EMPLOYEES.name, "invalid datetime", ~is_blank(F.col("datetime")) & F.col("hired_at").isNull()),
-        _rule_rows(h, HIRED_EMPLOYEES.name, "unknown department", F.col("missing").isin("department", "both")),
-        _rule_rows(h, HIRED_EMPLOYEES.name, "unknown job", F.col("missing").isin("job", "both")),
-    ]
+    broken = F.array_compact(F.array(
+        F.when(is_blank(F.col("name")) | is_blank(F.col("datetime")), F.lit("blank text")),
+        F.when(~is_blank(F.col("datetime")) & F.col("hired_at").isNull(), F.lit("invalid datetime")),
+        F.when(F.col("missing").isin("department", "both"), F.lit("unknown department")),
+        F.when(F.col("missing").isin("job", "both"), F.lit("unknown job")),
+    ))
+    parts.append(h.select(F.lit(HIRED_EMPLOYEES.name).alias("table_name"), "id", F.explode(broken).alias("rule")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -97,15 +100,16 @@ def logged_hire_texts(log: DataFrame) -> DataFrame:
     """
     hires = log.where(F.col("table_name") == HIRED_EMPLOYEES.name)
     once = hires.groupBy("record").agg(F.min("logged_at").alias("logged_at"))
-    v = F.try_parse_json(F.col("record"))
+    parsed = once.withColumn("__v", F.try_parse_json(F.col("record")))
+    v = F.col("__v")
     is_array = F.schema_of_variant(v).startswith("ARRAY")
-    fields = {
-        name: F.when(is_array, F.try_variant_get(v, f"$[{i}]", "string")).otherwise(
-            F.try_variant_get(v, f"$.{name}", "string")
-        )
+    fields = [
+        F.when(is_array, F.try_variant_get(v, f"$[{i}]", "string"))
+        .otherwise(F.try_variant_get(v, f"$.{name}", "string"))
+        .alias(name)
         for i, name in enumerate(HIRE_FIELDS)
-    }
-    return evaluate_once(once, fields)
+    ]
+    return parsed.select("record", "logged_at", *fields)
 
 
 def reprocess_rejected_hires(

@@ -12,9 +12,10 @@ appended rows and the logged rejects come from the same, fixed result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headcount.functions.columns import evaluate_once
 from headcount.functions.numbers import parse_integer_text
 from headcount.operators.keys import ID_EXISTS, last_per_key, mark_first_valid, stored_key_flags, upsert
 from headcount.operators.partitioning import spread
@@ -63,7 +64,7 @@ def parsed_hire_lines(lines: DataFrame) -> DataFrame:
 
 def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Parsed hire lines with ``reason`` from every rule but the duplicate-id rule, staged."""
-    return stage(hire_rule_reason(parsed_hire_lines(lines), departments, jobs), "hire-lines")
+    return stage(hire_rule_reason(parsed_hire_lines(lines), departments, jobs, fence=False), "hire-lines")
 
 
 def hire_verdicts(lines: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame) -> DataFrame:
@@ -122,7 +123,9 @@ def reject_summary(verdicts: DataFrame) -> DataFrame:
     """kind, lines, share: accepted lines and rejects per kind of reason."""
     kind = F.coalesce(reason_kind(F.col("reason")), F.lit("accepted"))
     by_kind = verdicts.groupBy(kind.alias("kind")).agg(F.count("*").alias("lines"))
-    total = verdicts.select(F.count("*")).scalar()
+    # One row per kind of reason (a dozen), so the total is taken over the
+    # aggregated rows instead of a second pass over every line.
+    total = F.sum("lines").over(Window.partitionBy())
     return by_kind.withColumn("share", (F.col("lines") / total).cast("double"))
 
 
@@ -254,8 +257,9 @@ def iso_datetime_parse_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def existing_id_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    split = hire_line_split_query(spark, folder)
-    ids = split.select("file_name", "line_no", parse_integer_text(F.col("id")).alias("id")).where(F.col("id").isNotNull())
+    split = hire_line_split_query(spark, folder).select("file_name", "line_no", "id")
+    ids = evaluate_once(split, {"id_value": parse_integer_text(F.col("id"))}).where(F.col("id_value").isNotNull())
+    ids = ids.select("file_name", "line_no", F.col("id_value").alias("id"))
     stored = stored_key_flags(read_store(spark, folder, HIRED_EMPLOYEES.name), "id", "stored")
     return ids.join(stored, "id", "left").select(
         "file_name", "line_no", "id", F.coalesce(F.col("stored"), F.lit(False)).alias("stored")

@@ -23,21 +23,27 @@ QUARTERS = ["Q1", "Q2", "Q3", "Q4"]
 
 
 def timed_hires(hires: DataFrame, time_basis: str = "utc", columns: tuple[str, ...] = ()) -> DataFrame:
-    """Hires with a valid datetime, with ``at``: the UTC instant or the wall-clock time.
+    """Hires with ``at``: the UTC instant or the wall-clock time, null when the text is invalid.
 
     ``time_basis="utc"`` subtracts the written offset; ``"local"`` keeps the
-    date and time as written.  Invalid datetimes are left out.
+    date and time as written.  Reports count conditionally on ``at`` and
+    drop empty groups after aggregating, rather than filtering rows on it:
+    a row filter would be pushed into the scan with a copy of the parse.
     """
     if time_basis not in ("utc", "local"):
         raise ValueError("time_basis must be 'utc' or 'local'")
     keep = list(dict.fromkeys([*columns, "datetime"]))
-    parsed = with_iso_datetime(spread(hires.select(*keep)), "datetime", **{time_basis: "at"})
-    return parsed.where(F.col("at").isNotNull())
+    return with_iso_datetime(spread(hires.select(*keep)), "datetime", **{time_basis: "at"})
 
 
-def _quarter_counts(at: Column) -> list[Column]:
+def _quarter_counts(at: Column, year: int | None = None) -> list[Column]:
     q = F.quarter(at)
-    return [F.count_if(q == i + 1).alias(name) for i, name in enumerate(QUARTERS)]
+    in_year = F.lit(True) if year is None else (F.year(at) == year)
+    return [F.count_if(in_year & (q == i + 1)).alias(name) for i, name in enumerate(QUARTERS)]
+
+
+def _any_quarter() -> Column:
+    return sum((F.col(q) for q in QUARTERS), F.lit(0)) > 0
 
 
 def _resum_quarters() -> list[Column]:
@@ -69,9 +75,7 @@ def quarter_pivot(
     if year is None:
         t = t.withColumn("year", F.year("at"))
         keys = ["year", *keys]
-    else:
-        t = t.where(F.year("at") == year)
-    by_ids = t.groupBy(*keys).agg(*_quarter_counts(F.col("at")))
+    by_ids = t.groupBy(*keys).agg(*_quarter_counts(F.col("at"), year)).where(_any_quarter())
     joined = lookup_join(lookup_join(by_ids, _department_lookup(departments), "department_id"), _job_lookup(jobs), "job_id")
     names = ["department", "job"] if year is not None else ["year", "department", "job"]
     return joined.groupBy(*names).agg(*_resum_quarters()).orderBy(*names)
@@ -100,8 +104,8 @@ def hire_counts(
     The year test is made before the outer join, so dimension rows without
     hires survive with a count of zero.
     """
-    t = timed_hires(hires, time_basis, (key,)).where(F.year("at") == year)
-    counts = t.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("hired"))
+    t = timed_hires(hires, time_basis, (key,))
+    counts = t.groupBy(F.col(key).alias("id")).agg(F.count_if(F.year("at") == year).alias("hired"))
     dim = dimension.select("id", label)
     return lookup_join(dim, counts, "id", "left").select(
         "id", label, F.coalesce("hired", F.lit(0)).cast("bigint").alias("hired")
@@ -145,7 +149,7 @@ def above_average_by_year(hires, departments) -> DataFrame:
     with every department.
     """
     t = timed_hires(hires, "utc", ("department_id",)).withColumn("year", F.year("at"))
-    by_year = t.groupBy("year", "department_id").agg(F.count("*").alias("hired"))
+    by_year = t.groupBy("year", "department_id").agg(F.count("*").alias("hired")).where(F.col("year").isNotNull())
     known = lookup_join(by_year, _department_lookup(departments), "department_id")
     department_count = departments.select(F.count("*")).scalar()
     means = known.groupBy("year").agg(F.try_divide(F.sum("hired"), department_count).alias("mean"))
@@ -160,7 +164,7 @@ def hires_by_month(hires, departments) -> DataFrame:
     t = timed_hires(hires, "utc", ("department_id",))
     by_month = t.groupBy("department_id", F.year("at").alias("year"), F.month("at").alias("month")).agg(
         F.count("*").alias("hires")
-    )
+    ).where(F.col("year").isNotNull())
     return lookup_join(by_month, _department_lookup(departments), "department_id").select(
         "department_id", "department", F.col("year").cast("int"), F.col("month").cast("int"), "hires"
     )
@@ -168,8 +172,8 @@ def hires_by_month(hires, departments) -> DataFrame:
 
 def hires_in_year(hires: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Stored hires whose UTC instant falls in the year, with ``hired_at``."""
-    t = timed_hires(hires, "utc", tuple(HIRED_EMPLOYEES.columns)).where(F.year("at") == year)
-    return t.select(*HIRED_EMPLOYEES.columns, F.col("at").alias("hired_at"))
+    parsed = with_iso_datetime(spread(hires.select(*HIRED_EMPLOYEES.columns)), "datetime", utc="hired_at", fence=True)
+    return parsed.where(F.year("hired_at") == year)
 
 
 def hires_enriched(hires, departments, jobs) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headcount.functions.columns import evaluate_once
 from headcount.functions.text import csv_fields, field
 from headcount.schema import HIRE_FIELDS
 
@@ -26,7 +25,7 @@ def split_lines(lines: DataFrame, names: list[str], line_col: str = "line") -> D
     """
     parts = "__fields"
     with_parts = lines.withColumn(parts, csv_fields(F.col(line_col)))
-    return evaluate_once(with_parts, {n: field(F.col(parts), i + 1) for i, n in enumerate(names)}).drop(parts)
+    return with_parts.select(*lines.columns, *[field(F.col(parts), i + 1).alias(n) for i, n in enumerate(names)])
 
 
 def split_hire_lines(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.functions.columns import evaluate_once
 from headcount.operators.partitioning import spread
 
 MAX_RECORDS = 1000
@@ -115,20 +114,20 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     ``refused`` and ``checked``: the coerced records of requests passing the size gate.
 
     Bodies are parsed where they are read, and redelivered copies are then
-    combined by request_id; the parse and the checks are evaluated once per
-    row even when later steps filter on their results.
+    combined by request_id.  Filters on the result stop at that aggregation,
+    so the parse is never copied into them.
     """
     rows = spread(requests.select("request_id", "target", "received_at", "body"))
     records = F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>")
-    parsed = evaluate_once(rows, {"records": records}).drop("body")
+    parsed = rows.withColumn("records", records).drop("body")
     size = F.when(F.col("records").isNotNull(), F.size("records")).cast("int")
     sized = parsed.withColumn("size", size)
     size_refused = F.col("size").isNull() | (F.col("size") < 1) | (F.col("size") > MAX_RECORDS)
     sized = sized.withColumn("size_refused", size_refused)
     checked = F.when(~F.col("size_refused"), F.transform("records", _checked_record(F.col("target"))))
-    out = evaluate_once(sized, {"checked": checked}).drop("records")
+    out = sized.withColumn("checked", checked).drop("records")
     position = F.array_min(F.transform("checked", lambda r, i: F.when(~r["ok"], i))).cast("int")
-    out = evaluate_once(out, {"position": position})
+    out = out.withColumn("position", position)
     per_row = out.withColumn("refused", F.col("size_refused") | F.col("position").isNotNull())
     return distinct_requests(per_row)
 

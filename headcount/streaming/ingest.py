@@ -45,10 +45,9 @@ QUARTER_COUNTS = "quarter_counts"
 def quarter_counts(hires: DataFrame) -> DataFrame:
     """department_id, job_id, year, quarter, hires of the hires with a valid datetime (UTC)."""
     t = with_iso_datetime(hires.select("department_id", "job_id", "datetime"), "datetime", utc="at")
-    t = t.where(F.col("at").isNotNull())
     return t.groupBy(
         "department_id", "job_id", F.year("at").alias("year"), F.quarter("at").alias("quarter")
-    ).agg(F.count("*").alias("hires"))
+    ).agg(F.count("*").alias("hires")).where(F.col("year").isNotNull())
 
 
 def seed_quarter_counts(wh: Warehouse) -> None:
