@@ -9,7 +9,7 @@ row that validation rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.text import csv_fields, field
@@ -45,3 +45,40 @@ def drop_leading_bom(lines: DataFrame, first_line_no: int = 1) -> DataFrame:
 def split_dimension_lines(lines: DataFrame) -> DataFrame:
     """line_no, line (without a leading byte-order mark), id and label text."""
     return split_lines(drop_leading_bom(lines), ["id", "label"])
+
+
+def read_export_files(spark, paths, line_sep: str | None = None) -> DataFrame:
+    """Raw export files as lines: ``file_name`` (base name), ``line_no`` (1-based), ``line``.
+
+    Files are read with the text source, so large files are split across
+    tasks and blank lines are kept.  Line numbers come without a window per
+    file (which would put a large file in one task): rows are counted per
+    file split, the counts of a file's earlier splits are summed, and each
+    row adds its position within its split.  Rows of one split are read in
+    order by one task, so ``monotonically_increasing_id`` numbers them
+    consecutively.
+    """
+    reader = spark.read.format("text")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    raw = reader.load(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_tag"),
+    )
+    splits = raw.groupBy("file_path", "block_start").agg(
+        F.count("*").alias("rows"), F.min("row_tag").alias("first_tag")
+    )
+    earlier = F.sum("rows").over(
+        Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.select("file_path", "block_start", "first_tag", F.coalesce(earlier, F.lit(0)).alias("offset"))
+    # One row per file split: small next to the lines, and joined by the
+    # planner's size rule (broadcast while it is small).
+    numbered = raw.join(offsets, ["file_path", "block_start"])
+    return numbered.select(
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        (F.col("offset") + F.col("row_tag") - F.col("first_tag") + 1).alias("line_no"),
+        "line",
+    )
