@@ -130,6 +130,32 @@ def reprocess_rejected_hires(
     )
 
 
+def datetime_shapes(hires: DataFrame) -> DataFrame:
+    """shape, valid, hires, example: stored datetime texts grouped by their shape.
+
+    The shape is the text with every ASCII digit replaced by ``9`` (so
+    ``2021-07-27T16:02:08Z`` becomes ``9999-99-99T99:99:99Z``).  Stored
+    times keep the form they were accepted in, so this shows which forms a
+    consumer of the table must read, and how many of each parse.
+    """
+    h = with_iso_datetime(spread(hires.select("datetime")), "datetime", utc="at")
+    shaped = h.select(
+        F.translate("datetime", "0123456789", "9999999999").alias("shape"),
+        F.col("at").isNotNull().alias("valid"),
+        "datetime",
+    )
+    return shaped.groupBy("shape", "valid").agg(F.count("*").alias("hires"), F.min("datetime").alias("example"))
+
+
+def repeated_rejects(log: DataFrame) -> DataFrame:
+    """table_name, record, reason, entries, first_at, last_at for rejects logged more than once."""
+    return (
+        log.groupBy("table_name", "record", "reason")
+        .agg(F.count("*").alias("entries"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
+        .where(F.col("entries") > 1)
+    )
+
+
 # Entry points over a data folder -------------------------------------------------
 
 
@@ -151,3 +177,11 @@ def reprocess_rejected_hires_query(spark: SparkSession, folder: str) -> DataFram
     jobs = upserted_dimension(read_lines(spark, folder, JOBS.name).select("line_no", "line"),
                               read_store(spark, folder, JOBS.name), JOBS.name)
     return reprocess_rejected_hires(read_reject_log(spark, folder), depts, jobs, read_store(spark, folder, HIRED_EMPLOYEES.name))
+
+
+def hire_datetime_shapes_query(spark: SparkSession, folder: str) -> DataFrame:
+    return datetime_shapes(read_store(spark, folder, HIRED_EMPLOYEES.name))
+
+
+def reject_log_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_rejects(read_reject_log(spark, folder))

@@ -83,3 +83,21 @@ def test_reprocess_rejected_hires(spark, small_dir):
                 taken.add(i)
                 want.append((i, rec["name"], rec["datetime"], brute.to_int(rec["department_id"]), brute.to_int(rec["job_id"])))
     assert bag(A.reprocess_rejected_hires_query(spark, small_dir).collect()) == bag(want)
+
+
+def test_datetime_shapes(spark, small_dir):
+    hires = table(small_dir, "hire_store")
+    want = defaultdict(list)
+    for text in hires["datetime"]:
+        shape = "".join("9" if c in "0123456789" else c for c in text)
+        want[(shape, brute.iso(text) is not None)].append(text)
+    got = {(r.shape, r.valid): (r.hires, r.example) for r in A.hire_datetime_shapes_query(spark, small_dir).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in want.items()}
+
+
+def test_reject_log_repeats(spark, small_dir):
+    log = table(small_dir, "reject_log")
+    groups = log.groupby(["table_name", "record", "reason"]).size()
+    want = {k: n for k, n in groups.items() if n > 1}
+    got = {(r.table_name, r.record, r.reason): r.entries for r in A.reject_log_repeats_query(spark, small_dir).collect()}
+    assert got == want
