@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``; this module only reads it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,13 +30,24 @@ def build_session(app_name: str = "headcount", master: str | None = None, **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``) to a folder every executor reaches;
+    its absence is an error.  Only a local-mode session, where driver and
+    executors share one machine, gets a private temporary folder when none
+    is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="headcount-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -80,7 +80,13 @@ class RequestBatches:
         self.wh, self.name, self.cross_target = wh, name, cross_target
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        answered = self.wh.read(RECEIPTS).select("request_id")
+        # Redeliveries repeat a request_id already answered.  Only receipts in
+        # the batch's request_id range can match, and that range filter
+        # reaches the Parquet scan, which skips the other files.
+        bounds = batch.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+        if bounds.lo is None:
+            return
+        answered = self.wh.read(RECEIPTS).select("request_id").where(F.col("request_id").between(bounds.lo, bounds.hi))
         fresh = batch.join(answered, "request_id", "left_anti")
 
         def counts(tx, decided):
