@@ -134,23 +134,45 @@ def decide_requests(
 ) -> dict[str, DataFrame]:
     """Gate and decide every record of the requests against the given tables.
 
-    Returns ``gated`` (one row per request, staged) and the record verdicts
-    ``departments``, ``jobs`` and ``hired_employees`` (the last staged, as
-    it feeds the table, the log and the receipts).
+    Returns ``gated`` (one row per request) and the record verdicts
+    ``departments``, ``jobs`` and ``hired_employees``.  Each is staged once,
+    as it feeds a table, the reject log and the receipts; a target without
+    accepted requests is not computed at all.
     """
     gated = stage(gated_requests(requests), "requests")
+    present = {r.target for r in gated.where(~F.col("refused")).select("target").distinct().collect()}
     records = unnest(gated)
-    dept_v = dimension_record_verdicts(records, departments, DEPARTMENTS.name)
-    job_v = dimension_record_verdicts(records, jobs, JOBS.name)
+    empty = records.sparkSession.createDataFrame([], dimension_record_verdicts(records, departments, DEPARTMENTS.name).schema)
+    dims = [
+        dimension_record_verdicts(records, stored, t)
+        for t, stored in ((DEPARTMENTS.name, departments), (JOBS.name, jobs))
+        if t in present
+    ]
+    if dims:
+        dim_v = stage(dims[0] if len(dims) == 1 else dims[0].unionByName(dims[1]), "dimension-records")
+    else:
+        dim_v = empty
+    dept_v = dim_v.where(F.col("target") == DEPARTMENTS.name)
+    job_v = dim_v.where(F.col("target") == JOBS.name)
     if cross_target:
         dept_lookup = available_dimension(departments, dept_v, DEPARTMENTS.label)
         job_lookup = available_dimension(jobs, job_v, JOBS.label)
     else:
         dept_lookup, job_lookup = departments, jobs
-    hire_v = stage(hire_record_verdicts(records, dept_lookup, job_lookup, hires), "hire-records")
+    if HIRED_EMPLOYEES.name in present:
+        hire_v = stage(hire_record_verdicts(records, dept_lookup, job_lookup, hires), "hire-records")
+    else:
+        hire_v = records.sparkSession.createDataFrame([], _HIRE_VERDICT_SCHEMA)
     return {"gated": gated, DEPARTMENTS.name: dept_v, JOBS.name: job_v, HIRED_EMPLOYEES.name: hire_v}
 
 
+_HIRE_VERDICT_SCHEMA = (
+    "request_id bigint, position int, target string, id string, name string, datetime string, "
+    "department_id string, job_id string, id_value bigint, department_id_value bigint, job_id_value bigint, "
+    "hired_at timestamp_ntz, reason string"
+)
+
+
 def all_receipts(decided: dict[str, DataFrame]) -> DataFrame:
     verdicts = decided[DEPARTMENTS.name].select(*RECORD_ORDER, "reason").unionByName(
         decided[JOBS.name].select(*RECORD_ORDER, "reason")
@@ -199,13 +221,13 @@ def apply_requests(wh: Warehouse, requests: DataFrame, cross_target: bool = True
 # Entry points over a data folder -------------------------------------------------
 
 
-def _decide(spark: SparkSession, folder: str, cross_target: bool = False) -> dict[str, DataFrame]:
+def _decide_hires(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Hire requests alone, decided against the folder's stored tables."""
     return decide_requests(
-        read_requests(spark, folder),
+        read_requests(spark, folder).where(F.col("target") == HIRED_EMPLOYEES.name),
         read_store(spark, folder, DEPARTMENTS.name),
         read_store(spark, folder, JOBS.name),
         read_store(spark, folder, HIRED_EMPLOYEES.name),
-        cross_target,
     )
 
 
@@ -241,10 +263,10 @@ def ingest_hire_requests_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_receipts_query(spark: SparkSession, folder: str) -> DataFrame:
-    decided = _decide(spark, folder)
+    decided = _decide_hires(spark, folder)
     verdicts = decided[HIRED_EMPLOYEES.name].select(*RECORD_ORDER, "reason")
     return receipts(decided["gated"], verdicts, HIRED_EMPLOYEES.name).drop("target")
 
 
 def ingest_reject_entries_query(spark: SparkSession, folder: str) -> DataFrame:
-    return hire_reject_entries(_decide(spark, folder)[HIRED_EMPLOYEES.name])
+    return hire_reject_entries(_decide_hires(spark, folder)[HIRED_EMPLOYEES.name])
