@@ -22,18 +22,22 @@ DEFAULT_YEAR = 2021
 QUARTERS = ["Q1", "Q2", "Q3", "Q4"]
 
 
-def timed_hires(hires: DataFrame, time_basis: str = "utc", columns: tuple[str, ...] = ()) -> DataFrame:
+def timed_hires(
+    hires: DataFrame, time_basis: str = "utc", columns: tuple[str, ...] = (), fence: bool = False
+) -> DataFrame:
     """Hires with ``at``: the UTC instant or the wall-clock time, null when the text is invalid.
 
     ``time_basis="utc"`` subtracts the written offset; ``"local"`` keeps the
     date and time as written.  Reports count conditionally on ``at`` and
     drop empty groups after aggregating, rather than filtering rows on it:
     a row filter would be pushed into the scan with a copy of the parse.
+    ``fence=True`` is for plans where the optimizer infers such a filter
+    itself (a later join on a column derived from ``at``).
     """
     if time_basis not in ("utc", "local"):
         raise ValueError("time_basis must be 'utc' or 'local'")
     keep = list(dict.fromkeys([*columns, "datetime"]))
-    return with_iso_datetime(spread(hires.select(*keep)), "datetime", **{time_basis: "at"})
+    return with_iso_datetime(spread(hires.select(*keep)), "datetime", fence=fence, **{time_basis: "at"})
 
 
 def _quarter_counts(at: Column, year: int | None = None) -> list[Column]:
@@ -148,8 +152,11 @@ def above_average_by_year(hires, departments) -> DataFrame:
     (year, department) pairs that have hires are formed; no year is paired
     with every department.
     """
-    t = timed_hires(hires, "utc", ("department_id",)).withColumn("year", F.year("at"))
-    by_year = t.groupBy("year", "department_id").agg(F.count("*").alias("hired")).where(F.col("year").isNotNull())
+    t = timed_hires(hires, "utc", ("department_id",), fence=True).withColumn("year", F.year("at"))
+    # count(at) is zero only for the group of invalid datetimes; a filter on
+    # it stays above the aggregation (one on the year key would be pushed
+    # into the scan with a copy of the parse).
+    by_year = t.groupBy("year", "department_id").agg(F.count("at").alias("hired")).where(F.col("hired") > 0)
     known = lookup_join(by_year, _department_lookup(departments), "department_id")
     department_count = departments.select(F.count("*")).scalar()
     means = known.groupBy("year").agg(F.try_divide(F.sum("hired"), department_count).alias("mean"))
@@ -163,8 +170,8 @@ def hires_by_month(hires, departments) -> DataFrame:
     """department_id, department, year, month, hires for months with hires."""
     t = timed_hires(hires, "utc", ("department_id",))
     by_month = t.groupBy("department_id", F.year("at").alias("year"), F.month("at").alias("month")).agg(
-        F.count("*").alias("hires")
-    ).where(F.col("year").isNotNull())
+        F.count("at").alias("hires")
+    ).where(F.col("hires") > 0)
     return lookup_join(by_month, _department_lookup(departments), "department_id").select(
         "department_id", "department", F.col("year").cast("int"), F.col("month").cast("int"), "hires"
     )

@@ -47,7 +47,7 @@ def quarter_counts(hires: DataFrame) -> DataFrame:
     t = with_iso_datetime(hires.select("department_id", "job_id", "datetime"), "datetime", utc="at")
     return t.groupBy(
         "department_id", "job_id", F.year("at").alias("year"), F.quarter("at").alias("quarter")
-    ).agg(F.count("*").alias("hires")).where(F.col("year").isNotNull())
+    ).agg(F.count("at").alias("hires")).where(F.col("hires") > 0)
 
 
 def seed_quarter_counts(wh: Warehouse) -> None:
