@@ -12,7 +12,7 @@ appended rows and the logged rejects come from the same, fixed result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.columns import evaluate_once
@@ -175,14 +175,17 @@ def dimension_rejects(verdicts: DataFrame, table: str) -> DataFrame:
 def load_dimension(wh: Warehouse, lines: DataFrame, table: str) -> dict:
     """Upsert the export's valid lines into the table and log the rejected lines."""
     verdicts = dimension_verdicts(lines, table)
-    result = upsert(wh.read(table), dimension_winners(verdicts, table))
+    # The line counts are gathered while the table is written, not by a job of their own.
+    seen = Observation(f"{table}-lines")
+    observed = verdicts.observe(
+        seen, F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    )
+    result = upsert(wh.read(table), dimension_winners(observed, table))
     with wh.transaction() as tx:
         tx.replace(table, result)
         tx.log_rejects(dimension_rejects(verdicts, table))
-    counts = verdicts.agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
-    ).first()
-    return {"table_name": table, "loaded": counts.loaded, "rejected": counts.rejected}
+    counts = seen.get
+    return {"table_name": table, "loaded": counts["loaded"], "rejected": counts["rejected"]}
 
 
 def load_hires(wh: Warehouse, lines: DataFrame) -> dict:
@@ -195,13 +198,14 @@ def load_hires(wh: Warehouse, lines: DataFrame) -> dict:
         hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name)),
         "hire-verdicts",
     )
+    # Row counts are gathered while the rows are written, not by jobs of their own.
+    loaded, rejected = Observation("hires-loaded"), Observation("hires-rejected")
     with wh.transaction() as tx:
-        tx.append(HIRED_EMPLOYEES.name, accepted_hires(verdicts))
-        tx.log_rejects(hire_rejects(verdicts))
-    counts = verdicts.agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
-    ).first()
-    return {"table_name": HIRED_EMPLOYEES.name, "loaded": counts.loaded, "rejected": counts.rejected, "verdicts": verdicts}
+        tx.append(HIRED_EMPLOYEES.name, accepted_hires(verdicts).observe(loaded, F.count(F.lit(1)).alias("n")))
+        tx.log_rejects(hire_rejects(verdicts).observe(rejected, F.count(F.lit(1)).alias("n")))
+    return {
+        "table_name": HIRED_EMPLOYEES.name, "loaded": loaded.get["n"], "rejected": rejected.get["n"], "verdicts": verdicts,
+    }
 
 
 def run_migration(wh: Warehouse, dept_lines: DataFrame, job_lines: DataFrame, hire_lines: DataFrame) -> DataFrame:
