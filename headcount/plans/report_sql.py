@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over tables named
+"""The reports restated as SQL (DuckDB dialect), over tables named
 ``hire_store``, ``dept_store`` and ``job_store``.
 
 It restates each report independently of the DataFrame plans, for tests
@@ -152,7 +152,7 @@ LEFT JOIN (SELECT DISTINCT id FROM dept_store) d ON h.department_id = d.id
 LEFT JOIN (SELECT DISTINCT id FROM job_store) j ON h.job_id = j.id
 WHERE d.id IS NULL OR j.id IS NULL"""
 
-REFERENCE_SQL = {
+REPORT_SQL = {
     "hires_by_quarter": HIRES_BY_QUARTER_SQL,
     "hires_by_quarter_local_time": HIRES_BY_QUARTER_LOCAL_TIME_SQL,
     "departments_above_average": DEPARTMENTS_ABOVE_AVERAGE_SQL,

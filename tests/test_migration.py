@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from headcount.plans import migration as M
 from headcount.plans.migration import seeded_warehouse

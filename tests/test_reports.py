@@ -1,4 +1,4 @@
-"""Reports against their reference SQL run on DuckDB over the same files."""
+"""Reports against their SQL restatement run on DuckDB over the same files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from headcount.plans import audit, reports
-from headcount.plans.report_sql import REFERENCE_SQL
+from headcount.plans.report_sql import REPORT_SQL
 
 from .helpers import bag, folders
 
@@ -61,9 +61,9 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_report_matches_reference_sql(spark, folder, duck, name):
+def test_report_matches_its_sql(spark, folder, duck, name):
     got = [_norm(r) for r in QUERIES[name](spark, folder).collect()]
-    want = [_norm(r) for r in duck.sql(REFERENCE_SQL[name]).fetchall()]
+    want = [_norm(r) for r in duck.sql(REPORT_SQL[name]).fetchall()]
     assert bag(got) == bag(want)
     if name in ORDERED:
         assert got == want
