@@ -91,9 +91,11 @@ def accepted_hires(verdicts: DataFrame) -> DataFrame:
 
 
 def hire_rejects(verdicts: DataFrame) -> DataFrame:
-    """Reject-log entries for rejected hire lines: the line text and its reason."""
+    """Reject-log entries for rejected hire lines: the line text (without a leading
+    byte-order mark) and its reason."""
+    record = F.regexp_replace("line", "\\A\\x{FEFF}", "")
     return verdicts.where(F.col("reason").isNotNull()).select(
-        F.lit(HIRED_EMPLOYEES.name).alias("table_name"), F.col("line").alias("record"), "reason"
+        F.lit(HIRED_EMPLOYEES.name).alias("table_name"), record.alias("record"), "reason"
     )
 
 
