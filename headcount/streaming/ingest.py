@@ -76,8 +76,13 @@ def reject_count_report(wh: Warehouse) -> DataFrame:
 class RequestBatches:
     """``foreachBatch`` function applying request micro-batches to a warehouse."""
 
-    def __init__(self, wh: Warehouse, name: str = "requests", cross_target: bool = True):
+    def __init__(self, wh: Warehouse, name: str = "requests", cross_target: bool = True,
+                 count_rejects: bool = True, count_quarters: bool = True):
+        """``count_rejects`` and ``count_quarters`` keep the running reject counts
+        and the quarter counts of accepted hires (seed those with
+        ``seed_quarter_counts`` before the stream starts)."""
         self.wh, self.name, self.cross_target = wh, name, cross_target
+        self.count_rejects, self.count_quarters = count_rejects, count_quarters
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Redeliveries repeat a request_id already answered.  Only receipts in
@@ -90,8 +95,10 @@ class RequestBatches:
         fresh = batch.join(answered, "request_id", "left_anti")
 
         def counts(tx, decided):
-            tx.append(REJECT_COUNTS, reject_counts(decided))
-            tx.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])))
+            if self.count_rejects:
+                tx.append(REJECT_COUNTS, reject_counts(decided))
+            if self.count_quarters:
+                tx.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])))
 
         apply_requests(self.wh, fresh, self.cross_target, txn=f"{self.name}-{batch_id}", extra=counts)
 
@@ -140,19 +147,26 @@ def start(
 DEFAULT_YEAR = 2021
 
 
-def run_request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> Warehouse:
+def run_request_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    count_rejects: bool = True,
+    count_quarters: bool = True,
+) -> Warehouse:
     """Stream the folder's ingest requests into a new warehouse seeded with its stored tables."""
     from headcount.plans.migration import seeded_warehouse
     from headcount.session import work_folder
     from headcount.sources.folder import dataset_pattern, schema_of
 
     wh = seeded_warehouse(spark, folder)
-    seed_quarter_counts(wh)
+    if count_quarters:
+        seed_quarter_counts(wh)
     query = start(
         spark,
         dataset_pattern(folder, "ingest_requests"),
         schema_of(spark, folder, "ingest_requests"),
-        RequestBatches(wh),
+        RequestBatches(wh, count_rejects=count_rejects, count_quarters=count_quarters),
         work_folder(spark, "request-stream"),
         max_files_per_trigger=max_files_per_trigger,
     )
@@ -161,16 +175,16 @@ def run_request_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def ingest_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    wh = run_request_stream(spark, folder)
+    wh = run_request_stream(spark, folder, count_rejects=False, count_quarters=False)
     return wh.read(RECEIPTS).select("request_id", "target", "refused", "inserted", "rejected")
 
 
 def stream_reject_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reject_count_report(run_request_stream(spark, folder))
+    return reject_count_report(run_request_stream(spark, folder, count_quarters=False))
 
 
 def stream_hires_by_quarter_query(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return quarter_report(run_request_stream(spark, folder), year)
+    return quarter_report(run_request_stream(spark, folder, count_rejects=False), year)
 
 
 def stream_hire_files_query(spark: SparkSession, folder: str) -> DataFrame:
