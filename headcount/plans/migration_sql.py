@@ -4,7 +4,8 @@ that compare them with the DataFrame plans."""
 
 from __future__ import annotations
 
-from headcount.plans.audit_sql import _SPACE, _blank
+from headcount.plans.audit_sql import _SPACE, REASON_KIND, _blank
+from headcount.plans.report_sql import parsed_datetimes
 
 # Every CSV field with its leading comma (a comma is prepended to the line);
 # a quoted field is decoded from its quotes and doubled quotes.
@@ -40,3 +41,83 @@ SELECT source, line_no, CASE
        OR TRY_CAST(regexp_replace(id, '[^0-9+-]', '', 'g') AS BIGINT) IS NULL THEN 'id is not a valid integer'
   END AS reason
 FROM s"""
+
+
+def _integer(col: str) -> str:
+    """Integer text to BIGINT, null when it is not integer text."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_SPACE}*[+-]?[0-9]+(?:_[0-9]+)*{_SPACE}*') "
+        f"THEN TRY_CAST(regexp_replace({col}, '[^0-9+-]', '', 'g') AS BIGINT) END"
+    )
+
+
+_RULED = f"""split AS (
+  SELECT file_name, line_no, line, x[1] AS id, x[2] AS name, x[3] AS datetime, x[4] AS department_id, x[5] AS job_id
+  FROM (SELECT file_name, line_no, line, {_FIELDS.format(line='line')} AS x FROM hire_lines)
+),
+ints AS (
+  SELECT *, {_integer('id')} AS id_value, {_integer('department_id')} AS department_id_value,
+         {_integer('job_id')} AS job_id_value
+  FROM split
+),
+{parsed_datetimes("parsed", "ints", "file_name, line_no, line, id, name, datetime, department_id, job_id, id_value, department_id_value, job_id_value", "datetime")},
+ruled AS (
+  SELECT p.*, CASE
+    WHEN {_blank('p.id')} THEN 'missing required field: id'
+    WHEN {_blank('p.name')} THEN 'missing required field: name'
+    WHEN {_blank('p.datetime')} THEN 'missing required field: datetime'
+    WHEN {_blank('p.department_id')} THEN 'missing required field: department_id'
+    WHEN {_blank('p.job_id')} THEN 'missing required field: job_id'
+    WHEN p.id_value IS NULL THEN 'id value is not a valid integer: ''' || p.id || ''''
+    WHEN p.utc_at IS NULL THEN 'invalid datetime format (expected ISO-8601): ''' || p.datetime || ''''
+    WHEN p.department_id_value IS NULL THEN 'department_id value is not a valid integer: ''' || p.department_id || ''''
+    WHEN p.job_id_value IS NULL THEN 'job_id value is not a valid integer: ''' || p.job_id || ''''
+    WHEN p.department_id_value NOT IN (SELECT id FROM dept_store) THEN 'department_id ' || p.department_id_value || ' does not exist'
+    WHEN p.job_id_value NOT IN (SELECT id FROM job_store) THEN 'job_id ' || p.job_id_value || ' does not exist'
+  END AS rule_reason
+  FROM parsed p
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_value ORDER BY file_name, line_no) AS nth
+  FROM ruled WHERE rule_reason IS NULL
+),
+verdicts AS (
+  SELECT file_name, line_no, line, id_value, name, datetime, department_id_value, job_id_value, utc_at, rule_reason AS reason
+  FROM ruled WHERE rule_reason IS NOT NULL
+  UNION ALL
+  SELECT file_name, line_no, line, id_value, name, datetime, department_id_value, job_id_value, utc_at,
+         CASE WHEN nth > 1 OR id_value IN (SELECT id FROM hire_store) THEN 'id already exists' END
+  FROM ranked
+)"""
+
+INTEGER_TEXT_PARSE_SQL = f"""WITH s AS ({HIRE_LINE_SPLIT_SQL})
+SELECT file_name, line_no, {_integer('id')} AS id_value, {_integer('department_id')} AS department_id_value,
+       {_integer('job_id')} AS job_id_value
+FROM s"""
+
+ISO_DATETIME_PARSE_SQL = f"""WITH {_RULED}
+SELECT file_name, line_no, utc_at AS utc FROM parsed"""
+
+HIRE_LINE_VERDICTS_SQL = f"""WITH {_RULED}
+SELECT file_name, line_no, reason FROM verdicts"""
+
+LOAD_HIRES_CSV_SQL = f"""WITH {_RULED}
+SELECT id_value AS id, name, datetime, department_id_value AS department_id, job_id_value AS job_id
+FROM verdicts WHERE reason IS NULL"""
+
+LOAD_COUNTS_BY_FILE_SQL = f"""WITH {_RULED}
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected
+FROM verdicts GROUP BY file_name"""
+
+HIRE_REJECT_SUMMARY_SQL = f"""WITH {_RULED},
+kinds AS (SELECT CASE WHEN reason IS NULL THEN 'accepted' ELSE {REASON_KIND} END AS kind FROM verdicts)
+SELECT kind, CAST(count(*) AS BIGINT) AS lines, count(*) / (SELECT count(*) FROM verdicts) AS share
+FROM kinds GROUP BY kind"""
+
+EXISTING_ID_CHECK_SQL = f"""WITH s AS ({HIRE_LINE_SPLIT_SQL}), i AS (SELECT file_name, line_no, {_integer('id')} AS id FROM s)
+SELECT file_name, line_no, id, id IN (SELECT id FROM hire_store) AS stored FROM i WHERE id IS NOT NULL"""
+
+DUPLICATE_IDS_IN_LOAD_SQL = f"""WITH {_RULED},
+counted AS (SELECT *, count(*) OVER (PARTITION BY id_value) AS copies FROM ranked)
+SELECT id_value AS id, file_name, line_no, nth = 1 AS wins FROM counted WHERE copies >= 2"""

@@ -17,10 +17,13 @@ _PATTERN = (
 )
 _GROUPS = "['y','mo','d','mo2','d2','w','wd','w2','wd2','hh','mi','ss','fr','mi2','ss2','fr2','sg','oh','om','os','ofr','om2']"
 
-PARSED_HIRES = f"""
-parsed_hires AS (
+def parsed_datetimes(name: str, source: str, columns: str, text: str) -> str:
+    """A CTE ``name`` with ``columns`` of ``source`` plus ``local_at`` and ``utc_at``
+    parsed from the ISO-8601 column ``text``."""
+    return f"""
+{name} AS (
   WITH n AS (
-    SELECT h.*, replace(h.datetime, 'Z', '+00:00') AS norm FROM hire_store h
+    SELECT s.*, replace(s.{text}, 'Z', '+00:00') AS norm FROM {source} s
   ), g AS (
     SELECT *, regexp_full_match(norm, '{_PATTERN}') AS shape_ok,
            regexp_extract(norm, '{_PATTERN}', {_GROUPS}) AS x
@@ -60,11 +63,14 @@ parsed_hires AS (
       END AS local_at
     FROM dte
   )
-  SELECT id, name, datetime, department_id, job_id, local_at,
+  SELECT {columns}, local_at,
          local_at - to_microseconds(sgn * (CAST((oh * 60 + om) * 60 + os AS BIGINT) * 1000000 + ous)) AS utc_at
   FROM t
 )"""
 
+
+PARSED_HIRES = parsed_datetimes("parsed_hires", "hire_store", "id, name, datetime, department_id, job_id", "datetime")
+
 _QUARTERS = ", ".join(f"CAST(count(*) FILTER (WHERE quarter(at) = {q}) AS BIGINT) AS Q{q}" for q in range(1, 5))
 
 

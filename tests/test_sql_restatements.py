@@ -1,4 +1,4 @@
-"""Audits, the request size gate and line splitting against their SQL restatements on DuckDB."""
+"""Audits, the request size gate and the export-line jobs against their SQL restatements on DuckDB."""
 
 from __future__ import annotations
 
@@ -22,12 +22,27 @@ CASES = {
     "required_field_check": (migration.required_field_check_query, migration_sql.REQUIRED_FIELD_CHECK_SQL),
     "dimension_line_split": (migration.dimension_line_split_query, migration_sql.DIMENSION_LINE_SPLIT_SQL),
     "dimension_line_check": (migration.dimension_line_check_query, migration_sql.DIMENSION_LINE_CHECK_SQL),
+    "integer_text_parse": (migration.integer_text_parse_query, migration_sql.INTEGER_TEXT_PARSE_SQL),
+    "iso_datetime_parse": (migration.iso_datetime_parse_query, migration_sql.ISO_DATETIME_PARSE_SQL),
+    "hire_line_verdicts": (migration.hire_line_verdicts_query, migration_sql.HIRE_LINE_VERDICTS_SQL),
+    "load_hires_csv": (migration.load_hires_csv_query, migration_sql.LOAD_HIRES_CSV_SQL),
+    "load_counts_by_file": (migration.load_counts_by_file_query, migration_sql.LOAD_COUNTS_BY_FILE_SQL),
+    "hire_reject_summary": (migration.hire_reject_summary_query, migration_sql.HIRE_REJECT_SUMMARY_SQL),
+    "existing_id_check": (migration.existing_id_check_query, migration_sql.EXISTING_ID_CHECK_SQL),
+    "duplicate_ids_in_load": (migration.duplicate_ids_in_load_query, migration_sql.DUPLICATE_IDS_IN_LOAD_SQL),
 }
 TABLES = ["hire_store", "dept_store", "job_store", "reject_log", "ingest_requests", "hire_lines", "dept_lines", "job_lines"]
 
 
 def _norm(row):
-    return tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row)
+    out = []
+    for v in row:
+        if isinstance(v, dt.datetime):
+            v = v.replace(tzinfo=None)
+        elif isinstance(v, float):
+            v = round(v, 12)
+        out.append(v)
+    return tuple(out)
 
 
 @pytest.fixture(scope="module", params=["small", "odd", "mid"])
