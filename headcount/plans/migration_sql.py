@@ -51,6 +51,11 @@ def _integer(col: str) -> str:
     )
 
 
+def _ruled(departments: str = "dept_store", jobs: str = "job_store") -> str:
+    """CTEs ending in ``verdicts``: every hire line with its final reason."""
+    return _RULED.replace("FROM dept_store)", f"FROM {departments})").replace("FROM job_store)", f"FROM {jobs})")
+
+
 _RULED = f"""split AS (
   SELECT file_name, line_no, line, x[1] AS id, x[2] AS name, x[3] AS datetime, x[4] AS department_id, x[5] AS job_id
   FROM (SELECT file_name, line_no, line, {_FIELDS.format(line='line')} AS x FROM hire_lines)
@@ -121,3 +126,58 @@ SELECT file_name, line_no, id, id IN (SELECT id FROM hire_store) AS stored FROM
 DUPLICATE_IDS_IN_LOAD_SQL = f"""WITH {_RULED},
 counted AS (SELECT *, count(*) OVER (PARTITION BY id_value) AS copies FROM ranked)
 SELECT id_value AS id, file_name, line_no, nth = 1 AS wins FROM counted WHERE copies >= 2"""
+
+
+_DIM_CHECKED = f"""dim_lines AS ({_DIM_LINES}),
+dim_split AS (
+  SELECT source, line_no, line, x[1] AS id, x[2] AS label
+  FROM (SELECT source, line_no, line, {_FIELDS.format(line='line')} AS x FROM dim_lines)
+),
+dim_checked AS (
+  SELECT *, {_integer('id')} AS id_value, CASE
+    WHEN {_blank('id')} OR {_blank('label')} THEN
+         CASE source WHEN 'departments' THEN 'missing id or department name' ELSE 'missing id or job name' END
+    WHEN {_integer('id')} IS NULL THEN 'id is not a valid integer'
+  END AS reason
+  FROM dim_split
+),
+winners AS (
+  SELECT source, id_value AS id, arg_max(label, line_no) AS label
+  FROM dim_checked WHERE reason IS NULL GROUP BY source, id_value
+),
+new_depts AS (
+  SELECT id, department FROM dept_store WHERE id NOT IN (SELECT id FROM winners WHERE source = 'departments')
+  UNION ALL SELECT id, label FROM winners WHERE source = 'departments'
+),
+new_jobs AS (
+  SELECT id, job FROM job_store WHERE id NOT IN (SELECT id FROM winners WHERE source = 'jobs')
+  UNION ALL SELECT id, label FROM winners WHERE source = 'jobs'
+)"""
+
+LOAD_DEPARTMENTS_CSV_SQL = f"""WITH {_DIM_CHECKED} SELECT id, department FROM new_depts"""
+
+LOAD_JOBS_CSV_SQL = f"""WITH {_DIM_CHECKED} SELECT id, job FROM new_jobs"""
+
+DIMENSION_UPSERT_CHANGES_SQL = f"""WITH {_DIM_CHECKED},
+stored AS (
+  SELECT 'departments' AS source, id, department AS label FROM dept_store
+  UNION ALL SELECT 'jobs', id, job FROM job_store
+)
+SELECT w.source, w.id,
+  CASE WHEN s.id IS NULL THEN 'inserted' WHEN s.label = w.label THEN 'unchanged' ELSE 'updated' END AS change,
+  s.label AS old_label, w.label AS new_label
+FROM winners w LEFT JOIN stored s ON s.source = w.source AND s.id = w.id"""
+
+HISTORICAL_MIGRATION_SQL = f"""WITH {_DIM_CHECKED}, {_ruled("new_depts", "new_jobs")}
+SELECT source AS table_name, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected
+FROM dim_checked GROUP BY source
+UNION ALL
+SELECT 'hired_employees', CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT)
+FROM verdicts"""
+
+REJECT_LOG_ENTRIES_SQL = f"""WITH {_DIM_CHECKED}, {_ruled("new_depts", "new_jobs")}
+SELECT source AS table_name, line AS record, reason FROM dim_checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'hired_employees', line, reason FROM verdicts WHERE reason IS NOT NULL"""

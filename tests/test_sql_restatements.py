@@ -30,6 +30,11 @@ CASES = {
     "hire_reject_summary": (migration.hire_reject_summary_query, migration_sql.HIRE_REJECT_SUMMARY_SQL),
     "existing_id_check": (migration.existing_id_check_query, migration_sql.EXISTING_ID_CHECK_SQL),
     "duplicate_ids_in_load": (migration.duplicate_ids_in_load_query, migration_sql.DUPLICATE_IDS_IN_LOAD_SQL),
+    "load_departments_csv": (migration.load_departments_csv_query, migration_sql.LOAD_DEPARTMENTS_CSV_SQL),
+    "load_jobs_csv": (migration.load_jobs_csv_query, migration_sql.LOAD_JOBS_CSV_SQL),
+    "dimension_upsert_changes": (migration.dimension_upsert_changes_query, migration_sql.DIMENSION_UPSERT_CHANGES_SQL),
+    "historical_migration": (migration.historical_migration_query, migration_sql.HISTORICAL_MIGRATION_SQL),
+    "reject_log_entries": (migration.reject_log_entries_query, migration_sql.REJECT_LOG_ENTRIES_SQL),
 }
 TABLES = ["hire_store", "dept_store", "job_store", "reject_log", "ingest_requests", "hire_lines", "dept_lines", "job_lines"]
 
