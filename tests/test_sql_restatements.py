@@ -8,7 +8,8 @@ import os
 import duckdb
 import pytest
 
-from headcount.plans import audit, audit_sql, ingest, ingest_sql, migration, migration_sql
+from headcount.plans import audit, audit_sql, backup, backup_sql, ingest, ingest_sql, migration, migration_sql
+from headcount.streaming import ingest as streams
 
 from .helpers import bag, folders
 
@@ -35,6 +36,9 @@ CASES = {
     "dimension_upsert_changes": (migration.dimension_upsert_changes_query, migration_sql.DIMENSION_UPSERT_CHANGES_SQL),
     "historical_migration": (migration.historical_migration_query, migration_sql.HISTORICAL_MIGRATION_SQL),
     "reject_log_entries": (migration.reject_log_entries_query, migration_sql.REJECT_LOG_ENTRIES_SQL),
+    "stream_hire_files": (streams.stream_hire_files_query, migration_sql.LOAD_HIRES_CSV_SQL),
+    "backup_table_avro": (backup.backup_table_avro_query, backup_sql.BACKUP_TABLE_AVRO_SQL),
+    "restore_table_avro": (backup.restore_table_avro_query, backup_sql.RESTORE_TABLE_AVRO_SQL),
 }
 TABLES = ["hire_store", "dept_store", "job_store", "reject_log", "ingest_requests", "hire_lines", "dept_lines", "job_lines"]
 
