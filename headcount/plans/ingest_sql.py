@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+from headcount.plans.audit_sql import _blank
+from headcount.plans.report_sql import parsed_datetimes
+
 REQUEST_SIZE_GATE_SQL = """WITH r AS (
   SELECT request_id, any_value(target) AS target, any_value(body) AS body FROM ingest_requests GROUP BY request_id
 ), s AS (
@@ -12,3 +15,126 @@ REQUEST_SIZE_GATE_SQL = """WITH r AS (
   FROM r
 )
 SELECT request_id, target, size, (size IS NULL OR size < 1 OR size > 1000) AS refused FROM s"""
+
+
+def _int(rec: str, field: str) -> str:
+    """A record's integer field after the gate's coercions, null when refused."""
+    t = f"json_type({rec}, '$.{field}')"
+    s = f"json_extract_string({rec}, '$.{field}')"
+    d = f"TRY_CAST({s} AS DOUBLE)"
+    return f"""(CASE
+      WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({s} AS BIGINT)
+      WHEN {t} = 'DOUBLE' AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT)
+      WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1 ELSE 0 END
+      WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT)
+    END)"""
+
+
+def _text(rec: str, field: str) -> str:
+    s = f"json_extract_string({rec}, '$.{field}')"
+    return f"(CASE WHEN json_type({rec}, '$.{field}') = 'VARCHAR' AND length({s}) >= 1 THEN {s} END)"
+
+
+_RECORDS = f"""sized AS ({REQUEST_SIZE_GATE_SQL}),
+bodies AS (
+  SELECT s.request_id, s.target, json_extract(r.body, '$.records[*]') AS recs
+  FROM sized s JOIN (SELECT request_id, any_value(body) AS body FROM ingest_requests GROUP BY request_id) r
+    ON r.request_id = s.request_id
+  WHERE NOT s.refused
+),
+elements AS (
+  SELECT request_id, target, unnest(recs) AS rec, CAST(unnest(range(len(recs))) AS INTEGER) AS position FROM bodies
+),
+coerced AS (
+  SELECT request_id, target, position,
+    {_int('rec', 'id')} AS id,
+    CASE target WHEN 'departments' THEN {_text('rec', 'department')} WHEN 'jobs' THEN {_text('rec', 'job')} END AS label,
+    CASE WHEN target = 'hired_employees' THEN {_text('rec', 'name')} END AS name,
+    CASE WHEN target = 'hired_employees' THEN {_text('rec', 'datetime')} END AS datetime,
+    CASE WHEN target = 'hired_employees' THEN {_int('rec', 'department_id')} END AS department_id,
+    CASE WHEN target = 'hired_employees' THEN {_int('rec', 'job_id')} END AS job_id
+  FROM elements
+),
+checked AS (
+  SELECT *, CASE target
+      WHEN 'departments' THEN id IS NOT NULL AND label IS NOT NULL
+      WHEN 'jobs' THEN id IS NOT NULL AND label IS NOT NULL
+      ELSE id IS NOT NULL AND name IS NOT NULL AND datetime IS NOT NULL AND department_id IS NOT NULL AND job_id IS NOT NULL
+    END AS ok
+  FROM coerced
+),
+first_bad AS (
+  SELECT request_id, any_value(target) AS target, CAST(min(position) AS INTEGER) AS position
+  FROM checked WHERE NOT ok GROUP BY request_id
+),
+records AS (
+  SELECT * FROM checked WHERE request_id NOT IN (SELECT request_id FROM first_bad)
+)"""
+
+REQUEST_STRUCTURE_GATE_SQL = f"""WITH {_RECORDS} SELECT request_id, target, position FROM first_bad"""
+
+REQUEST_UNNEST_SQL = f"""WITH {_RECORDS}
+SELECT request_id, target, position, id, label, name, datetime, department_id, job_id FROM records"""
+
+
+def _dimension_inserts(target: str, store: str, label: str) -> str:
+    return f"""WITH {_RECORDS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY request_id, position) AS nth
+  FROM records WHERE target = '{target}'
+)
+SELECT id, label AS {label} FROM ranked WHERE nth = 1 AND id NOT IN (SELECT id FROM {store})"""
+
+
+INGEST_DEPARTMENT_REQUESTS_SQL = _dimension_inserts("departments", "dept_store", "department")
+INGEST_JOB_REQUESTS_SQL = _dimension_inserts("jobs", "job_store", "job")
+
+_HIRE_VERDICTS = f"""{_RECORDS},
+{parsed_datetimes("parsed", "(SELECT * FROM records WHERE target = 'hired_employees')",
+                  "request_id, position, id, name, datetime, department_id, job_id", "datetime")},
+ruled AS (
+  SELECT p.*, CASE
+    WHEN {_blank('p.name')} THEN 'missing required field: name'
+    WHEN {_blank('p.datetime')} THEN 'missing required field: datetime'
+    WHEN p.utc_at IS NULL THEN 'invalid datetime format (expected ISO-8601): ''' || p.datetime || ''''
+    WHEN p.department_id NOT IN (SELECT id FROM dept_store) THEN 'department_id ' || p.department_id || ' does not exist'
+    WHEN p.job_id NOT IN (SELECT id FROM job_store) THEN 'job_id ' || p.job_id || ' does not exist'
+  END AS rule_reason
+  FROM parsed p
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY request_id, position) AS nth FROM ruled WHERE rule_reason IS NULL
+),
+hire_verdicts AS (
+  SELECT request_id, position, id, name, datetime, department_id, job_id, rule_reason AS reason
+  FROM ruled WHERE rule_reason IS NOT NULL
+  UNION ALL
+  SELECT request_id, position, id, name, datetime, department_id, job_id,
+         CASE WHEN nth > 1 OR id IN (SELECT id FROM hire_store) THEN 'id already exists' END
+  FROM ranked
+)"""
+
+INGEST_HIRE_REQUESTS_SQL = f"""WITH {_HIRE_VERDICTS}
+SELECT id, name, datetime, department_id, job_id FROM hire_verdicts WHERE reason IS NULL"""
+
+INGEST_REJECT_ENTRIES_SQL = f"""WITH {_HIRE_VERDICTS}
+SELECT request_id, position, 'hired_employees' AS table_name,
+  CAST(json_object('id', id, 'name', name, 'datetime', datetime, 'department_id', department_id, 'job_id', job_id) AS VARCHAR) AS record,
+  reason
+FROM hire_verdicts WHERE reason IS NOT NULL"""
+
+INGEST_RECEIPTS_SQL = f"""WITH {_HIRE_VERDICTS},
+per_request AS (
+  SELECT request_id,
+    CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS inserted,
+    CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected,
+    list(struct_pack(position := position, reason := reason) ORDER BY position) FILTER (WHERE reason IS NOT NULL) AS errors
+  FROM hire_verdicts GROUP BY request_id
+)
+SELECT s.request_id, s.refused OR b.request_id IS NOT NULL AS refused,
+  COALESCE(p.inserted, 0) AS inserted, COALESCE(p.rejected, 0) AS rejected,
+  COALESCE(p.errors, []) AS errors
+FROM sized s
+LEFT JOIN first_bad b ON b.request_id = s.request_id
+LEFT JOIN per_request p ON p.request_id = s.request_id
+WHERE s.target = 'hired_employees'"""

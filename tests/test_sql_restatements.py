@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from headcount.plans import audit, audit_sql, backup, backup_sql, ingest, ingest_sql, migration, migration_sql
 from headcount.streaming import ingest as streams
@@ -39,14 +41,37 @@ CASES = {
     "stream_hire_files": (streams.stream_hire_files_query, migration_sql.LOAD_HIRES_CSV_SQL),
     "backup_table_avro": (backup.backup_table_avro_query, backup_sql.BACKUP_TABLE_AVRO_SQL),
     "restore_table_avro": (backup.restore_table_avro_query, backup_sql.RESTORE_TABLE_AVRO_SQL),
+    "request_structure_gate": (ingest.request_structure_gate_query, ingest_sql.REQUEST_STRUCTURE_GATE_SQL),
+    "request_unnest": (ingest.request_unnest_query, ingest_sql.REQUEST_UNNEST_SQL),
+    "ingest_department_requests": (ingest.ingest_department_requests_query, ingest_sql.INGEST_DEPARTMENT_REQUESTS_SQL),
+    "ingest_job_requests": (ingest.ingest_job_requests_query, ingest_sql.INGEST_JOB_REQUESTS_SQL),
+    "ingest_hire_requests": (ingest.ingest_hire_requests_query, ingest_sql.INGEST_HIRE_REQUESTS_SQL),
+    "ingest_receipts": (ingest.ingest_receipts_query, ingest_sql.INGEST_RECEIPTS_SQL),
+    "ingest_reject_entries": (ingest.ingest_reject_entries_query, ingest_sql.INGEST_REJECT_ENTRIES_SQL),
 }
+# Columns holding JSON text, compared as JSON values.
+JSON_COLUMNS = {"ingest_reject_entries": 3}
 TABLES = ["hire_store", "dept_store", "job_store", "reject_log", "ingest_requests", "hire_lines", "dept_lines", "job_lines"]
 
 
-def _norm(row):
+def _value(v):
+    if isinstance(v, Row):
+        return tuple(_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_value(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(_value(x) for x in v)
+    return v
+
+
+def _norm(row, json_at=None):
     out = []
-    for v in row:
-        if isinstance(v, dt.datetime):
+    for i, v in enumerate(row):
+        if i == json_at:
+            v = json.dumps(json.loads(v), sort_keys=True)
+        elif isinstance(v, (list, dict, Row)):
+            v = _value(v)
+        elif isinstance(v, dt.datetime):
             v = v.replace(tzinfo=None)
         elif isinstance(v, float):
             v = round(v, 12)
@@ -76,6 +101,7 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_its_sql(spark, folder, duck, name):
     query, sql = CASES[name]
-    got = [_norm(r) for r in query(spark, folder).collect()]
-    want = [_norm(r) for r in duck.sql(sql).fetchall()]
+    at = JSON_COLUMNS.get(name)
+    got = [_norm(r, at) for r in query(spark, folder).collect()]
+    want = [_norm(r, at) for r in duck.sql(sql).fetchall()]
     assert bag(got) == bag(want)
