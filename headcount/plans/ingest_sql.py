@@ -3,8 +3,8 @@
 
 from __future__ import annotations
 
-from headcount.plans.audit_sql import _blank
-from headcount.plans.report_sql import parsed_datetimes
+from headcount.plans.audit_sql import REASON_KIND, _blank
+from headcount.plans.report_sql import PARSED_HIRES, parsed_datetimes
 
 REQUEST_SIZE_GATE_SQL = """WITH r AS (
   SELECT request_id, any_value(target) AS target, any_value(body) AS body FROM ingest_requests GROUP BY request_id
@@ -138,3 +138,86 @@ FROM sized s
 LEFT JOIN first_bad b ON b.request_id = s.request_id
 LEFT JOIN per_request p ON p.request_id = s.request_id
 WHERE s.target = 'hired_employees'"""
+
+
+# All targets applied in request_id order, where a hire's foreign keys also
+# see the departments and jobs inserted by requests with a smaller id.
+_STREAM = f"""{_RECORDS},
+dim_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY target, id ORDER BY request_id, position) AS nth
+  FROM records WHERE target IN ('departments', 'jobs')
+),
+dim_verdicts AS (
+  SELECT r.request_id, r.position, r.target, r.id, r.label,
+    CASE WHEN r.nth > 1
+           OR (r.target = 'departments' AND r.id IN (SELECT id FROM dept_store))
+           OR (r.target = 'jobs' AND r.id IN (SELECT id FROM job_store))
+         THEN 'id already exists' END AS reason
+  FROM dim_ranked r
+),
+new_depts AS (SELECT id, label AS department, request_id FROM dim_verdicts WHERE target = 'departments' AND reason IS NULL),
+new_jobs AS (SELECT id, label AS job, request_id FROM dim_verdicts WHERE target = 'jobs' AND reason IS NULL),
+{parsed_datetimes("stream_parsed", "(SELECT * FROM records WHERE target = 'hired_employees')",
+                  "request_id, position, id, name, datetime, department_id, job_id", "datetime")},
+stream_ruled AS (
+  SELECT p.*, CASE
+    WHEN {_blank('p.name')} THEN 'missing required field: name'
+    WHEN {_blank('p.datetime')} THEN 'missing required field: datetime'
+    WHEN p.utc_at IS NULL THEN 'invalid datetime format (expected ISO-8601): ''' || p.datetime || ''''
+    WHEN p.department_id NOT IN (SELECT id FROM dept_store)
+         AND NOT EXISTS (SELECT 1 FROM new_depts d WHERE d.id = p.department_id AND d.request_id < p.request_id)
+      THEN 'department_id ' || p.department_id || ' does not exist'
+    WHEN p.job_id NOT IN (SELECT id FROM job_store)
+         AND NOT EXISTS (SELECT 1 FROM new_jobs j WHERE j.id = p.job_id AND j.request_id < p.request_id)
+      THEN 'job_id ' || p.job_id || ' does not exist'
+  END AS rule_reason
+  FROM stream_parsed p
+),
+stream_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY request_id, position) AS nth FROM stream_ruled WHERE rule_reason IS NULL
+),
+stream_hires AS (
+  SELECT request_id, position, id, name, datetime, department_id, job_id, utc_at, rule_reason AS reason
+  FROM stream_ruled WHERE rule_reason IS NOT NULL
+  UNION ALL
+  SELECT request_id, position, id, name, datetime, department_id, job_id, utc_at,
+         CASE WHEN nth > 1 OR id IN (SELECT id FROM hire_store) THEN 'id already exists' END
+  FROM stream_ranked
+),
+all_verdicts AS (
+  SELECT request_id, target, reason FROM dim_verdicts
+  UNION ALL SELECT request_id, 'hired_employees', reason FROM stream_hires
+)"""
+
+INGEST_STREAM_SQL = f"""WITH {_STREAM},
+per_request AS (
+  SELECT request_id, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS inserted,
+         CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected
+  FROM all_verdicts GROUP BY request_id
+)
+SELECT s.request_id, s.target, s.refused OR b.request_id IS NOT NULL AS refused,
+  COALESCE(p.inserted, 0) AS inserted, COALESCE(p.rejected, 0) AS rejected
+FROM sized s LEFT JOIN first_bad b ON b.request_id = s.request_id LEFT JOIN per_request p ON p.request_id = s.request_id"""
+
+STREAM_REJECT_COUNTS_SQL = f"""WITH {_STREAM},
+kinds AS (
+  SELECT target, {REASON_KIND} AS kind FROM all_verdicts WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT s.target, 'request refused' FROM sized s LEFT JOIN first_bad b ON b.request_id = s.request_id
+  WHERE s.refused OR b.request_id IS NOT NULL
+)
+SELECT target, kind, CAST(count(*) AS BIGINT) AS rejected FROM kinds GROUP BY target, kind"""
+
+STREAM_HIRES_BY_QUARTER_SQL = f"""WITH {_STREAM},
+{PARSED_HIRES},
+all_hires AS (
+  SELECT department_id, job_id, utc_at FROM parsed_hires
+  UNION ALL SELECT department_id, job_id, utc_at FROM stream_hires WHERE reason IS NULL
+),
+all_depts AS (SELECT id, department FROM dept_store UNION ALL SELECT id, department FROM new_depts),
+all_jobs AS (SELECT id, job FROM job_store UNION ALL SELECT id, job FROM new_jobs)
+SELECT d.department, j.job,
+  {", ".join(f"CAST(count(*) FILTER (WHERE quarter(h.utc_at) = {q}) AS BIGINT) AS Q{q}" for q in range(1, 5))}
+FROM all_hires h JOIN all_depts d ON h.department_id = d.id JOIN all_jobs j ON h.job_id = j.id
+WHERE year(h.utc_at) = 2021
+GROUP BY d.department, j.job"""

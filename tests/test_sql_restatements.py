@@ -48,6 +48,9 @@ CASES = {
     "ingest_hire_requests": (ingest.ingest_hire_requests_query, ingest_sql.INGEST_HIRE_REQUESTS_SQL),
     "ingest_receipts": (ingest.ingest_receipts_query, ingest_sql.INGEST_RECEIPTS_SQL),
     "ingest_reject_entries": (ingest.ingest_reject_entries_query, ingest_sql.INGEST_REJECT_ENTRIES_SQL),
+    "ingest_stream": (streams.ingest_stream_query, ingest_sql.INGEST_STREAM_SQL),
+    "stream_reject_counts": (streams.stream_reject_counts_query, ingest_sql.STREAM_REJECT_COUNTS_SQL),
+    "stream_hires_by_quarter": (streams.stream_hires_by_quarter_query, ingest_sql.STREAM_HIRES_BY_QUARTER_SQL),
 }
 # Columns holding JSON text, compared as JSON values.
 JSON_COLUMNS = {"ingest_reject_entries": 3}
