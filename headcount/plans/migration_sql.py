@@ -181,3 +181,35 @@ REJECT_LOG_ENTRIES_SQL = f"""WITH {_DIM_CHECKED}, {_ruled("new_depts", "new_jobs
 SELECT source AS table_name, line AS record, reason FROM dim_checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hired_employees', line, reason FROM verdicts WHERE reason IS NOT NULL"""
+
+
+REPROCESS_REJECTED_HIRES_SQL = f"""WITH {_DIM_CHECKED},
+logged AS (
+  SELECT record, min(logged_at) AS logged_at FROM reject_log WHERE table_name = 'hired_employees' GROUP BY record
+),
+texts AS (
+  SELECT record, logged_at,
+    CASE WHEN json_type(record) = 'ARRAY' THEN json_extract_string(record, '$[0]') ELSE json_extract_string(record, '$.id') END AS id,
+    CASE WHEN json_type(record) = 'ARRAY' THEN json_extract_string(record, '$[1]') ELSE json_extract_string(record, '$.name') END AS name,
+    CASE WHEN json_type(record) = 'ARRAY' THEN json_extract_string(record, '$[2]') ELSE json_extract_string(record, '$.datetime') END AS datetime,
+    CASE WHEN json_type(record) = 'ARRAY' THEN json_extract_string(record, '$[3]') ELSE json_extract_string(record, '$.department_id') END AS department_id,
+    CASE WHEN json_type(record) = 'ARRAY' THEN json_extract_string(record, '$[4]') ELSE json_extract_string(record, '$.job_id') END AS job_id
+  FROM logged
+),
+ints AS (
+  SELECT *, {_integer('id')} AS id_value, {_integer('department_id')} AS department_id_value,
+         {_integer('job_id')} AS job_id_value
+  FROM texts
+),
+{parsed_datetimes("parsed", "ints", "record, logged_at, id, name, datetime, department_id, job_id, id_value, department_id_value, job_id_value", "datetime")},
+passing AS (
+  SELECT * FROM parsed p
+  WHERE NOT ({_blank('p.id')} OR {_blank('p.name')} OR {_blank('p.datetime')} OR {_blank('p.department_id')} OR {_blank('p.job_id')})
+    AND p.id_value IS NOT NULL AND p.utc_at IS NOT NULL AND p.department_id_value IS NOT NULL AND p.job_id_value IS NOT NULL
+    AND p.department_id_value IN (SELECT id FROM new_depts) AND p.job_id_value IN (SELECT id FROM new_jobs)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_value ORDER BY logged_at, record) AS nth FROM passing
+)
+SELECT id_value AS id, name, datetime, department_id_value AS department_id, job_id_value AS job_id
+FROM ranked WHERE nth = 1 AND id_value NOT IN (SELECT id FROM hire_store)"""

@@ -51,6 +51,7 @@ CASES = {
     "ingest_stream": (streams.ingest_stream_query, ingest_sql.INGEST_STREAM_SQL),
     "stream_reject_counts": (streams.stream_reject_counts_query, ingest_sql.STREAM_REJECT_COUNTS_SQL),
     "stream_hires_by_quarter": (streams.stream_hires_by_quarter_query, ingest_sql.STREAM_HIRES_BY_QUARTER_SQL),
+    "reprocess_rejected_hires": (audit.reprocess_rejected_hires_query, migration_sql.REPROCESS_REJECTED_HIRES_SQL),
 }
 # Columns holding JSON text, compared as JSON values.
 JSON_COLUMNS = {"ingest_reject_entries": 3}
