@@ -120,16 +120,15 @@ def with_iso_datetime(
         c("h").between(0, 23) & c("mi").between(0, 59) & c("s").between(0, 59)
         & c("oh").between(0, 23) & c("om").between(0, 59) & c("os").between(0, 59)
     )
-    seconds = c("s").cast("decimal(18,6)") + c("us").cast("decimal(18,6)") / 1000000
-    clock = F.make_dt_interval(F.lit(0), c("h"), c("mi"), seconds)
-    offset_seconds = (c("oh") * 3600 + c("om") * 60 + c("os")).cast("decimal(18,6)") + c("ous").cast("decimal(18,6)") / 1000000
-    signed = F.when(c("sign") == "-", -offset_seconds).otherwise(offset_seconds)
+    clock_micros = ((c("h") * 60 + c("mi")) * 60 + c("s")).cast("bigint") * 1000000 + c("us")
+    offset_micros = ((c("oh") * 60 + c("om")) * 60 + c("os")).cast("bigint") * 1000000 + c("ous")
+    signed = F.when(c("sign") == "-", -offset_micros).otherwise(offset_micros)
     out = out.select(
         *base,
-        F.when(in_range, date.cast("timestamp_ntz") + clock).alias(p + "local"),
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), signed).alias(p + "offset"),
+        F.when(in_range, F.timestamp_add("MICROSECOND", clock_micros, date.cast("timestamp_ntz"))).alias(p + "local"),
+        signed.alias(p + "offset"),
     )
-    derived = {p + "local_": c("local"), p + "utc": c("local") - c("offset")}
+    derived = {p + "local_": c("local"), p + "utc": F.timestamp_add("MICROSECOND", -c("offset"), c("local"))}
     if fence:
         out = evaluate_once(out.select(*base, p + "local", p + "offset"), derived)
     else:

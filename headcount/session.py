@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The parsing stages generate long methods; the JVM does not compile a
+    # method over 8000 bytes of bytecode, so such a stage is better run
+    # without whole-stage fusion than interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
