@@ -163,7 +163,7 @@ def decide_requests(
         hire_v = stage(hire_record_verdicts(records, dept_lookup, job_lookup, hires), "hire-records")
     else:
         hire_v = records.sparkSession.createDataFrame([], _HIRE_VERDICT_SCHEMA)
-    return {"gated": gated, DEPARTMENTS.name: dept_v, JOBS.name: job_v, HIRED_EMPLOYEES.name: hire_v}
+    return {"gated": gated, "present": present, DEPARTMENTS.name: dept_v, JOBS.name: job_v, HIRED_EMPLOYEES.name: hire_v}
 
 
 _HIRE_VERDICT_SCHEMA = (
@@ -205,9 +205,13 @@ def apply_requests(wh: Warehouse, requests: DataFrame, cross_target: bool = True
             return None
         decided = decide_requests(requests, wh.read(DEPARTMENTS.name), wh.read(JOBS.name),
                                   wh.read(HIRED_EMPLOYEES.name), cross_target)
-        tx.append(DEPARTMENTS.name, dimension_rows(decided[DEPARTMENTS.name], DEPARTMENTS.label))
-        tx.append(JOBS.name, dimension_rows(decided[JOBS.name], JOBS.label))
-        tx.append(HIRED_EMPLOYEES.name, hire_rows(decided[HIRED_EMPLOYEES.name]))
+        present = decided["present"]
+        if DEPARTMENTS.name in present:
+            tx.append(DEPARTMENTS.name, dimension_rows(decided[DEPARTMENTS.name], DEPARTMENTS.label))
+        if JOBS.name in present:
+            tx.append(JOBS.name, dimension_rows(decided[JOBS.name], JOBS.label))
+        if HIRED_EMPLOYEES.name in present:
+            tx.append(HIRED_EMPLOYEES.name, hire_rows(decided[HIRED_EMPLOYEES.name]))
         entries = dimension_reject_entries(decided[DEPARTMENTS.name], DEPARTMENTS.name, DEPARTMENTS.label).unionByName(
             dimension_reject_entries(decided[JOBS.name], JOBS.name, JOBS.label)
         ).unionByName(hire_reject_entries(decided[HIRED_EMPLOYEES.name]))
