@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
@@ -21,7 +21,8 @@ from headcount.operators.keys import mark_first_valid
 from headcount.operators.validation import hire_rule_reason, with_parsed_hire_fields
 from headcount.plans.migration import reason_kind, upserted_dimension
 from headcount.schema import DEPARTMENTS, HIRE_FIELDS, HIRED_EMPLOYEES, JOBS
-from headcount.sources.folder import read_lines, read_reject_log, read_store
+from headcount.session import stage
+from headcount.sources.folder import read_lines, read_reject_log, read_requests, read_store
 
 
 def _flags(table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -156,6 +157,34 @@ def repeated_rejects(log: DataFrame) -> DataFrame:
     )
 
 
+def late_requests(requests: DataFrame, ranges: int | None = None) -> DataFrame:
+    """request_id, target, received_at, latest_before for requests stamped earlier
+    than some request sent before them (a smaller request_id).
+
+    ``latest_before`` is the running maximum of ``received_at`` over all
+    earlier requests.  It is computed as a distributed prefix scan rather
+    than one window over the whole table: requests are range-partitioned by
+    request_id (balanced by sampling), each range's maximum is taken, the
+    maxima are prefixed over the ranges (one row per range), and the running
+    maximum inside each range is a window over that range alone.
+    """
+    distinct = requests.groupBy("request_id").agg(
+        F.first("target").alias("target"), F.min("received_at").alias("received_at")
+    )
+    n = ranges or distinct.sparkSession.sparkContext.defaultParallelism
+    ranged = stage(distinct.repartitionByRange(n, "request_id").withColumn("range_no", F.spark_partition_id()), "request-ranges")
+    maxima = ranged.groupBy("range_no").agg(F.min("request_id").alias("first_id"), F.max("received_at").alias("range_max"))
+    earlier_ranges = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.select("range_no", F.max("range_max").over(earlier_ranges).alias("before_range"))
+    earlier_in_range = Window.partitionBy("range_no").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("in_range", F.max("received_at").over(earlier_in_range))
+    joined = scanned.join(F.broadcast(prefix), "range_no")
+    latest = F.greatest("in_range", "before_range")
+    return joined.select("request_id", "target", "received_at", latest.alias("latest_before")).where(
+        F.col("received_at") < F.col("latest_before")
+    )
+
+
 # Entry points over a data folder -------------------------------------------------
 
 
@@ -185,3 +214,7 @@ def hire_datetime_shapes_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_log_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_rejects(read_reject_log(spark, folder))
+
+
+def late_requests_query(spark: SparkSession, folder: str) -> DataFrame:
+    return late_requests(read_requests(spark, folder))

@@ -48,3 +48,13 @@ rules AS (
   UNION ALL SELECT 'hired_employees', id, 'unknown job' FROM hire_store WHERE job_id NOT IN (SELECT id FROM job_store)
 )
 SELECT DISTINCT table_name, id, rule FROM rules"""
+
+LATE_REQUESTS_SQL = """WITH r AS (
+  SELECT request_id, any_value(target) AS target, min(received_at) AS received_at FROM ingest_requests GROUP BY request_id
+), s AS (
+  SELECT *, max(received_at) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM r
+)
+SELECT request_id, target, CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at,
+       CAST(latest_before AT TIME ZONE 'UTC' AS TIMESTAMP) AS latest_before
+FROM s WHERE received_at < latest_before"""

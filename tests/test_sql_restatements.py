@@ -18,6 +18,7 @@ from .helpers import bag, folders
 CASES = {
     "reject_reason_counts": (audit.reject_reason_counts_query, audit_sql.REJECT_REASON_COUNTS_SQL),
     "reject_log_repeats": (audit.reject_log_repeats_query, audit_sql.REJECT_LOG_REPEATS_SQL),
+    "late_requests": (audit.late_requests_query, audit_sql.LATE_REQUESTS_SQL),
     "hire_datetime_shapes": (audit.hire_datetime_shapes_query, audit_sql.HIRE_DATETIME_SHAPES_SQL),
     "store_integrity_check": (audit.store_integrity_check_query, audit_sql.STORE_INTEGRITY_CHECK_SQL),
     "request_size_gate": (ingest.request_size_gate_query, ingest_sql.REQUEST_SIZE_GATE_SQL),
