@@ -40,10 +40,25 @@ def snapshot_store(spark: SparkSession, root: str, fresh: bool = False) -> Wareh
     return Warehouse(spark, root, avro_format(spark), fresh)
 
 
+_INT_RANGE = (-(2**31), 2**31 - 1)
+
+
+def _narrowed(c: str, table: str, integer_type: str):
+    """The column cast to ``integer_type``; a value beyond 32 bits fails the job
+    whatever the session's ANSI setting (a plain cast may wrap silently)."""
+    if integer_type != "int":
+        return F.col(c).cast(integer_type).alias(c)
+    fits = F.col(c).between(*_INT_RANGE) | F.col(c).isNull()
+    message = F.lit(f"{table}.{c} value beyond 32 bits: ")
+    return F.when(fits, F.col(c).cast("int")).otherwise(
+        F.raise_error(F.concat(message, F.col(c).cast("string")))
+    ).alias(c)
+
+
 def to_snapshot_rows(df: DataFrame, table: str, integer_type: str = "int") -> DataFrame:
     """The table's columns in order, integers cast to ``integer_type`` (a value beyond it fails)."""
     s = spec(table)
-    return df.select(*[F.col(c).cast(integer_type) if c in s.integer_columns else F.col(c) for c in s.columns])
+    return df.select(*[_narrowed(c, table, integer_type) if c in s.integer_columns else F.col(c) for c in s.columns])
 
 
 def write_snapshot(store: Warehouse, table: str, df: DataFrame, integer_type: str = "int") -> int:

@@ -97,3 +97,32 @@ def test_snapshot_files_carry_the_record_schema(spark):
     assert schema["name"] == "Job"
     assert [(f["name"], f["type"]) for f in schema["fields"]] == [("id", "int"), ("job", "string")]
     assert b"avro.codec" in header and b"null" in header
+
+
+def test_overflow_fails_without_ansi_mode(spark):
+    wh, snaps = _stores(spark)
+    wh.replace("departments", spark.createDataFrame([Row(id=2147483648, department="Too big")]))
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception):
+            backup_tables(wh, snaps, ["departments"])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert not snaps.exists("departments")
+
+
+def test_reject_log_time_is_utc(spark):
+    import datetime as dt
+
+    wh, _ = _stores(spark)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        wh.log_rejects(spark.createDataFrame([("departments", "x,y", "id is not a valid integer")], "table_name string, record string, reason string"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    stamp = wh.reject_log().first().logged_at
+    assert stamp.endswith("Z")
+    logged = dt.datetime.fromisoformat(stamp.replace("Z", "+00:00"))
+    assert abs((dt.datetime.now(dt.timezone.utc) - logged).total_seconds()) < 600
