@@ -14,7 +14,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     nothing is added there; only a small or unsplittable input pays one
     round-robin shuffle to use every core.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect) keeps the scan's split
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)

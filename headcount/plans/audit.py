@@ -171,7 +171,7 @@ def late_requests(requests: DataFrame, ranges: int | None = None) -> DataFrame:
     distinct = requests.groupBy("request_id").agg(
         F.first("target").alias("target"), F.min("received_at").alias("received_at")
     )
-    n = ranges or distinct.sparkSession.sparkContext.defaultParallelism
+    n = ranges or int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = stage(distinct.repartitionByRange(n, "request_id").withColumn("range_no", F.spark_partition_id()), "request-ranges")
     maxima = ranged.groupBy("range_no").agg(F.min("request_id").alias("first_id"), F.max("received_at").alias("range_max"))
     earlier_ranges = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -42,8 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     executors share one machine, gets a private temporary folder when none
     is set.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has only its configuration
+        sc = None
+    root = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is None:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
