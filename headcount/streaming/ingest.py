@@ -31,11 +31,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headcount.functions.datetimes import with_iso_datetime
 from headcount.plans.ingest import RECEIPTS, apply_requests, hire_rows, reject_counts
-from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts
+from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts, seeded_warehouse
 from headcount.plans.reports import QUARTERS
 from headcount.operators.joins import lookup_join
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from headcount.session import stage
+from headcount.session import stage, work_folder
+from headcount.sources.folder import dataset_pattern, schema_of
 from headcount.sources.warehouse import Warehouse
 
 REJECT_COUNTS = "reject_counts"
@@ -155,10 +156,6 @@ def run_request_stream(
     count_quarters: bool = True,
 ) -> Warehouse:
     """Stream the folder's ingest requests into a new warehouse seeded with its stored tables."""
-    from headcount.plans.migration import seeded_warehouse
-    from headcount.session import work_folder
-    from headcount.sources.folder import dataset_pattern, schema_of
-
     wh = seeded_warehouse(spark, folder)
     if count_quarters:
         seed_quarter_counts(wh)
@@ -188,10 +185,6 @@ def stream_hires_by_quarter_query(spark: SparkSession, folder: str, year: int =
 
 
 def stream_hire_files_query(spark: SparkSession, folder: str) -> DataFrame:
-    from headcount.plans.migration import seeded_warehouse
-    from headcount.session import work_folder
-    from headcount.sources.folder import dataset_pattern, schema_of
-
     wh = seeded_warehouse(spark, folder)
     query = start(
         spark,
