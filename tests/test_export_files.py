@@ -52,3 +52,40 @@ def test_files_load_like_line_tables(spark, small_dir):
     got = hire_verdicts(files, spark.read.parquet(f"{small_dir}/dept_store.parquet"),
                         spark.read.parquet(f"{small_dir}/job_store.parquet"), spark.read.parquet(f"{small_dir}/hire_store.parquet"))
     assert bag(got.select("file_name", "line_no", "reason").collect()) == bag((f, n, r) for f, n, _, r in want)
+
+
+def test_migration_from_raw_files(spark):
+    from headcount.plans.migration import run_migration
+    from headcount.sources.warehouse import Warehouse
+
+    folder = work_folder(spark, "test-raw").replace("file:", "")
+    # Made-up export files: a byte-order mark and CRLF line ends in the department file,
+    # a header line, a blank line and a quoted label with a comma.
+    depts = ["﻿1,Engineering", "2,\"Sales, North\"", "", "id,department", "3,  "]
+    jobs = ["1,Recruiter", "2,Engineer", "x,Broken"]
+    hires = ["10,Ana,2021-03-01T10:00:00Z,1,1", "11,Bo,2021-13-01,1,1", "12,Cy,2021-05-05,2,9",
+             "10,Ana again,2021-04-01,2,2", "13,,2021-01-01,1,1", "14,Di,2021-W10-3,2,2"]
+    _write(f"{folder}/departments", "departments.csv", depts, "\r\n")
+    _write(f"{folder}/jobs", "jobs.csv", jobs)
+    _write(f"{folder}/hires", "hired_employees_000001.csv", hires)
+    wh = Warehouse(spark, work_folder(spark, "test-raw-wh"), fresh=True)
+    summary = run_migration(
+        wh,
+        read_export_files(spark, f"{folder}/departments").select("line_no", "line"),
+        read_export_files(spark, f"{folder}/jobs").select("line_no", "line"),
+        read_export_files(spark, f"{folder}/hires"),
+    )
+    got = {r.table_name: (r.loaded, r.rejected) for r in summary.collect()}
+    dept_table = brute.upsert_dimension(list(enumerate(depts, start=1)), {}, "department")
+    job_table = brute.upsert_dimension(list(enumerate(jobs, start=1)), {}, "job")
+    verdicts = brute.hire_verdicts([("hired_employees_000001.csv", i, line) for i, line in enumerate(hires, start=1)],
+                                   set(dept_table), set(job_table), set())
+    assert got == {
+        "departments": (2, 3),
+        "jobs": (2, 1),
+        "hired_employees": (sum(r is None for *_, r in verdicts), sum(r is not None for *_, r in verdicts)),
+    }
+    assert {r.id: r.department for r in wh.read("departments").collect()} == dept_table == {1: "Engineering", 2: "Sales, North"}
+    assert sorted(r.id for r in wh.read("hired_employees").collect()) == sorted(
+        brute.to_int(brute.split(line)[0]) for _, _, line, r in verdicts if r is None
+    )
