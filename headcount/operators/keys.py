@@ -30,7 +30,12 @@ def first_per_key(candidates: DataFrame, key: str, order: list[str], stored: Dat
     firsts = candidates.groupBy(key).agg(F.min(F.struct(*order)).alias("__first"))
     if stored is None:
         return firsts.withColumn("__stored", F.lit(False))
-    joined = firsts.join(stored_key_flags(stored, key), key, "left")
+    # Only stored ids that are also candidates matter.  The semi join lets a
+    # small load (or micro-batch) be broadcast so the stored ids are filtered
+    # before any shuffle; for a large load it is the same shuffle as before.
+    ids = stored.select(F.col("id").alias(key)).join(firsts.select(key), key, "left_semi")
+    flags = ids.distinct().withColumn("__stored", F.lit(True))
+    joined = firsts.join(flags, key, "left")
     return joined.withColumn("__stored", F.coalesce(F.col("__stored"), F.lit(False)))
 
 
