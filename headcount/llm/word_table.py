@@ -1,0 +1,61 @@
+"""Per-word results that are worked out once and then looked up.
+
+Most words of a text have been seen before, so a task that needs something
+costly for every word (its tokens, its kind) keeps it in arrays and turns texts
+into positions in them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+
+class Growing:
+    """An array that is added to often; ``data`` is what it holds."""
+
+    def __init__(self, kind: type):
+        self.store, self.size = np.empty(1024, kind), 0
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.store):
+            self.store = np.concatenate([self.data, np.empty(max(end, self.size), self.store.dtype)])
+        self.store[self.size : end] = values
+        self.size = end
+
+    @property
+    def data(self) -> np.ndarray:
+        return self.store[: self.size]
+
+
+class WordTable:
+    """Positions of words in arrays that ``describe`` fills for new words.
+
+    ``describe`` gets a list of distinct new words and adds its results to the
+    arrays ``held`` in that order.  The table and its arrays are emptied when
+    it holds more than ``limit`` words, so its memory is bounded whatever the
+    text; that changes speed, never results.
+    """
+
+    def __init__(self, describe: Callable[[list[str]], None], held: tuple[Growing, ...], limit: int = 400_000):
+        self.describe, self.held, self.limit, self.places = describe, held, limit, {}
+
+    def positions(self, words: list[str]) -> np.ndarray:
+        if len(self.places) > self.limit:
+            self.places = {}
+            for array in self.held:
+                array.size = 0
+        places = self.places
+        new = [w for w in dict.fromkeys(words) if w not in places]
+        if new:
+            places.update(zip(new, range(len(places), len(places) + len(new))))
+            self.describe(new)
+        return np.fromiter(map(places.__getitem__, words), dtype=np.int64, count=len(words))
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of ``flat[start : start + length]`` for each segment."""
+    offsets = np.cumsum(lengths) - lengths
+    return flat[np.repeat(starts - offsets, lengths) + np.arange(int(lengths.sum()))]
