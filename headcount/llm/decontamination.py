@@ -10,7 +10,6 @@ form.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm.word_table import Growing, WordTable
-from headcount.llm.words import segment_hashes, window_hashes
+from headcount.llm.words import IS_SPACE, segment_hashes, window_hashes, word_bounds
 from headcount.session import stage
 from headcount.sources.folder import read_dataset
 
@@ -27,51 +25,61 @@ WIDTH = 8  # template words in a window
 SHARE = 0.5  # share of a question's windows that a document must hold in a row
 CELLS = 1 << 22  # size of the table that tells which windows can match at all
 
-NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?")
 #: Units of measure, time and money that may follow a number.
 UNITS = frozenset(
     "mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg lb lbs oz ton tons l ml litre litres liter liters gallon gallons "
     "s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "usd eur gbp dollar dollars cent cents euro euros pound pounds mph kmh hz w kw v a percent degrees".split()
 )
-EDGES = ".,;:!?\"'()[]{}«»„“”‘’…"
-WORD, NUMBER_KIND, UNIT, CAPITAL = 0, 1, 2, 3
-PLACEHOLDERS = segment_hashes(np.frombuffer(b"<number><unit><name>", np.uint8), np.array([8, 6, 6]))
-
-
-class Templates:
-    """Turns texts into the hashes of their template words."""
-
-    def __init__(self):
-        self.hashes, self.kinds, self.stops = Growing(np.uint64), Growing(np.int8), Growing(bool)
-        self.table = WordTable(self._describe, (self.hashes, self.kinds, self.stops))
-
-    def _describe(self, words: list[str]) -> None:
-        cores = [w.strip(EDGES) for w in words]
-        data = [(c.lower() or "-").encode("utf-8", "replace") for c in cores]
-        self.hashes.add(segment_hashes(np.frombuffer(b"".join(data), np.uint8), np.fromiter(map(len, data), np.int64)))
-        self.kinds.add(np.array([NUMBER_KIND if NUMBER.fullmatch(c) else UNIT if c.lower() in UNITS else CAPITAL if c[:1].isupper() else WORD for c in cores], np.int8))
-        self.stops.add(np.array([w.rstrip("\"')]”’»")[-1:] in (".", "!", "?", ":") for w in words], bool))
-
-    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The words, their template hashes, and which are placeholders.
-
-        A unit counts only after a number, and a capital makes a name only
-        inside a sentence: neither at its start nor where the line starts.
-        """
-        lines = [line.split() for line in text.split("\n")]
-        words = [w for line in lines for w in line]
-        at = self.table.positions(words)
-        kinds, hashes = self.kinds.data[at], self.hashes.data[at]
-        first = np.zeros(len(words) + 1, dtype=bool)
-        first[np.cumsum([0, *map(len, lines)])] = True
-        first[1:] |= self.stops.data[at]
-        is_number = kinds == NUMBER_KIND
-        is_unit = (kinds == UNIT) & np.append(False, is_number[:-1])
-        is_name = (kinds == CAPITAL) & ~first[:-1]
-        for mask, placeholder in zip((is_number, is_unit, is_name), PLACEHOLDERS):
-            hashes[mask] = placeholder
-        return words, hashes, is_number | is_unit | is_name
+NUMBER, UNIT, NAME = segment_hashes(np.frombuffer(b"<number><unit><name>", np.uint8), np.array([8, 6, 6]))
+UNIT_HASHES = np.array([segment_hashes(np.frombuffer(u.encode(), np.uint8), np.array([len(u)]))[0] for u in sorted(UNITS)])
+
+
+def _bytes(chars: bytes) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    table[list(chars)] = True
+    return table
+
+
+SIGNS = _bytes(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+STOPS, QUOTES = _bytes(b".!?:"), _bytes(b"\"')]")
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, its template hash, and whether it is a placeholder.
+
+    Punctuation and the case of A-Z do not count.  A word that starts with a
+    digit is a number; a unit counts only after a number; a capital makes a
+    name only inside a sentence, neither at its start nor where a line starts.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    starts, ends = word_bounds(data)
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    is_slot = np.zeros(len(starts), dtype=bool)
+    kept = ~(SIGNS | IS_SPACE)[data]
+    before = np.concatenate([[0], np.cumsum(kept)])
+    lengths = before[ends] - before[starts]
+    full = lengths > 0
+    if not full.any():
+        return starts, ends, hashes, is_slot
+    hashes[full] = segment_hashes(LOWER[data[kept]], lengths[full])
+    first = np.zeros(len(starts), dtype=np.int64)
+    first[full] = np.flatnonzero(kept)[before[starts[full]]]
+    lead, follow = data[first], data[np.minimum(first + 1, len(data) - 1)]
+    is_number = full & (lead >= 48) & (lead <= 57)
+    # A-Z, or one of the capitals from À to Þ, whose first byte is 195.
+    is_capital = full & (((lead >= 65) & (lead <= 90)) | ((lead == 195) & (follow >= 128) & (follow <= 158) & (follow != 151)))
+    last, second = data[ends - 1], data[np.maximum(ends - 2, 0)]
+    opens = np.append(True, (STOPS[last] | (QUOTES[last] & STOPS[second]))[:-1])
+    after_break = np.searchsorted(starts, np.flatnonzero(data == 10))
+    opens[after_break[after_break < len(starts)]] = True
+    is_unit = np.append(False, is_number[:-1])
+    if is_unit.any():
+        is_unit[is_unit] = np.isin(hashes[is_unit], UNIT_HASHES)
+    is_name = is_capital & ~opens & ~is_unit
+    hashes[is_number], hashes[is_unit], hashes[is_name] = NUMBER, UNIT, NAME
+    return starts, ends, hashes, is_number | is_unit | is_name
 
 
 def _cells(windows: np.ndarray) -> np.ndarray:
@@ -82,15 +90,14 @@ def _windows(key: str, possible=None):
     """Template windows with what stands in their placeholders; those in ``possible`` cells only, if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
         wanted = None if possible is None else np.unpackbits(np.frombuffer(possible.value, np.uint8)).astype(bool)
         for batch in batches:
             ids, hashes, places, slots = [], [], [], []
-            for row_id, text in zip(batch.column(key).to_pylist(), batch.column("text").to_pylist()):
-                words, template, is_slot = templates.read(text)
+            for row_id, text in zip(batch.column(key).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+                starts, ends, words, is_slot = template(text)
                 if len(words) < WIDTH:
                     continue
-                windows = window_hashes(template, WIDTH)
+                windows = window_hashes(words, WIDTH)
                 n_slots = np.concatenate([[0], np.cumsum(is_slot)])
                 telling = n_slots[WIDTH:] - n_slots[:-WIDTH] <= WIDTH // 2  # the rest is form without content
                 at = np.flatnonzero(telling if wanted is None else telling & wanted[_cells(windows)])
@@ -98,7 +105,7 @@ def _windows(key: str, possible=None):
                 hashes.append(windows[at].view(np.int64))
                 places += at.tolist()
                 for i in at.tolist():
-                    slots.append([words[j].strip(EDGES).lower() for j in range(i, i + WIDTH) if is_slot[j]])
+                    slots.append([text[starts[j] : ends[j]].decode().strip(".,;:!?\"'()[]").lower() for j in range(i, i + WIDTH) if is_slot[j]])
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes)), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string()))], names=[key, "window", "place", "slots"]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.llm.words import IS_SPACE, mix, segment_hashes, window_hashes, word_bounds
+from headcount.llm.words import IS_SPACE, distinct, mix, segment_hashes, window_hashes, word_bounds
 from headcount.sources.folder import read_dataset
 
 PAIRS = 256  # cells that pairs of neighbouring bytes are hashed to
@@ -38,15 +38,15 @@ def features(text: str | None) -> np.ndarray:
     if not n:
         return np.zeros(12 + PAIRS, dtype=np.float32)
     words = segment_hashes(data[~IS_SPACE[data]], ends - starts)
-    distinct = len(np.unique(words))
+    n_distinct = len(distinct(words))
     triples = window_hashes(words, 3)
     letters = _LETTER[data]
     upper = (data >= 65) & (data <= 90)
     signs = ~letters & ~IS_SPACE[data] & ~((data >= 48) & (data <= 57))
     doubled = signs[1:] & (data[1:] == data[:-1])
     numbers = [
-        1.0, np.log(n) / 10, (words[1:] == words[:-1]).mean() if n > 1 else 0, 1 - len(np.unique(triples)) / len(triples),
-        distinct / n, np.log(distinct) / np.log(n + 1), letters.mean(), upper.sum() / max(1, letters.sum()), signs.sum() / n / 2,
+        1.0, np.log(n) / 10, (words[1:] == words[:-1]).mean() if n > 1 else 0, 1 - len(distinct(triples)) / len(triples),
+        n_distinct / n, np.log(n_distinct) / np.log(n + 1), letters.mean(), upper.sum() / max(1, letters.sum()), signs.sum() / n / 2,
         doubled.sum() / n, upper[starts].mean(), (ends - starts).mean() / 20,
     ]
     pairs = mix(data[1:].astype(np.uint64) | (data[:-1].astype(np.uint64) << np.uint64(8))) >> np.uint64(56)

@@ -14,17 +14,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from headcount.llm.word_table import Growing, WordTable, gather
 from headcount.session import work_folder
 from headcount.sources.folder import read_dataset
 
@@ -130,40 +133,85 @@ class TokenBlock:
         return [None] * self.without_id + (self.ids.values() + self.first_id).tolist()
 
 
+class Growing:
+    """An array that is added to often; ``data`` is what it holds."""
+
+    def __init__(self):
+        self.store, self.size = np.empty(1024, np.int64), 0
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.store):
+            self.store = np.concatenate([self.data, np.empty(max(end, self.size), np.int64)])
+        self.store[self.size : end] = values
+        self.size = end
+
+    @property
+    def data(self) -> np.ndarray:
+        return self.store[: self.size]
+
+
 class TextEncoder:
-    """Token ids of texts, encoding each distinct run of characters between spaces once.
+    """Token ids of texts for a tokenizer that works word by word, encoding each distinct word once.
 
-    That is exact for tokenizers that drop white space and never join
-    characters over it, like a word-level BPE with word ends.
+    For tokenizers that lower-case, split by a pattern and then merge within
+    words.  Texts up to Latin Extended-B are split here by the tokenizer's own
+    pattern, since their normal form is the lower-cased text; other scripts,
+    and texts that name a special token, go through the tokenizer whole.
+    ``limit`` bounds the words that are remembered; it changes speed, never ids.
     """
 
-    def __init__(self, tokenizer_file: str):
+    PLAIN = re.compile("[^\x00-\u024f]")
+
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.flat, self.starts, self.lengths = Growing(np.int64), Growing(np.int64), Growing(np.int64)
-        self.table = WordTable(self._describe, (self.flat, self.starts, self.lengths))
-
-    def _describe(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        steps = json.loads(self.tokenizer.to_str())
+        split = next(x for x in steps["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
+        self.words = regex.compile(split["pattern"]["Regex"])
+        self.special = [x["content"] for x in steps["added_tokens"]]
+        self.places: dict[str, int] = {}
+        self.flat, self.starts, self.lengths = Growing(), Growing(), Growing()
+
+    def _learn(self, words: list[str]) -> None:
+        tokenize = self.tokenizer.model.tokenize
+        found = [
+            [t.id for t in tokenize(w)] if w.isascii() else self.tokenizer.encode(w, add_special_tokens=False).ids for w in words
+        ]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.starts.add(self.flat.size + np.cumsum(lengths) - lengths)
         self.lengths.add(lengths)
-        self.flat.add(np.fromiter((t for ids in found for t in ids), np.int64, int(lengths.sum())))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        at = self.table.positions([w for p in parts for w in p])
+        self.flat.add(np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum())))
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.PLAIN.search(text) or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
+        words = self.words.findall(text.lower())
+        if not words:
+            return np.empty(0, np.int64)
+        if len(self.places) > self.limit:
+            self.places.clear()
+            self.flat.size = self.starts.size = self.lengths.size = 0
+        if new := set(words).difference(self.places):
+            self._learn(list(new))
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         lengths = self.lengths.data[at]
-        tokens = gather(self.flat.data, self.starts.data[at], lengths)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(p) for p in parts])] if parts else []
-        return np.split(tokens, ends[:-1])
+        offsets = np.cumsum(lengths) - lengths
+        return self.flat.data[np.repeat(self.starts.data[at] - offsets, lengths) + np.arange(int(lengths.sum()))]
+
+
+@cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_file)
 
 
 def _blocks(tokenizer_file: str, end_id: int, block_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         number = TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
@@ -178,14 +226,13 @@ def _blocks(tokenizer_file: str, end_id: int, block_tokens: int):
 
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for at in range(0, len(texts), 200):
-                for doc_id, found in zip(doc_ids[at : at + 200], encoder.encode([t or "" for t in texts[at : at + 200]])):
-                    ids.append(doc_id)
-                    tokens.append(np.append(found, end_id).astype(kind))
-                    held += len(tokens[-1])
-                    if held >= block_tokens:
-                        yield block()
-                        number, ids, tokens, held = number + 1, [], [], 0
+            for doc_id, text in zip(doc_ids, texts):
+                ids.append(doc_id)
+                tokens.append(np.append(encoder.encode(text or ""), end_id).astype(kind))
+                held += len(tokens[-1])
+                if held >= block_tokens:
+                    yield block()
+                    number, ids, tokens, held = number + 1, [], [], 0
         if ids:
             yield block()
 

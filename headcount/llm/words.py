@@ -63,8 +63,14 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     """The distinct shingles of a text, A-Z lower-cased, as sorted hashes."""
     if not text:
         return np.empty(0, dtype=np.uint64)
-    return np.unique(window_hashes(word_hashes(text.lower()), width))
+    return distinct(window_hashes(word_hashes(text.lower()), width))
