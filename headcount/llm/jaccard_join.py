@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -177,24 +177,34 @@ def _verify(docs: DataFrame, pairs: DataFrame, width: int, threshold: int) -> Da
     return stage(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked(threshold), "a long, b long"), "links")
 
 
-def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Pairs with enough shared prefix entries and room for enough shared shingles.
+def _overlap(threshold: int) -> Column:
+    """Shingles that sets of a pair's sizes must share to be linked."""
+    return F.ceil(F.lit(threshold) * (F.col("a_size") + F.col("b_size")) / (100 + threshold))
 
-    ``pairs`` has a row for each shared entry: a, b and, for both, the entry's
-    place in the order, the set's size and the matches asked for.
+
+def _may_be_first(threshold: int) -> Column:
+    """Whether a shared entry can be the first one that a linked pair shares.
+
+    The sizes must be near enough, and the entry must leave room in both sets
+    for all the shingles that the pair must share.
     """
-    overlap = F.ceil(F.lit(threshold) * (F.col("a_size") + F.col("b_size")) / (100 + threshold))
-    return (
-        pairs.groupBy("a", "b", "a_size", "b_size", "a_matches", "b_matches")
-        .agg(F.count("*").alias("shared"), F.min("a_place").alias("a_place"), F.min("b_place").alias("b_place"))
-        .filter(F.col("shared") >= F.least("a_matches", "b_matches"))
-        .filter((F.col("a_size") - F.col("a_place") >= overlap) & (F.col("b_size") - F.col("b_place") >= overlap))
-    )
+    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * threshold
+    overlap = _overlap(threshold)
+    return near & (F.col("a_size") - F.col("a_place") >= overlap) & (F.col("b_size") - F.col("b_place") >= overlap)
+
+
+def _candidates(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose prefixes share as many entries as they were lengthened for."""
+    prefixes = entries.groupBy("doc_id").agg(F.collect_list("token").alias("prefix"), F.first("matches").alias("matches"))
+    sides = [prefixes.toDF(side, f"{side}_prefix", f"{side}_matches") for side in "ab"]
+    shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
+    found = pairs.select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+    return found.filter(shared >= F.least("a_matches", "b_matches")).select("a", "b")
 
 
 def _side(entries: DataFrame, name: str, *more: str) -> DataFrame:
     return entries.select(
-        "token", F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("place", "size", "matches", *more)]
+        "token", F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("place", "size", *more)]
     )
 
 
@@ -224,18 +234,17 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     per_token = Window.partitionBy("token")
     shared = stage(
         entries.withColumn("holders", F.count("*").over(per_token))
-        .withColumn("centre", F.min(F.struct("place", "doc_id", "size", "matches")).over(per_token))
+        .withColumn("centre", F.min(F.struct("place", "doc_id", "size")).over(per_token))
         .filter("holders > 1")
         .drop("holders"),
         "prefixes",
     )
 
-    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * threshold
     to_centre = shared.filter("centre.doc_id != doc_id").select(
-        F.col("doc_id").alias("a"), F.col("place").alias("a_place"), F.col("size").alias("a_size"), F.col("matches").alias("a_matches"),
-        F.col("centre.doc_id").alias("b"), F.col("centre.place").alias("b_place"), F.col("centre.size").alias("b_size"), F.col("centre.matches").alias("b_matches"),
+        F.col("doc_id").alias("a"), F.col("place").alias("a_place"), F.col("size").alias("a_size"),
+        F.col("centre.doc_id").alias("b"), F.col("centre.place").alias("b_place"), F.col("centre.size").alias("b_size"),
     )
-    links = _verify(docs, _candidates(to_centre.filter(near), threshold), width, threshold)
+    links = _verify(docs, _candidates(to_centre.filter(_may_be_first(threshold)), shared), width, threshold)
 
     groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     placed = shared.drop("centre").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -248,9 +257,9 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     apart = stage(placed.join(split, "token"), "apart")
     others = _side(apart.filter("component != main"), "a", "component")
     pairs = others.join(_side(apart, "b", "component", "main"), "token").filter(
-        (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))) & near
+        (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))) & _may_be_first(threshold)
     )
-    more = _verify(docs, _candidates(pairs, threshold), width, threshold)
+    more = _verify(docs, _candidates(pairs, apart), width, threshold)
 
     groups = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
     classes = first_of.join(groups, "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("class_id"))
