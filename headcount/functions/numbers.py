@@ -11,7 +11,7 @@ from headcount.functions.text import WHITESPACE_CLASS
 # underscores may stand between two digits.  The number is captured and
 # rewritten behind a '#', so a rewritten text always differs from its input
 # and one regular-expression pass both tests and extracts.
-_INTEGER_TEXT = "\\A" + WHITESPACE_CLASS + "*([+-]?[0-9]+(?:_[0-9]+)*)" + WHITESPACE_CLASS + "*\\z"
+_INTEGER_TEXT = "\\A" + WHITESPACE_CLASS + "*([+-]?[0-9]+(?:_[0-9]+)*+)" + WHITESPACE_CLASS + "*\\z"
 
 
 def parse_integer_text(c: Column) -> Column:

@@ -26,8 +26,10 @@ _BLANK_PATTERN = "\\A" + WHITESPACE_CLASS + "*\\z"
 # closing quote, where a doubled quote stands for one quote, and anything up
 # to the next comma is appended; an unclosed quote runs to the end of the
 # line.  Any other field runs to the next comma, quotes included.
-_CSV_FIELD = ',(?:"(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
-_QUOTED_FIELD = '(?s)\\A"((?:[^"]|"")*)(?:"(.*))?\\z'
+# The quantifiers are possessive: nothing a quoted field has taken is given
+# back, so its length needs no stack.
+_CSV_FIELD = ',(?:"(?:[^"]++|"")*+(?:"[^,]*)?|[^,]*)'
+_QUOTED_FIELD = '(?s)\\A"((?:[^"]++|"")*+)(?:"(.*))?\\z'
 
 
 def is_blank(c: Column) -> Column:

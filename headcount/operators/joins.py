@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting it only behind a size check.
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a lookup table, which the planner broadcasts while it is small.
 
-    By default the check is the planner's: a side is broadcast when its
-    estimated size (from file sizes, an upper bound here since lookups are
-    only projected, filtered and aggregated) is below
-    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution repeats
-    the check with the sizes measured at run time.  Beyond the threshold the
-    join is a sort-merge join, so a lookup table that grows never ends up in
-    every task's memory.  ``max_rows`` adds an explicit bound: the lookup is
-    counted (up to ``max_rows + 1`` rows) and broadcast when within it.
+    A side is broadcast when its estimated size (from file sizes, an upper
+    bound here since lookups are only projected, filtered and aggregated) is
+    below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    repeats the check with the sizes measured at run time.  Beyond the
+    threshold the join is a sort-merge join, so a lookup table that grows
+    never ends up in every task's memory.
     """
-    if max_rows is not None and small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
     return big.join(small, on, how)

@@ -12,7 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the scan's tasks, and a file written as a single row group is read by a
     single task.  A large input already has more splits than cores, so
     nothing is added there; only a small or unsplittable input pays one
-    round-robin shuffle to use every core.
+    round-robin shuffle to use every core.  ``df`` must be a plain file scan:
+    asking anything else for its partitions would run the jobs before it.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
 from headcount.operators.keys import ID_EXISTS, mark_first_valid
+from headcount.operators.numbering import numbered
 from headcount.operators.validation import hire_rule_reason
 from headcount.plans.migration import reason_kind, seeded_warehouse
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage
 from headcount.sources.folder import read_requests, read_store
-from headcount.sources.requests import gated_requests, size_gate, structure_gate, unnest
+from headcount.sources.requests import MAX_RECORDS, gated_requests, size_gate, structure_gate, unnest
 from headcount.sources.warehouse import Warehouse
 
 RECORD_ORDER = ["request_id", "position"]
@@ -57,7 +58,8 @@ def hire_record_verdicts(records: DataFrame, departments: DataFrame, jobs: DataF
         F.col("department_id").alias("department_id_value"),
         F.col("job_id").alias("job_id_value"),
     )
-    ruled = hire_rule_reason(with_iso_datetime(recs, "datetime", utc="hired_at"), departments, jobs)
+    # Written once, as both branches below and several results read it.
+    ruled = stage(hire_rule_reason(with_iso_datetime(recs, "datetime", utc="hired_at"), departments, jobs), "hire-records")
     valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", RECORD_ORDER, hires)
     decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
     return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
@@ -274,3 +276,20 @@ def ingest_receipts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reject_entries_query(spark: SparkSession, folder: str) -> DataFrame:
     return hire_reject_entries(_decide_hires(spark, folder)[HIRED_EMPLOYEES.name])
+
+
+def packed_hire_requests(hires: DataFrame, size: int = MAX_RECORDS) -> DataFrame:
+    """request_no, records, body: all hires by id as JSON requests of ``size`` records, the last one shorter.
+
+    Requests are grouped by row number, so each task builds whole requests of
+    bounded size wherever the ids lie.
+    """
+    rows, _ = numbered(hires.select(*HIRED_EMPLOYEES.columns), [F.col("id")])
+    request = rows.groupBy((F.floor(F.col("number") / size) + 1).alias("request_no")).agg(F.array_sort(F.collect_list(F.struct("number", "row"))).alias("rows"))
+    body = F.to_json(F.struct(F.transform("rows", lambda r: r["row"]).alias("records")))
+    return request.select("request_no", F.size("rows").alias("records"), body.alias("body"))
+
+
+def pack_hire_requests_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored hires packed into ingest requests, to fill another copy of the store."""
+    return packed_hire_requests(read_store(spark, folder, HIRED_EMPLOYEES.name))

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from headcount.functions.columns import evaluate_once
 from headcount.functions.numbers import parse_integer_text
 from headcount.operators.keys import ID_EXISTS, last_per_key, mark_first_valid, stored_key_flags, upsert
-from headcount.operators.partitioning import spread
 from headcount.operators.validation import (
     dimension_line_reason,
     hire_rule_reason,
     missing_field,
     with_parsed_hire_fields,
 )
+from headcount.plans.reports import hires_by_quarter
 from headcount.schema import DEPARTMENTS, HIRE_FIELDS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage, work_folder
 from headcount.sources.folder import STORE_DATASETS, dataset_path, read_lines, read_store
@@ -59,7 +59,7 @@ def parsed_hire_lines(lines: DataFrame) -> DataFrame:
     the same when a lost partition is recomputed from the same files.
     """
     tagged = lines.select("file_name", "line_no", "line").withColumn("line_tag", F.monotonically_increasing_id())
-    return with_parsed_hire_fields(split_hire_lines(spread(tagged)))
+    return with_parsed_hire_fields(split_hire_lines(tagged))
 
 
 def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -354,3 +354,10 @@ def historical_migration_query(spark: SparkSession, folder: str) -> DataFrame:
 def reject_log_entries_query(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = _migrate(spark, folder)
     return wh.reject_log().select("table_name", "record", "reason")
+
+
+def hiring_report_from_exports_query(spark: SparkSession, folder: str, year: int = 2021) -> DataFrame:
+    """Hires by quarter from the export files alone, loaded into tables that start empty."""
+    wh = Warehouse(spark, work_folder(spark, "warehouse"), fresh=True)
+    run_migration(wh, *[read_lines(spark, folder, t.name) for t in (DEPARTMENTS, JOBS, HIRED_EMPLOYEES)])
+    return hires_by_quarter(wh.read(HIRED_EMPLOYEES.name), wh.read(DEPARTMENTS.name), wh.read(JOBS.name), year)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headcount.operators.partitioning import spread
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 
 # Dataset name of each stored table inside a data folder.
@@ -34,11 +35,11 @@ def read_store(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The raw export lines of a table."""
-    return read_dataset(spark, folder, LINE_DATASETS[table])
+    return spread(read_dataset(spark, folder, LINE_DATASETS[table]))
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_dataset(spark, folder, "ingest_requests")
+    return spread(read_dataset(spark, folder, "ingest_requests"))
 
 
 def read_reject_log(spark: SparkSession, folder: str) -> DataFrame:

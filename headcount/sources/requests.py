@@ -6,7 +6,8 @@ whole, before any record is looked at, when
 * the body is not a JSON object with a ``records`` array of 1 to 1000
   elements (size gate), or
 * some record lacks a required field or holds a value of the wrong type
-  (structure gate).
+  (structure gate), or
+* it names a target table that takes no requests.
 
 Integer fields accept a JSON integer, a number with zero fraction, ``true``
 (1), ``false`` (0) or a string of an optional sign and ASCII digits, within
@@ -23,8 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headcount.operators.partitioning import spread
-
 MAX_RECORDS = 1000
 DEPARTMENTS, JOBS, HIRES = "departments", "jobs", "hired_employees"
 
@@ -117,7 +116,9 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     combined by request_id.  Filters on the result stop at that aggregation,
     so the parse is never copied into them.
     """
-    rows = spread(requests.select("request_id", "target", "received_at", "body"))
+    # A repeated key is valid JSON; its last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = requests.select("request_id", "target", "received_at", "body")
     records = F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>")
     parsed = rows.withColumn("records", records).drop("body")
     size = F.when(F.col("records").isNotNull(), F.size("records")).cast("int")
@@ -128,7 +129,8 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     out = sized.withColumn("checked", checked).drop("records")
     position = F.array_min(F.transform("checked", lambda r, i: F.when(~r["ok"], i))).cast("int")
     out = out.withColumn("position", position)
-    per_row = out.withColumn("refused", F.col("size_refused") | F.col("position").isNotNull())
+    known = F.coalesce(F.col("target").isin(*REQUIRED), F.lit(False))
+    per_row = out.withColumn("refused", F.col("size_refused") | F.col("position").isNotNull() | ~known)
     return distinct_requests(per_row)
 
 

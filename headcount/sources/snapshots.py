@@ -7,21 +7,24 @@ commit log (``sources.warehouse``), so a new snapshot replaces the previous
 one only once it is completely written: a backup that fails (a value beyond
 32 bits, a null) leaves the previous snapshot as it was.
 
-Spark's Avro source is addressed by its class name when the short name
-``avro`` is not registered.
+Spark's Avro source is addressed by its class name, or by the short name
+``avro`` where another class provides it.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.schema import spec
 from headcount.sources.warehouse import Warehouse
 
-AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+AVRO_FORMATS = ("org.apache.spark.sql.avro.AvroFileFormat", "avro")
 
 
+@cache
 def avro_format(spark: SparkSession) -> str:
     """The name under which this session can read and write Avro."""
     for name in AVRO_FORMATS:

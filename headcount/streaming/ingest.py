@@ -5,7 +5,8 @@ Both read their input as a file stream and apply each micro-batch with
 ``plans.ingest`` and ``plans.migration``:
 
 * all writes of a micro-batch (rows, reject log, receipts, counts) commit
-  as one warehouse transaction with the id ``<name>-<batch id>``; a
+  as one warehouse transaction whose id names the stream's checkpoint and
+  the micro-batch, so several streams can feed one store; a
   micro-batch replayed after a failure or restart finds its transaction
   committed and is skipped, or finds it absent and is applied in full, so
   nothing is lost or applied twice;
@@ -34,10 +35,10 @@ from headcount.plans.ingest import RECEIPTS, apply_requests, hire_rows, reject_c
 from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts, seeded_warehouse
 from headcount.plans.reports import QUARTERS
 from headcount.operators.joins import lookup_join
-from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES
 from headcount.session import stage, work_folder
 from headcount.sources.folder import dataset_pattern, schema_of
-from headcount.sources.warehouse import Warehouse
+from headcount.sources.warehouse import REJECT_LOG, Warehouse
 
 REJECT_COUNTS = "reject_counts"
 QUARTER_COUNTS = "quarter_counts"
@@ -74,6 +75,17 @@ def reject_count_report(wh: Warehouse) -> DataFrame:
     return wh.read(REJECT_COUNTS).groupBy("target", "kind").agg(F.sum("rejected").cast("bigint").alias("rejected"))
 
 
+def transaction_id(batch: DataFrame, name: str, batch_id: int) -> str:
+    """Id of a micro-batch's transaction.
+
+    Spark keeps a stream's query id in its checkpoint, so a restart from there
+    repeats the id and any other stream has ids of its own.  A micro-batch
+    applied by hand, outside a stream, is known by ``name`` alone.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return "-".join(str(x) for x in (name, query, batch_id) if x is not None)
+
+
 class RequestBatches:
     """``foreachBatch`` function applying request micro-batches to a warehouse."""
 
@@ -101,7 +113,9 @@ class RequestBatches:
             if self.count_quarters:
                 tx.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])))
 
-        apply_requests(self.wh, fresh, self.cross_target, txn=f"{self.name}-{batch_id}", extra=counts)
+        apply_requests(self.wh, fresh, self.cross_target, txn=transaction_id(batch, self.name, batch_id), extra=counts)
+        for table in (*TABLES, RECEIPTS, REJECT_LOG, REJECT_COUNTS, QUARTER_COUNTS):
+            self.wh.merge_folders(table)
 
 
 class LineBatches:
@@ -112,7 +126,7 @@ class LineBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        with wh.transaction(f"{self.name}-{batch_id}") as tx:
+        with wh.transaction(transaction_id(batch, self.name, batch_id)) as tx:
             if tx.skip:
                 return
             verdicts = stage(
@@ -171,11 +185,37 @@ def run_request_stream(
     return wh
 
 
+def continue_request_stream(spark: SparkSession, root: str, source: str, schema, checkpoint: str) -> Warehouse:
+    """Open the store that an earlier run left under ``root`` and stream further requests into it.
+
+    With the earlier run's ``checkpoint`` the stream goes on where it stopped;
+    with a new one it reads its whole source, and requests that have a
+    receipt already are not applied again.
+    """
+    wh = Warehouse(spark, root)
+    start(spark, source, schema, RequestBatches(wh), checkpoint).awaitTermination()
+    return wh
+
+
 def ingest_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     wh = run_request_stream(spark, folder, count_rejects=False, count_quarters=False)
     return wh.read(RECEIPTS).select("request_id", "target", "refused", "inserted", "rejected")
 
 
+def ingest_into_reopened_store_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Two streams fill one store in turn: departments and jobs first, then, in
+    the store reopened from its location, everything else."""
+    root = seeded_warehouse(spark, folder).root
+    schema = schema_of(spark, folder, "ingest_requests")
+    dimensions = F.coalesce(F.col("target").isin(DEPARTMENTS.name, JOBS.name), F.lit(False))
+    for part in (dimensions, ~dimensions):
+        wh = Warehouse(spark, root)
+        process = RequestBatches(wh, count_rejects=False, count_quarters=False)
+        checkpoint = work_folder(spark, "request-stream")
+        start(spark, dataset_pattern(folder, "ingest_requests"), schema, lambda rows, i: process(rows.where(part), i), checkpoint).awaitTermination()
+    return wh.read(RECEIPTS).select("request_id", "target", "refused", "inserted", "rejected")
+
+
 def stream_reject_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     return reject_count_report(run_request_stream(spark, folder, count_quarters=False))
 

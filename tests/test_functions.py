@@ -101,3 +101,13 @@ def test_csv_fields(spark):
 def test_filter_on_parsed_column_keeps_plan_small(spark, text):
     df = with_iso_datetime(_one_col(spark, [text]), "v", utc="utc").where(F.col("utc").isNotNull())
     assert df.count() == 1
+
+
+def test_fields_and_integers_of_any_length(spark):
+    # Made-up lines, far longer than any stack would hold if fields were matched with backtracking.
+    long = "x" * 200_000
+    lines = {f'1,"{long},",2': ["1", f"{long},", "2"], f'1,"{long}': ["1", long], '"' + '""' * 60_000 + '",2': ['"' * 60_000, "2"]}
+    df = _one_col(spark, list(lines), "line").select("line", csv_fields(F.col("line")).alias("f"))
+    assert {r.line: list(r.f) for r in df.collect()} == lines
+    number = "1" + "_1" * 8_000
+    assert _one_col(spark, [number]).select(parse_integer_text(F.col("v")).alias("n")).first().n is None

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 
 from headcount.plans.migration import seeded_warehouse
 from headcount.plans.reports import hires_by_quarter
 from headcount.session import work_folder
+from headcount.sources.warehouse import Warehouse
 from headcount.streaming import ingest as S
 
 from . import brute
@@ -96,3 +99,46 @@ def test_line_stream_survives_restart(spark, small_dir):
     assert len(accepted) == sum(r is None for *_, r in want)
     log = wh.reject_log().select("record", "reason").collect()
     assert bag(log) == bag((line, r) for _, _, line, r in want if r is not None)
+
+
+def _request(request_id: int, target: str, *records: str) -> tuple:
+    """A request made up for these tests."""
+    return request_id, target, dt.datetime(2024, 1, 1), '{"records": [%s]}' % ", ".join(records)
+
+
+def _source(spark, *requests):
+    folder = work_folder(spark, "test-requests")
+    rows = spark.createDataFrame(list(requests), "request_id long, target string, received_at timestamp, body string")
+    rows.coalesce(1).write.parquet(f"{folder}/part-0")
+    return f"{folder}/*", rows.schema
+
+
+def test_second_stream_into_a_reopened_store_loses_nothing(spark):
+    root = work_folder(spark, "test-store")
+    first, schema = _source(spark, _request(1, "departments", '{"id": 1, "department": "Sales"}'))
+    second, _ = _source(spark, _request(2, "departments", '{"id": 2, "department": "Legal"}'), _request(3, "cars", '{"id": 1}'))
+    old = work_folder(spark, "test-ckpt")
+    S.continue_request_stream(spark, root, first, schema, old)
+    wh = S.continue_request_stream(spark, root, second, schema, work_folder(spark, "test-ckpt"))
+    assert bag(wh.read("departments").collect()) == bag([(1, "Sales"), (2, "Legal")])
+    # A fresh checkpoint over answered requests, and the old one again, change nothing.
+    S.continue_request_stream(spark, root, first, schema, work_folder(spark, "test-ckpt"))
+    wh = S.continue_request_stream(spark, root, first, schema, old)
+    assert wh.read("departments").count() == 2
+    assert {r.request_id: (r.refused, r.inserted) for r in wh.read("receipts").collect()} == {1: (False, 1), 2: (False, 1), 3: (True, 0)}
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    wh = Warehouse(spark, work_folder(spark, "test-store"), fresh=True)
+    rows = spark.createDataFrame([_request(1, "departments", '{"id": 1, "id": 2, "department": "Sales"}')], "request_id long, target string, received_at timestamp, body string")
+    S.RequestBatches(wh)(rows, 0)
+    assert [tuple(r) for r in wh.read("departments").collect()] == [(2, "Sales")]
+
+
+def test_folders_stay_few_and_rows_the_same(spark):
+    wh = Warehouse(spark, work_folder(spark, "test-store"), fresh=True)
+    for i in range(12):
+        wh.append("departments", spark.createDataFrame([(i, f"d{i}")], wh.read("jobs").schema).toDF("id", "department"))
+        wh.merge_folders("departments", most=4)
+        assert len(wh.current("departments")) <= 4
+    assert sorted(r.id for r in Warehouse(spark, wh.root).read("departments").collect()) == list(range(12))
