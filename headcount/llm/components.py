@@ -50,5 +50,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stage(_hook(_hook(edges, True), False), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select("b", F.col("b").alias("component")).distinct()
+            return edges.union(roots).toDF("node", "component")
         before = state

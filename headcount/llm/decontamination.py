@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.llm.id_filter import without_ids
 from headcount.llm.words import IS_SPACE, segment_hashes, window_hashes, word_bounds
 from headcount.session import stage
 from headcount.sources.folder import read_dataset
@@ -154,7 +155,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, stage(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "contaminated"))
 
 
 def benchmark_matches_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ Two documents link when the shingles they share are at least ``threshold``
 per cent of the shingles of both.  The join finds every such link without
 comparing all pairs:
 
-* Documents with equal sets are folded into one first.
+* Documents with equal sets form a class; of those that a task reads, one
+  stands for all.
 * Every set is put into one global order, rarest shingles first.  Linked
   documents must then share ``m`` shingles within a short prefix of each, for
   any ``m`` the document's prefix was lengthened for.
@@ -26,6 +27,7 @@ cell only make the order less sharp; they never change the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from headcount.llm.components import connected_components
+from headcount.llm.id_filter import may_be_in, without_ids
 from headcount.llm.words import mix, shingle_set
 from headcount.session import stage
 from headcount.sources.folder import read_dataset
@@ -112,20 +115,23 @@ def needed_matches(frequency: np.ndarray, size: int, least: int) -> int:
 
 
 def _prefixes(width: int, threshold: int, table):
-    """The prefix entries of each document, rarest shingles first."""
+    """The prefix entries of each distinct set in a task, rarest shingles first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = table.value
         expected = 2.0 ** (np.arange(256) / 8)
         usual = expected[int(np.median(steps))]  # what a cell holds by chance
         expected = np.maximum(expected - usual, 0)
+        seen: set[bytes] = set()
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
                 shingles = shingle_set(text, width)
                 size = len(shingles)
-                if not size:
+                key = blake2b(shingles, digest_size=16).digest()
+                if doc_id is None or not size or key in seen:
                     continue
+                seen.add(key)
                 step = steps[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
                 tokens = np.sort((step.astype(np.uint64) << np.uint64(56)) | (mix(shingles) >> np.uint64(8)))
                 least = -(-threshold * size // 100)
@@ -171,7 +177,7 @@ def _verify(docs: DataFrame, pairs: DataFrame, width: int, threshold: int) -> Da
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = stage(pairs.select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles binary"), "sets")
+    sets = stage(docs.filter(may_be_in(wanted)).mapInArrow(_sets(width), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "sets")
     left = sets.toDF("a", "set_a")
     right = sets.toDF("b", "set_b")
     return stage(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked(threshold), "a long, b long"), "links")
@@ -228,8 +234,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     same_set = ["n_shingles", "set_a", "set_b"]
     first_of = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    firsts = docs.join(first_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.mapInArrow(_prefixes(width, threshold, table), ENTRY)
+    entries = docs.mapInArrow(_prefixes(width, threshold, table), ENTRY)
     # The document with the fewest rarer shingles before this one has least of its own.
     per_token = Window.partitionBy("token")
     shared = stage(
@@ -261,8 +266,12 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     )
     more = _verify(docs, _candidates(pairs, apart), width, threshold)
 
-    groups = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
-    classes = first_of.join(groups, "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("class_id"))
+    # A group is named by its smallest doc_id, which may be a copy that no entry stood for.
+    groups = connected_components(links.union(more)).select(F.col("node").alias("doc_id"), "component")
+    linked = rows.join(groups, "doc_id").groupBy(*same_set).agg(F.min("component").alias("component")).join(first_of, same_set)
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
+    named = linked.join(smallest, "component").select(*same_set, "group_id")
+    classes = first_of.join(named, same_set, "left").select(*same_set, F.coalesce("group_id", "first_id").alias("class_id"))
     return rows.join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("component_id")
     )
@@ -276,8 +285,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 75) -
     it is there if its doc_id is the one kept.
     """
     groups = similar_documents(docs, width, threshold)
-    gone = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    return without_ids(docs, stage(groups.filter("component_id != doc_id").select("doc_id").distinct(), "near-copies"))
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

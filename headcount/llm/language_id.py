@@ -115,7 +115,8 @@ def fit_languages(docs: DataFrame, learn: Column | None = None, sample: int = SA
     rows = rows if learn is None else rows.filter(learn)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample).select("doc_id").distinct()
-    found = rows.select("doc_id", "text", "lang").join(chosen, "doc_id", "left_semi").select("text", "lang").mapInArrow(_sparse_counts, "lang string, cells binary").toPandas()
+    # At most ``sample`` ids for each language: small enough to send to every task.
+    found = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").mapInArrow(_sparse_counts, "lang string, cells binary").toPandas()
     found = found[found["cells"].map(len) > 0].sort_values(["lang", "cells"])
     if not len(found):
         return None

@@ -65,8 +65,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-(((rows - self.centre) / self.scale) @ self.weights).clip(-30, 30)))
 
 
-def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int = 1500, rate: float = 0.02, decay: float = 1e-3) -> QualityModel:
-    """Fit a linear model by gradient steps on the non-negative risk with the logistic loss."""
+def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int = 1500, rate: float = 0.02) -> QualityModel:
+    """Fit a linear model by gradient steps on the non-negative risk with the logistic loss.
+
+    Weights are held back more the fewer good texts there are.
+    """
+    decay = 1e-3 + 20 / len(good)
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
     centre[0], scale[0] = 0, 1  # the constant
     p, u = (good - centre) / scale, (unlabelled - centre) / scale
@@ -92,7 +96,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sampled(docs: DataFrame, ids: DataFrame, sample: int) -> np.ndarray:
     chosen = ids.filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_feature_rows, "features binary").toPandas()["features"]
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_feature_rows, "features binary").toPandas()["features"]
     return np.array([np.frombuffer(x, np.float32) for x in sorted(rows)], dtype=np.float64).reshape(len(rows), -1)
 
 
