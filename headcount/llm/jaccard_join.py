@@ -4,8 +4,7 @@ Two documents link when the shingles they share are at least ``threshold``
 per cent of the shingles of both.  The join finds every such link without
 comparing all pairs:
 
-* Documents with equal sets form a class; of those that a task reads, one
-  stands for all.
+* Documents with equal sets are folded into one first.
 * Every set is put into one global order, rarest shingles first.  Linked
   documents must then share ``m`` shingles within a short prefix of each, for
   any ``m`` the document's prefix was lengthened for.
@@ -27,7 +26,6 @@ cell only make the order less sharp; they never change the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -51,8 +49,9 @@ PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, slice int, coun
 ENTRY = "token long, doc_id long, place int, size int, matches int"
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
-    return batch.column("text").cast(pa.binary()).to_pylist()
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts one by one, so that a batch of long ones is not copied as a whole."""
+    return (x.as_py() for x in batch.column("text").cast(pa.binary()))
 
 
 def _profiles(width: int):
@@ -115,23 +114,20 @@ def needed_matches(frequency: np.ndarray, size: int, least: int) -> int:
 
 
 def _prefixes(width: int, threshold: int, table):
-    """The prefix entries of each distinct set in a task, rarest shingles first."""
+    """The prefix entries of each document, rarest shingles first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = table.value
         expected = 2.0 ** (np.arange(256) / 8)
         usual = expected[int(np.median(steps))]  # what a cell holds by chance
         expected = np.maximum(expected - usual, 0)
-        seen: set[bytes] = set()
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
                 shingles = shingle_set(text, width)
                 size = len(shingles)
-                key = blake2b(shingles, digest_size=16).digest()
-                if doc_id is None or not size or key in seen:
+                if not size:
                     continue
-                seen.add(key)
                 step = steps[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
                 tokens = np.sort((step.astype(np.uint64) << np.uint64(56)) | (mix(shingles) >> np.uint64(8)))
                 least = -(-threshold * size // 100)
@@ -163,8 +159,8 @@ def _linked(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+                x, y = np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64)
                 at = np.searchsorted(y, x)
                 shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
                 keep.append(100 * shared >= threshold * (len(x) + len(y) - shared))
@@ -234,7 +230,8 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     same_set = ["n_shingles", "set_a", "set_b"]
     first_of = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    entries = docs.mapInArrow(_prefixes(width, threshold, table), ENTRY)
+    firsts = docs.join(first_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    entries = firsts.mapInArrow(_prefixes(width, threshold, table), ENTRY)
     # The document with the fewest rarer shingles before this one has least of its own.
     per_token = Window.partitionBy("token")
     shared = stage(
@@ -266,12 +263,8 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     )
     more = _verify(docs, _candidates(pairs, apart), width, threshold)
 
-    # A group is named by its smallest doc_id, which may be a copy that no entry stood for.
-    groups = connected_components(links.union(more)).select(F.col("node").alias("doc_id"), "component")
-    linked = rows.join(groups, "doc_id").groupBy(*same_set).agg(F.min("component").alias("component")).join(first_of, same_set)
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    named = linked.join(smallest, "component").select(*same_set, "group_id")
-    classes = first_of.join(named, same_set, "left").select(*same_set, F.coalesce("group_id", "first_id").alias("class_id"))
+    groups = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
+    classes = first_of.join(groups, "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("class_id"))
     return rows.join(classes, same_set, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("component_id")
     )

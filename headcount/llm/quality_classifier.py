@@ -97,7 +97,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sampled(docs: DataFrame, ids: DataFrame, sample: int) -> np.ndarray:
     chosen = ids.filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_feature_rows, "features binary").toPandas()["features"]
-    return np.array([np.frombuffer(x, np.float32) for x in sorted(rows)], dtype=np.float64).reshape(len(rows), -1)
+    return np.array([np.frombuffer(x, np.float32) for x in sorted(rows)], dtype=np.float64).reshape(len(rows), 12 + PAIRS)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, prior: float | None = None, sample: int = SAMPLE) -> QualityModel | None:
