@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.plans.ingest import apply_requests
 from headcount.plans.migration import seeded_warehouse
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, spec
 from headcount.session import work_folder
+from headcount.sources.folder import read_requests
 from headcount.sources.snapshots import read_snapshot, snapshot_store, write_snapshot
 from headcount.sources.warehouse import Warehouse
 
@@ -34,12 +36,11 @@ def backup_tables(wh: Warehouse, snapshots: Warehouse, tables: list[str] | None
     return wh.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | None = None) -> int:
-    """Replace ``table`` with its snapshot and return the restored row count.
+def checked_snapshot(wh: Warehouse, snapshots: Warehouse, table: str, path: str | None = None) -> tuple[str, int]:
+    """A new, uncommitted folder of ``table`` holding its snapshot, and the row count.
 
-    The snapshot is written to a new, uncommitted folder of the table while
-    its nulls and rows are counted; its ids are then checked for repeats.
-    Only a clean snapshot is committed, so a refused one changes nothing.
+    Nulls and rows are counted while the folder is written; the ids are then
+    checked for repeats.
     """
     s = spec(table)
     data = read_snapshot(snapshots, table, path)
@@ -53,9 +54,31 @@ def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | N
     written = wh.spark.read.parquet(folder)
     if not written.groupBy("id").count().where(F.col("count") > 1).isEmpty():
         raise SnapshotRefused(f"snapshot of {table} repeats an id")
+    return folder, stats["rows"]
+
+
+def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | None = None) -> int:
+    """Replace ``table`` with its snapshot and return the restored row count.
+
+    Only a clean snapshot is committed, so a refused one changes nothing.
+    """
+    folder, rows = checked_snapshot(wh, snapshots, table, path)
     with wh.transaction() as tx:
         tx.replace_with_folder(table, folder)
-    return stats["rows"]
+    return rows
+
+
+def restore_to_moment(wh: Warehouse, snapshots: Warehouse, requests: DataFrame, moment: str) -> None:
+    """Replace all three tables by their snapshots, then apply the requests received until ``moment``.
+
+    ``moment`` is an ISO-8601 time with its offset.  Every snapshot is checked
+    before any table changes.
+    """
+    folders = {t: checked_snapshot(wh, snapshots, t)[0] for t in TABLE_ORDER}
+    with wh.transaction() as tx:
+        for table, folder in folders.items():
+            tx.replace_with_folder(table, folder)
+    apply_requests(wh, requests.where(F.col("received_at") <= F.lit(moment).cast("timestamp")))
 
 
 # Entry points over a data folder -------------------------------------------------
@@ -76,3 +99,12 @@ def restore_table_avro_query(spark: SparkSession, folder: str) -> DataFrame:
         wh.empty(t)
         restore_table(wh, snapshots, t)
     return wh.read(HIRED_EMPLOYEES.name)
+
+
+def restore_to_moment_query(spark: SparkSession, folder: str, moment: str = "2021-12-31T23:59:59.999999Z") -> DataFrame:
+    """The hire table as it stood at ``moment``, from snapshots and the requests received since."""
+    wh = seeded_warehouse(spark, folder)
+    snapshots = snapshot_store(spark, work_folder(spark, "snapshots"), fresh=True)
+    backup_tables(wh, snapshots)
+    restore_to_moment(wh, snapshots, read_requests(spark, folder), moment)
+    return wh.read(HIRED_EMPLOYEES.name)

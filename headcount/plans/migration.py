@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.columns import evaluate_once
+from headcount.functions.datetimes import with_iso_datetime
 from headcount.functions.numbers import parse_integer_text
 from headcount.operators.keys import ID_EXISTS, last_per_key, mark_first_valid, stored_key_flags, upsert
 from headcount.operators.validation import (
@@ -27,8 +28,8 @@ from headcount.operators.validation import (
 from headcount.plans.reports import hires_by_quarter
 from headcount.schema import DEPARTMENTS, HIRE_FIELDS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage, work_folder
-from headcount.sources.folder import STORE_DATASETS, dataset_path, read_lines, read_store
-from headcount.sources.lines import split_dimension_lines, split_hire_lines
+from headcount.sources.folder import STORE_DATASETS, dataset_path, read_dataset, read_lines, read_store
+from headcount.sources.lines import split_dimension_lines, split_hire_lines, whole_records
 from headcount.sources.warehouse import Warehouse
 
 LINE_ORDER = ["file_name", "line_no", "line_tag"]
@@ -67,14 +68,16 @@ def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame)
     return stage(hire_rule_reason(parsed_hire_lines(lines), departments, jobs, fence=False), "hire-lines")
 
 
-def hire_verdicts(lines: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame) -> DataFrame:
+def hire_verdicts(
+    lines: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame, order: list[str] = LINE_ORDER
+) -> DataFrame:
     """Every hire line with its final ``reason`` (null when the line is accepted).
 
-    Of the valid lines of one id, the first in (file_name, line_no) order is
-    accepted unless the id is stored; the others get ``id already exists``.
+    Of the valid lines of one id, the first in ``order`` is accepted unless
+    the id is stored; the others get ``id already exists``.
     """
     ruled = ruled_hire_lines(lines, departments, jobs)
-    valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", LINE_ORDER, hires)
+    valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", order, hires)
     decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
     return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
 
@@ -112,6 +115,53 @@ def duplicate_ids(lines: DataFrame, departments: DataFrame, jobs: DataFrame) ->
     )
 
 
+def dropped_for_taken_id(verdicts: DataFrame, hires: DataFrame) -> DataFrame:
+    """file_name, line_no, id, holder, differs for each line rejected because its id is taken.
+
+    ``holder`` says whether a stored hire or another export line has the id,
+    and ``differs`` lists the fields in which the two are not the same hire.
+    """
+    fields = {"name": "name", "datetime": "hired_at", "department_id": "department_id_value", "job_id": "job_id_value"}
+    hire = F.struct(*[F.col(c).alias(f) for f, c in fields.items()])
+    decided = stage(
+        verdicts.where(F.col("reason").isNull() | (F.col("reason") == ID_EXISTS))
+        .select("file_name", "line_no", F.col("id_value").alias("id"), hire.alias("hire"), F.col("reason").isNull().alias("accepted")),
+        "taken-ids",
+    )
+    dropped = decided.where(~F.col("accepted"))
+    stored = with_iso_datetime(hires, "datetime", utc="hired_at").select(
+        "id", F.struct("name", F.col("hired_at").alias("datetime"), "department_id", "job_id").alias("held"), F.lit("stored").alias("holder")
+    )
+    # An accepted line never has a stored id, so each id has one kind of holder.
+    exported = decided.where("accepted").select("id", F.col("hire").alias("held"), F.lit("export").alias("holder"))
+    holders = stored.unionByName(exported).groupBy("id").agg(F.min("held").alias("held"), F.first("holder").alias("holder"))
+    differs = F.array_compact(F.array(*[F.when(~F.col("hire")[f].eqNullSafe(F.col("held")[f]), F.lit(f)) for f in fields]))
+    return dropped.join(holders, "id").select("file_name", "line_no", "id", "holder", differs.alias("differs"))
+
+
+def late_lines(lines: DataFrame, days: int = 90, around: int = 50, block: int = 10_000) -> DataFrame:
+    """Lines hired more than ``days`` days before the median of the lines around them.
+
+    The lines around a line are those of its file at most ``around`` line
+    numbers away that have a valid datetime.  Files are cut into blocks of
+    line numbers, and the lines near an edge also go to the next block, so a
+    large file is spread over many tasks.  Repeated rows count once.
+    """
+    read = split_hire_lines(lines.select("file_name", "line_no", "line")).select("file_name", "line_no", "line", "datetime")
+    timed = with_iso_datetime(read, "datetime", utc="utc", fence=True).drop("datetime").where(F.col("utc").isNotNull())
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("line_no") + d) / block) for d in (-around, 0, around)]))
+    dealt = timed.withColumn("block", F.explode(blocks)).repartition("file_name", "block")
+    near = Window.partitionBy("file_name", "block").orderBy("line_no").rangeBetween(-around, around)
+    times = F.sort_array(F.collect_list("utc").over(near))
+    middle = F.get(times, F.floor((F.size(times) - 1) / 2).cast("int"))
+    placed = dealt.dropDuplicates(["file_name", "block", "line_no", "line"]).withColumn("around", middle)
+    late = F.timestamp_diff("MICROSECOND", F.col("utc"), F.col("around"))
+    day = 86_400_000_000
+    return placed.where((F.col("block") == F.floor(F.col("line_no") / block)) & (late > days * day)).select(
+        "file_name", "line_no", "line", "utc", "around", F.floor(late / day).cast("bigint").alias("late_days")
+    )
+
+
 def counts_by_file(verdicts: DataFrame) -> DataFrame:
     """file_name, lines, accepted, rejected."""
     return verdicts.groupBy("file_name").agg(
@@ -190,14 +240,14 @@ def load_dimension(wh: Warehouse, lines: DataFrame, table: str) -> dict:
     return {"table_name": table, "loaded": counts["loaded"], "rejected": counts["rejected"]}
 
 
-def load_hires(wh: Warehouse, lines: DataFrame) -> dict:
+def load_hires(wh: Warehouse, lines: DataFrame, order: list[str] = LINE_ORDER) -> dict:
     """Append the valid new hires of the export lines and log every rejected line.
 
     Foreign keys are checked against the warehouse's departments and jobs as
     they stand now.  Loading the same lines again appends nothing.
     """
     verdicts = stage(
-        hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name)),
+        hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name), order),
         "hire-verdicts",
     )
     # Row counts are gathered while the rows are written, not by jobs of their own.
@@ -210,6 +260,12 @@ def load_hires(wh: Warehouse, lines: DataFrame) -> dict:
     }
 
 
+def load_wrapped_hires(wh: Warehouse, lines: DataFrame) -> dict:
+    """``load_hires`` for files whose quoted fields may run over several lines (pos, file_name, line)."""
+    records = whole_records(lines).select("file_name", F.struct("pos", "part").alias("line_no"), F.col("record").alias("line"))
+    return load_hires(wh, records, ["line_no", "line_tag"])
+
+
 def run_migration(wh: Warehouse, dept_lines: DataFrame, job_lines: DataFrame, hire_lines: DataFrame) -> DataFrame:
     """Departments, then jobs, then hires against the freshly loaded dimensions.
 
@@ -336,6 +392,19 @@ def load_hires_csv_query(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_hires(result["verdicts"])
 
 
+def load_wrapped_hires_query(spark: SparkSession, folder: str) -> DataFrame:
+    result = load_wrapped_hires(seeded_warehouse(spark, folder), read_dataset(spark, folder, "wrapped_hire_lines"))
+    return accepted_hires(result["verdicts"])
+
+
+def hires_dropped_for_taken_id_query(spark: SparkSession, folder: str) -> DataFrame:
+    return dropped_for_taken_id(_verdicts(spark, folder), read_store(spark, folder, HIRED_EMPLOYEES.name))
+
+
+def late_hire_lines_query(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    return late_lines(read_lines(spark, folder, HIRED_EMPLOYEES.name), days)
+
+
 def _migrate(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
     wh = seeded_warehouse(spark, folder)
     summary = run_migration(

@@ -9,11 +9,12 @@ row that validation rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.text import csv_fields, field
 from headcount.schema import HIRE_FIELDS
+from headcount.session import stage
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -47,6 +48,74 @@ def split_dimension_lines(lines: DataFrame) -> DataFrame:
     return split_lines(drop_leading_bom(lines), ["id", "label"])
 
 
+# A quoted field from its opening quote up to the closing one, and what follows
+# that up to the field's end.  Outside quotes a carriage return ends a record.
+_QUOTED = '"(?:[^"]++|"")*+'
+_CLOSED = _QUOTED + '"[^,\\r]*+'
+_ENDS_OPEN = '\\A(?:(?:' + _CLOSED + '|(?!")[^,\\r]*+)[,\\r])*+' + _QUOTED + '\\z'
+_FIELD = '(?:' + _CLOSED + '|' + _QUOTED + '|[^,\\r]*+)'
+_RECORD = '\\r' + _FIELD + '(?:,' + _FIELD + ')*+'
+CHUNK = 100_000
+
+
+def _through(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Turn each row's own effect on the quote state into that of all rows up to it.
+
+    ``opens`` and ``stays`` say whether a quoted field is open after the row
+    when none, or one, was open before it.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    opens, stays, odd = F.col("opens"), F.col("stays"), F.col("odd")
+    # A row either fixes the state, flips it or leaves it alone.
+    rows = rows.withColumn("odd", F.sum((opens & ~stays).cast("int")).over(window) % 2 == 1)
+    rows = rows.withColumn("fixed", F.last(F.when(opens == stays, opens != odd), ignorenulls=True).over(window))
+    after: dict[str, Column] = {c: F.coalesce("fixed", F.lit(was_open)) != odd for c, was_open in (("opens", False), ("stays", True))}
+    return rows.withColumns(after).drop("odd", "fixed")
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """CSV records of files that were cut at every line feed: file_name, pos, part, record.
+
+    ``lines`` has ``pos``, ``file_name`` and ``line``.  A quoted field keeps
+    its line breaks; one that is never closed runs to the end of its file.
+    ``pos`` is where the record starts, and ``part`` tells apart records that
+    only a carriage return separates.
+
+    Whether a line starts inside a quoted field depends on all lines before
+    it.  That is found in chunks of positions first and then carried from
+    chunk to chunk, so no task reads a whole file.
+    """
+    chunk = ["file_name", "chunk"]
+    own = lines.select(
+        "file_name", F.floor(F.col("pos") / CHUNK).alias("chunk"), "pos", "line",
+        F.col("line").rlike(_ENDS_OPEN).alias("opens"), F.concat(F.lit('"'), "line").rlike(_ENDS_OPEN).alias("stays"),
+    )
+    in_chunk = stage(_through(own, chunk, "pos"), "quoted-lines")
+    chunks = _through(in_chunk.groupBy(*chunk).agg(*[F.max_by(c, "pos").alias(c) for c in ("opens", "stays")]), ["file_name"], "chunk")
+    by_chunk, by_pos = Window.partitionBy("file_name").orderBy("chunk"), Window.partitionBy(*chunk).orderBy("pos")
+    begins = chunks.select(*chunk, F.lag("opens", 1, False).over(by_chunk).alias("begins_open"))
+
+    is_open = F.when(F.col("begins_open"), F.col("stays")).otherwise(F.col("opens"))
+    known = in_chunk.join(begins, chunk).withColumn("inside", F.coalesce(F.lag(is_open).over(by_pos), "begins_open"))
+    started = stage(known.select(*chunk, "pos", "line", F.last(F.when(~F.col("inside"), F.col("pos")), ignorenulls=True).over(by_pos).alias("start")), "record-starts")
+    earlier = F.last("start", ignorenulls=True).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    carried = started.groupBy(*chunk).agg(F.max("start").alias("start")).select(*chunk, earlier.alias("carried"))
+
+    texts = (
+        started.join(carried, chunk)
+        .groupBy("file_name", F.coalesce("start", "carried").alias("pos"))
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("lines"))
+        .select("file_name", "pos", F.concat(F.lit("\r"), F.array_join(F.col("lines.line"), "\n")).alias("text"))
+    )
+    found = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    # A carriage return before the line feed ends the same record.
+    ended = (F.size("found") > 1) & (F.element_at("found", -1) == "\r")
+    records = texts.select("file_name", "pos", found.alias("found")).withColumn(
+        "found", F.when(ended, F.slice("found", 1, F.size("found") - 1)).otherwise(F.col("found"))
+    )
+    return records.select("file_name", "pos", F.posexplode("found").alias("part", "record")).withColumn("record", F.substring("record", 2, 1 << 30))
+
+
 def read_export_files(spark, paths, line_sep: str | None = None) -> DataFrame:
     """Raw export files as lines: ``file_name`` (base name), ``line_no`` (1-based), ``line``.
 
