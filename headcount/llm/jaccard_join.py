@@ -46,7 +46,7 @@ MAX_MATCHES = 8  # longest multi-match prefix that is considered
 VERIFY_COST = 50.0  # reading one candidate's set, in prefix entries read
 
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, slice int, counts binary"
-ENTRY = "token long, doc_id long, place int, size int, matches int"
+PREFIX = "doc_id long, tokens array<long>, size int, matches int"
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
@@ -114,7 +114,7 @@ def needed_matches(frequency: np.ndarray, size: int, least: int) -> int:
 
 
 def _prefixes(width: int, threshold: int, table):
-    """The prefix entries of each document, rarest shingles first."""
+    """The prefix of each document that has words, rarest shingles first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = table.value
@@ -122,7 +122,7 @@ def _prefixes(width: int, threshold: int, table):
         usual = expected[int(np.median(steps))]  # what a cell holds by chance
         expected = np.maximum(expected - usual, 0)
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
                 shingles = shingle_set(text, width)
                 size = len(shingles)
@@ -132,15 +132,10 @@ def _prefixes(width: int, threshold: int, table):
                 tokens = np.sort((step.astype(np.uint64) << np.uint64(56)) | (mix(shingles) >> np.uint64(8)))
                 least = -(-threshold * size // 100)
                 matches = needed_matches(expected[(tokens >> np.uint64(56)).astype(np.int64)], size, least)
-                prefix = tokens[: size - least + matches].view(np.int64)
-                n = len(prefix)
-                for column, values in zip(columns, (prefix, np.full(n, doc_id), np.arange(n), np.full(n, size), np.full(n, matches))):
-                    column.append(values)
-            if columns[0]:
-                kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).astype(k)) for c, k in zip(columns, kinds)], names=["token", "doc_id", "place", "size", "matches"]
-                )
+                rows.append((doc_id, tokens[: size - least + matches].view(np.int64), size, matches))
+            if rows:
+                kinds = (pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "tokens", "size", "matches"])
 
     return run
 
@@ -170,10 +165,10 @@ def _linked(threshold: int):
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b) whose whole sets are similar enough; ``docs`` has each doc_id once."""
     pairs = stage(pairs.select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stage(docs.filter(may_be_in(wanted)).mapInArrow(_sets(width), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "sets")
+    sets = docs.filter(may_be_in(wanted)).mapInArrow(_sets(width), "doc_id long, shingles binary")
     left = sets.toDF("a", "set_a")
     right = sets.toDF("b", "set_b")
     return stage(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked(threshold), "a long, b long"), "links")
@@ -230,8 +225,12 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     same_set = ["n_shingles", "set_a", "set_b"]
     first_of = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    firsts = docs.join(first_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.mapInArrow(_prefixes(width, threshold, table), ENTRY)
+    # Prefixes are looked up instead of texts, as they are much shorter.
+    firsts = first_of.select(F.col("first_id").alias("doc_id"))
+    prefixes = docs.filter(may_be_in(firsts)).mapInArrow(_prefixes(width, threshold, table), PREFIX).join(firsts, "doc_id", "left_semi")
+    entries = prefixes.select("doc_id", "size", "matches", F.posexplode("tokens").alias("place", "token"))
+    if not rows.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        docs = stage(docs.dropDuplicates(["doc_id"]), "documents")
     # The document with the fewest rarer shingles before this one has least of its own.
     per_token = Window.partitionBy("token")
     shared = stage(
