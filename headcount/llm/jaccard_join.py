@@ -140,11 +140,21 @@ def _prefixes(width: int, threshold: int, table):
     return run
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle's hash: enough to compare two sets, and a quarter less to move."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([shingle_set(t, width).tobytes() for t in _texts(batch)], pa.binary())], names=["doc_id", "shingles"]
+                [batch.column("doc_id"), pa.array([_packed(shingle_set(t, width)) for t in _texts(batch)], pa.binary())], names=["doc_id", "shingles"]
             )
 
     return run
@@ -155,7 +165,7 @@ def _linked(threshold: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64)
+                x, y = _unpacked(a), _unpacked(b)
                 at = np.searchsorted(y, x)
                 shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
                 keep.append(100 * shared >= threshold * (len(x) + len(y) - shared))
