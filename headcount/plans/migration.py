@@ -33,6 +33,9 @@ from headcount.sources.lines import split_dimension_lines, split_hire_lines, who
 from headcount.sources.warehouse import Warehouse
 
 LINE_ORDER = ["file_name", "line_no", "line_tag"]
+# What a line's verdict needs, and what storing or logging the line needs besides.
+VERDICT = [*LINE_ORDER, "id_value", "reason"]
+LOADED = [*VERDICT, "line", "name", "datetime", "department_id_value", "job_id_value"]
 DIMENSIONS = {DEPARTMENTS.name: DEPARTMENTS, JOBS.name: JOBS}
 
 
@@ -63,20 +66,22 @@ def parsed_hire_lines(lines: DataFrame) -> DataFrame:
     return with_parsed_hire_fields(split_hire_lines(tagged))
 
 
-def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Parsed hire lines with ``reason`` from every rule but the duplicate-id rule, staged."""
-    return stage(hire_rule_reason(parsed_hire_lines(lines), departments, jobs, fence=False), "hire-lines")
+def ruled_hire_lines(lines: DataFrame, departments: DataFrame, jobs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the hire lines, ``reason`` from every rule but the duplicate-id rule, staged."""
+    return stage(hire_rule_reason(parsed_hire_lines(lines), departments, jobs, fence=False).select(*columns), "hire-lines")
 
 
 def hire_verdicts(
-    lines: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame, order: list[str] = LINE_ORDER
+    lines: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame,
+    order: list[str] = LINE_ORDER, columns: list[str] = LOADED,
 ) -> DataFrame:
     """Every hire line with its final ``reason`` (null when the line is accepted).
 
     Of the valid lines of one id, the first in ``order`` is accepted unless
-    the id is stored; the others get ``id already exists``.
+    the id is stored; the others get ``id already exists``.  ``columns`` are
+    those to keep, ``VERDICT`` at least.
     """
-    ruled = ruled_hire_lines(lines, departments, jobs)
+    ruled = ruled_hire_lines(lines, departments, jobs, columns)
     valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", order, hires)
     decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
     return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
@@ -104,7 +109,7 @@ def hire_rejects(verdicts: DataFrame) -> DataFrame:
 
 def duplicate_ids(lines: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Valid lines whose id occurs on two or more valid lines, with ``wins`` for the first."""
-    ruled = ruled_hire_lines(lines, departments, jobs)
+    ruled = ruled_hire_lines(lines, departments, jobs, VERDICT)
     valid = ruled.where(F.col("reason").isNull())
     firsts = valid.groupBy("id_value").agg(
         F.min(F.struct(*LINE_ORDER)).alias("__first"), F.count("*").alias("__n")
@@ -328,9 +333,10 @@ def existing_id_check_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def _verdicts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     d, j = _dims(spark, folder)
-    return hire_verdicts(read_lines(spark, folder, HIRED_EMPLOYEES.name), d, j, read_store(spark, folder, HIRED_EMPLOYEES.name))
+    hires = read_store(spark, folder, HIRED_EMPLOYEES.name)
+    return hire_verdicts(read_lines(spark, folder, HIRED_EMPLOYEES.name), d, j, hires, columns=[*VERDICT, *more])
 
 
 def hire_line_verdicts_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +404,7 @@ def load_wrapped_hires_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hires_dropped_for_taken_id_query(spark: SparkSession, folder: str) -> DataFrame:
-    return dropped_for_taken_id(_verdicts(spark, folder), read_store(spark, folder, HIRED_EMPLOYEES.name))
+    return dropped_for_taken_id(_verdicts(spark, folder, "name", "hired_at", "department_id_value", "job_id_value"), read_store(spark, folder, HIRED_EMPLOYEES.name))
 
 
 def late_hire_lines_query(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
