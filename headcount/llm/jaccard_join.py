@@ -25,6 +25,7 @@ cell only make the order less sharp; they never change the result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,7 +74,7 @@ def _profiles(width: int):
                 names=["doc_id", "n_shingles", "set_a", "set_b", "slice", "counts"],
             )
         none = pa.nulls(SLICES, pa.int64())
-        parts = [x.astype("<u4").tobytes() for x in np.split(counts, SLICES)]
+        parts = [zlib.compress(x.astype("<u4"), 1) for x in np.split(counts, SLICES)]
         yield pa.RecordBatch.from_arrays(
             [none, none, none, none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())],
             names=["doc_id", "n_shingles", "set_a", "set_b", "slice", "counts"],
@@ -86,7 +87,7 @@ def _add_slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total: dict[int, np.ndarray] = {}
     for frame in frames:
         for k, part in zip(frame["slice"], frame["counts"]):
-            total[k] = total.get(k, 0) + np.frombuffer(part, dtype="<u4").astype(np.int64)
+            total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(part), dtype="<u4").astype(np.int64)
     yield pd.DataFrame({"slice": list(total), "counts": [x.astype("<i8").tobytes() for x in total.values()]})
 
 
@@ -141,13 +142,13 @@ def _prefixes(width: int, threshold: int, table):
 
 
 def _packed(shingles: np.ndarray) -> bytes:
-    """The upper 48 bits of each shingle's hash: enough to compare two sets, and a quarter less to move."""
-    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The upper 40 bits of each shingle's hash: enough to compare two sets, and three eighths less to move."""
+    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def _unpacked(shingles: pa.Scalar) -> np.ndarray:
-    packed = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 6)
-    return np.pad(packed, ((0, 0), (0, 2))).view("<u8").ravel()
+    packed = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 5)
+    return np.pad(packed, ((0, 0), (0, 3))).view("<u8").ravel()
 
 
 def _sets(width: int):
@@ -235,9 +236,11 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     same_set = ["n_shingles", "set_a", "set_b"]
     first_of = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    # Prefixes are looked up instead of texts, as they are much shorter.
+    # Most documents are the first with their set: only the others, and what the filter takes for one, are looked up.
     firsts = first_of.select(F.col("first_id").alias("doc_id"))
-    prefixes = docs.filter(may_be_in(firsts)).mapInArrow(_prefixes(width, threshold, table), PREFIX).join(firsts, "doc_id", "left_semi")
+    others = may_be_in(rows.filter("n_shingles > 0").select("doc_id").dropna().join(firsts, "doc_id", "left_anti"))
+    prefixes_of = lambda some: docs.filter("doc_id is not null").filter(some).mapInArrow(_prefixes(width, threshold, table), PREFIX)
+    prefixes = prefixes_of(~others).union(prefixes_of(others).join(firsts, "doc_id", "left_semi").select("doc_id", "tokens", "size", "matches"))
     entries = prefixes.select("doc_id", "size", "matches", F.posexplode("tokens").alias("place", "token"))
     if not rows.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
         docs = stage(docs.dropDuplicates(["doc_id"]), "documents")
