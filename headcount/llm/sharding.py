@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from headcount.operators.numbering import numbered
+from headcount.session import stage
 from headcount.sources.folder import read_dataset
 
 ROUNDS = 6
@@ -50,6 +53,11 @@ def permuted(number: Column, total: int, seed: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(walk)), once(number), lambda place, _: F.when(place < total, place).otherwise(once(place)))
 
 
+def _dealt(rows: DataFrame, total: int, n_shards: int, seed: int) -> DataFrame:
+    place = rows.withColumn("place", permuted(F.col("number"), total, seed))
+    return place.select("row.*", F.pmod("place", F.lit(n_shards)).cast("int").alias("shard"), F.floor(F.col("place") / n_shards).alias("slot"))
+
+
 def shard_rows(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """All columns and rows of ``docs`` with their ``shard`` (from 0) and ``slot``.
 
@@ -60,13 +68,41 @@ def shard_rows(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     With fewer rows than shards some shards stay empty.
     """
     rows, total = numbered(docs.drop("shard", "slot"), [F.col("doc_id"), F.xxhash64("text")])
-    place = rows.withColumn("place", permuted(F.col("number"), total, seed))
-    return place.select("row.*", F.pmod("place", F.lit(n_shards)).cast("int").alias("shard"), F.floor(F.col("place") / n_shards).alias("slot"))
+    return _dealt(rows, total, n_shards, seed)
+
+
+def _positions(stored: DataFrame) -> tuple[DataFrame, int]:
+    """``row`` (all columns as one struct) and its ``number`` in the stored files, and how many numbers there are.
+
+    A file's rows follow those of the files before it by path.  Only the
+    number of rows of each file is computed beforehand, so no text is moved.
+    """
+    place = stored.metadataColumn("_metadata")
+    path, row = place["file_path"], place["row_index"]
+    files = stored.groupBy(path.alias("path")).agg((F.max(row) + 1).alias("n"))
+    before = F.sum("n").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    files = stage(files.select(F.xxhash64("path").alias("file"), before.alias("before"), "n"), "files")
+    total = files.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = stored.select(F.struct("*").alias("row"), F.xxhash64(path).alias("file"), row.alias("within"))
+    return rows.join(files.drop("n"), "file").select("row", (F.col("before") + F.col("within")).alias("number")), total
 
 
 def shard_files(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
-    """``shard_rows``, with each shard's rows together and in slot order, ready to be written."""
-    return shard_rows(docs, n_shards, seed).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    """``docs`` with ``shard`` and ``slot``, each shard's rows together and in slot order, ready to be written.
+
+    Made for large stored tables: rows are numbered as they stand in the
+    files, so each text moves once, and the same files are dealt out alike on
+    any cluster.  If ``docs`` is only a part of a stored table, the rows left
+    out leave their slots empty.  A table that is not read from Parquet files
+    is written to the shared folder first.  Columns of the input that are
+    named ``shard`` or ``slot`` are replaced.
+    """
+    docs = docs.drop("shard", "slot")
+    try:
+        rows, total = _positions(docs)
+    except AnalysisException:  # no positions: not read from Parquet files
+        rows, total = _positions(stage(docs, "documents"))
+    return _dealt(rows, total, n_shards, seed).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def shard_assignment_query(spark: SparkSession, folder: str, n_shards: int = 24) -> DataFrame:

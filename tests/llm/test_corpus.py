@@ -100,6 +100,23 @@ def test_shards_are_even_gapless_and_reproducible(spark, docs, nothing):
     assert sharding.shard_rows(nothing, 7).count() == 0
 
 
+def test_stored_tables_are_sharded_by_their_rows_positions(spark, docs, nothing):
+    path = work_folder(spark, "test-shards")
+    docs.withColumn("slot", F.lit("clash")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    for rows, n in ((stored, len(ROWS)), (docs, len(ROWS)), (stored.filter("doc_id < 200"), None), (nothing, 0)):
+        got = sharding.shard_files(rows, 7).collect()
+        assert n is None or len(got) == n
+        assert len({(r.shard, r.slot) for r in got}) == len(got)
+        assert Counter(r[:6] for r in got) == Counter(r[:6] for r in rows.collect())
+        if n:
+            assert sorted(r.slot * 7 + r.shard for r in got) == list(range(n))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    again = sharding.shard_files(spark.read.parquet(path), 7).collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Counter(again) == Counter(sharding.shard_files(stored, 7).collect())
+
+
 def test_token_blocks_give_back_every_token(spark, docs, nothing):
     from tokenizers import Tokenizer
 
