@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.llm.batches import limit_batches
 from headcount.llm.id_filter import without_ids
 from headcount.llm.words import IS_SPACE, segment_hashes, window_hashes, word_bounds
 from headcount.session import stage
@@ -127,6 +128,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts once.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     pick = lambda rows, key: rows.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text")).dropna()
     items = stage(pick(benchmark, "item_id").distinct().mapInArrow(_windows("item_id"), "item_id long, window long, place long, slots array<string>"), "items")
     cells = items.select(F.expr(f"cast(pmod(window, {CELLS}) as int)").alias("cell")).distinct().toPandas()["cell"].to_numpy()

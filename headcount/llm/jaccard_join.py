@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from headcount.llm.batches import limit_batches
 from headcount.llm.components import connected_components
 from headcount.llm.id_filter import may_be_in, without_ids
 from headcount.llm.words import mix, shingle_set
@@ -228,6 +229,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
     empty result.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = stage(docs.mapInArrow(_profiles(width), PROFILE), "profiles")
     table = spark.sparkContext.broadcast(_count_table(profiles))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from headcount.llm.batches import limit_batches
 from headcount.sources.folder import read_dataset
 
 SIZE = 1 << 13  # cells that n-grams are hashed to
@@ -111,6 +112,7 @@ def fit_languages(docs: DataFrame, learn: Column | None = None, sample: int = SA
     those for which ``learn`` is not true, are left out.  None if no labelled
     text has a letter.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     rows = rows if learn is None else rows.filter(learn)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

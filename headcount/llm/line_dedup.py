@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headcount.llm.batches import limit_batches
 from headcount.llm.words import mix
 from headcount.session import stage
 from headcount.sources.folder import read_dataset
@@ -182,6 +183,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
     id count as one document.  Rows without an id keep all their lines and do
     not count.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = stage(docs.dropna().mapInArrow(_long_lines(least_chars), "first long, second long, doc_id long"), "lines")
     repeated = stage(
