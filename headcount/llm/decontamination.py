@@ -2,10 +2,9 @@
 
 Texts are read as templates: numbers, names and units become placeholders of
 their kind.  Windows of template words are matched by hash, so a question
-whose values were replaced still matches.  What stood in the placeholders must
-then map one to one between question and document, as it does when a
-question was given new values and not when two texts merely have the same
-form.
+whose values were replaced still matches.  A value of the question should have
+become the same value everywhere; windows in which it became another do not
+count, unless they are verbatim.
 """
 
 from __future__ import annotations
@@ -122,8 +121,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id``, ``benchmark`` ``item_id`` (whole numbers), both
     ``text``; other columns are ignored, and so are rows with a null in these.
     A document matches when SHARE of an item's windows stand in it in the
-    item's order and without gaps other than missing windows, and their
-    placeholders' values map one to one.  Items of fewer than eight words
+    item's order and without gaps other than missing windows.  Windows that give
+    an item's value another value than most do count only if they are verbatim.  Items of fewer than eight words
     cannot be told from ordinary prose and match nothing.  An item given twice
     counts once.
     """
@@ -140,12 +139,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     together = stage(found.join(item, "window").withColumn("shift", F.col("place") - F.col("item_place")), "matches")
     run = ["doc_id", "item_id", "shift"]
-    values = together.select(*run, F.explode(F.arrays_zip("slots", "item_slots")).alias("pair")).select(*run, "pair.slots", "pair.item_slots").distinct()
-    one_to_one = values.groupBy(*run).agg(F.count("*").alias("pairs"), F.countDistinct("slots").alias("here"), F.countDistinct("item_slots").alias("there"))
-    mixed_up = one_to_one.filter("pairs != here or pairs != there").select(*run)
+    values = together.select(*run, F.explode(F.arrays_zip("slots", "item_slots")).alias("pair")).groupBy(*run, "pair.item_slots", "pair.slots").agg(F.count("*").alias("n"))
+    usual = values.groupBy(*run, "item_slots").agg(F.max_by("slots", F.struct("n", "slots")).alias("slots"))
+    given = usual.groupBy(*run).agg(F.map_from_entries(F.collect_list(F.struct("item_slots", "slots"))).alias("given"))
+    agrees = F.expr("slots = item_slots or forall(arrays_zip(slots, item_slots), pair -> given[pair.item_slots] = pair.slots)")
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     return (
-        together.join(mixed_up, run, "left_anti")
+        together.join(given, run, "left")
+        .filter(agrees)
         .groupBy(*run)
         .agg(F.countDistinct("item_place").alias("held"))
         .join(sizes, "item_id")

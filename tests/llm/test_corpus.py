@@ -194,10 +194,10 @@ def test_repeated_lines(docs, nothing):
 def test_benchmark_questions_with_other_values(spark, docs, nothing):
     item = "Yesterday the farmer Brown sold 12 kg of ripe apples and then 12 kg of pears to his neighbour Green for 30 dollars in all"
     other = item.replace("12", "45").replace("kg", "lb").replace("Brown", "Miller").replace("30", "99")
-    wrong = item.replace("12", "45", 1)  # one value became two
-    rows = [(1, f"so it goes {item} and on"), (2, f"so it goes. {other}"), (3, wrong), (4, "the farmer sold apples"), (5, None), (None, item)]
+    one_changed = item.replace("12", "45", 1)  # one value became two
+    rows = [(1, f"so it goes {item} and on"), (2, f"so it goes. {other}"), (3, one_changed), (4, "the farmer sold apples"), (5, None), (None, item)]
     found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item), (8, None), (9, item)], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (2, 9)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (2, 9), (3, 9)}
     assert decontamination.drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(ROWS)
     assert decontamination.benchmark_matches(nothing, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
