@@ -10,6 +10,7 @@ count, unless they are verbatim.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from headcount.session import stage
 from headcount.sources.folder import read_dataset
 
 WIDTH = 8  # template words in a window
-SHARE = 0.5  # share of a question's windows that a document must hold in a row
+SHARE = 0.5  # share of a question's windows that a document must hold near each other
 CELLS = 1 << 22  # size of the table that tells which windows can match at all
 
 #: Units of measure, time and money that may follow a number.
@@ -32,7 +33,7 @@ UNITS = frozenset(
     "s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "usd eur gbp dollar dollars cent cents euro euros pound pounds mph kmh hz w kw v a percent degrees".split()
 )
-NUMBER, UNIT, NAME = segment_hashes(np.frombuffer(b"<number><unit><name>", np.uint8), np.array([8, 6, 6]))
+NUMBER, NAME = segment_hashes(np.frombuffer(b"<number><name>", np.uint8), np.array([8, 6]))
 UNIT_HASHES = np.array([segment_hashes(np.frombuffer(u.encode(), np.uint8), np.array([len(u)]))[0] for u in sorted(UNITS)])
 
 
@@ -47,69 +48,111 @@ STOPS, QUOTES = _bytes(b".!?:"), _bytes(b"\"')]")
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts and ends, its template hash, and whether it is a placeholder.
+class Words(NamedTuple):
+    """The words of a text, or of its template, one array entry for each."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray  # number of the word in the text
+    hashes: np.ndarray
+    is_slot: np.ndarray  # whether it is a placeholder
+    is_opening: np.ndarray  # whether it is a capitalised word at the start of a sentence or line, or holds one
+
+
+def text_words(text: bytes) -> tuple[Words, np.ndarray, np.ndarray]:
+    """A text's words, the kind of value each may be (0 for none), and whether a sign parts it from the word before.
 
     Punctuation and the case of A-Z do not count.  A word that starts with a
-    digit is a number; a unit counts only after a number; a capital makes a
-    name only inside a sentence, neither at its start nor where a line starts.
+    digit is a number, and so is a unit after it; other words with a capital
+    are names, though at the start of a sentence or line they need not be.
     """
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_bounds(data)
-    hashes = np.zeros(len(starts), dtype=np.uint64)
-    is_slot = np.zeros(len(starts), dtype=bool)
     kept = ~(SIGNS | IS_SPACE)[data]
     before = np.concatenate([[0], np.cumsum(kept)])
-    lengths = before[ends] - before[starts]
-    full = lengths > 0
-    if not full.any():
-        return starts, ends, hashes, is_slot
-    hashes[full] = segment_hashes(LOWER[data[kept]], lengths[full])
-    first = np.zeros(len(starts), dtype=np.int64)
-    first[full] = np.flatnonzero(kept)[before[starts[full]]]
-    lead, follow = data[first], data[np.minimum(first + 1, len(data) - 1)]
-    is_number = full & (lead >= 48) & (lead <= 57)
-    # A-Z, or one of the capitals from À to Þ, whose first byte is 195.
-    is_capital = full & (((lead >= 65) & (lead <= 90)) | ((lead == 195) & (follow >= 128) & (follow <= 158) & (follow != 151)))
+    full = np.flatnonzero(before[ends] > before[starts])
+    if not len(full):
+        none = np.zeros(0, dtype=np.int64)
+        return Words(none, none, none, none.astype(np.uint64), none > 0, none > 0), none.astype(np.uint64), none > 0
     last, second = data[ends - 1], data[np.maximum(ends - 2, 0)]
     opens = np.append(True, (STOPS[last] | (QUOTES[last] & STOPS[second]))[:-1])
     after_break = np.searchsorted(starts, np.flatnonzero(data == 10))
     opens[after_break[after_break < len(starts)]] = True
-    is_unit = np.append(False, is_number[:-1])
+    starts, ends, opens = starts[full], ends[full], opens[full]
+    hashes = segment_hashes(LOWER[data[kept]], before[ends] - before[starts])
+    first = np.flatnonzero(kept)[before[starts]]
+    lead, follow = data[first], data[np.minimum(first + 1, len(data) - 1)]
+    apart = ~kept[starts] | np.append(True, ~kept[ends[:-1] - 1] | (np.diff(full) > 1))
+    is_number = (lead >= 48) & (lead <= 57)
+    # A-Z, or one of the capitals from À to Þ, whose first byte is 195.
+    is_capital = ((lead >= 65) & (lead <= 90)) | ((lead == 195) & (follow >= 128) & (follow <= 158) & (follow != 151))
+    end = data[ends - 1]
+    is_unit = np.append(False, (is_number & (end >= 48) & (end <= 57))[:-1]) & ~apart  # not after 12kg
     if is_unit.any():
         is_unit[is_unit] = np.isin(hashes[is_unit], UNIT_HASHES)
-    is_name = is_capital & ~opens & ~is_unit
-    hashes[is_number], hashes[is_unit], hashes[is_name] = NUMBER, UNIT, NAME
-    return starts, ends, hashes, is_number | is_unit | is_name
+    kinds = np.where(is_number | is_unit, NUMBER, np.where(is_capital, NAME, np.uint64(0)))
+    return Words(starts, ends, np.arange(len(full)), hashes, np.zeros(len(full), dtype=bool), opens & (kinds == NAME)), kinds, apart
+
+
+def template(words: Words, kinds: np.ndarray, apart: np.ndarray) -> Words:
+    """The words with a placeholder for each value; words of one kind in a row, as in New York or 12 kg, are one value."""
+    is_slot = kinds > 0
+    heads = np.flatnonzero(np.append(True, ~is_slot[1:] | apart[1:] | (kinds[1:] != kinds[:-1]))[: len(kinds)])
+    if not len(heads):
+        return words
+    hashes = np.where(is_slot, kinds, words.hashes)[heads]
+    return Words(words.starts[heads], words.ends[np.append(heads[1:], len(kinds)) - 1], heads, hashes, is_slot[heads], np.logical_or.reduceat(words.is_opening, heads))
+
+
+def _inside(marks: np.ndarray, width: int) -> np.ndarray:
+    """How many marked words each window holds."""
+    total = np.concatenate([[0], np.cumsum(marks)])
+    return total[width:] - total[:-width]
+
+
+def _value(text: bytes) -> str:
+    return "".join(text.decode().split()).strip(".,;:!?\"'()[]").lower()
 
 
 def _cells(windows: np.ndarray) -> np.ndarray:
     return (windows % np.uint64(CELLS)).astype(np.int64)
 
 
-def _windows(key: str, possible=None):
-    """Template windows with what stands in their placeholders; those in ``possible`` cells only, if given."""
+def readings(text: bytes) -> Iterator[tuple[Words, int]]:
+    """The text's template and its number of words; capitals at the start of a sentence or line make no name."""
+    words, kinds, apart = text_words(text)
+    yield template(words, np.where(words.is_opening, np.uint64(0), kinds), apart), len(kinds)
+
+
+def _windows(key: str, widths: list[int] | None = None, possible=None):
+    """Windows of each reading of a text with what stands in their placeholders.
+
+    Without ``widths`` a text of few words is one window; with them there are
+    windows of each of these widths, but only those in ``possible`` cells.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if possible is None else np.unpackbits(np.frombuffer(possible.value, np.uint8)).astype(bool)
         for batch in batches:
-            ids, hashes, places, slots = [], [], [], []
+            ids, hashes, places, slots, sizes = [], [], [], [], []
             for row_id, text in zip(batch.column(key).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                starts, ends, words, is_slot = template(text)
-                if len(words) < WIDTH:
-                    continue
-                windows = window_hashes(words, WIDTH)
-                n_slots = np.concatenate([[0], np.cumsum(is_slot)])
-                telling = n_slots[WIDTH:] - n_slots[:-WIDTH] <= WIDTH // 2  # the rest is form without content
-                at = np.flatnonzero(telling if wanted is None else telling & wanted[_cells(windows)])
-                ids += [row_id] * len(at)
-                hashes.append(windows[at].view(np.int64))
-                places += at.tolist()
-                for i in at.tolist():
-                    slots.append([text[starts[j] : ends[j]].decode().strip(".,;:!?\"'()[]").lower() for j in range(i, i + WIDTH) if is_slot[j]])
+                for words, n_words in readings(text):
+                    for width in widths or [min(WIDTH, len(words.hashes))]:
+                        if n_words < WIDTH or len(words.hashes) < width:
+                            continue
+                        windows = window_hashes(words.hashes, width)
+                        use = 2 * _inside(words.is_slot, width) <= width  # the rest is form without content
+                        at = np.flatnonzero(use if wanted is None else use & wanted[_cells(windows)])
+                        ids += [row_id] * len(at)
+                        hashes.append(windows[at].view(np.int64))
+                        places += words.places[at].tolist()
+                        sizes += [width] * len(at)
+                        for i in at.tolist():
+                            slots.append([_value(text[words.starts[j] : words.ends[j]]) for j in range(i, i + width) if words.is_slot[j]])
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes)), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string()))], names=[key, "window", "place", "slots"]
+                    [pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes)), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(sizes, pa.int32())],
+                    names=[key, "window", "place", "slots", "width"],
                 )
 
     return run
@@ -120,38 +163,43 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``benchmark`` ``item_id`` (whole numbers), both
     ``text``; other columns are ignored, and so are rows with a null in these.
-    A document matches when SHARE of an item's windows stand in it in the
-    item's order and without gaps other than missing windows.  Windows that give
-    an item's value another value than most do count only if they are verbatim.  Items of fewer than eight words
-    cannot be told from ordinary prose and match nothing.  An item given twice
+    A document matches when SHARE of an item's windows stand near each other
+    in it: words may be missing or added between them, up to the item's
+    length.  Windows that give an item's value another value than most do
+    count only if they are verbatim.  Items of fewer than eight words cannot
+    be told from ordinary prose and match nothing.  An item given twice
     counts once.
     """
     spark = docs.sparkSession
     limit_batches(spark)
     pick = lambda rows, key: rows.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text")).dropna()
-    items = stage(pick(benchmark, "item_id").distinct().mapInArrow(_windows("item_id"), "item_id long, window long, place long, slots array<string>"), "items")
+    columns = "long, window long, place long, slots array<string>, width int"
+    items = stage(pick(benchmark, "item_id").distinct().mapInArrow(_windows("item_id"), f"item_id {columns}"), "items")
     cells = items.select(F.expr(f"cast(pmod(window, {CELLS}) as int)").alias("cell")).distinct().toPandas()["cell"].to_numpy()
     table = np.zeros(CELLS, dtype=np.uint8)
     table[cells] = 1
     possible = spark.sparkContext.broadcast(np.packbits(table).tobytes())
-
-    found = pick(docs, "doc_id").mapInArrow(_windows("doc_id", possible), "doc_id long, window long, place long, slots array<string>")
-    item = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    together = stage(found.join(item, "window").withColumn("shift", F.col("place") - F.col("item_place")), "matches")
-    run = ["doc_id", "item_id", "shift"]
+    widths = sorted(r.width for r in items.select("width").distinct().collect()) or [WIDTH]
+
+    found = pick(docs, "doc_id").mapInArrow(_windows("doc_id", widths, possible), f"doc_id {columns}").drop("width")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"), F.max(F.col("place") + F.col("width")).alias("reach"))
+    item = items.join(sizes, "item_id").select("item_id", "window", "windows", "reach", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    together = stage(found.join(item, "window"), "matches")
+    # Regions overlap by half, so windows shifted by up to the item's length against each other share one.
+    region = F.floor((F.col("place") - F.col("item_place")) / F.col("reach"))
+    together = together.withColumn("region", F.explode(F.array(region, region + 1)))
+    run = ["doc_id", "item_id", "region"]
     values = together.select(*run, F.explode(F.arrays_zip("slots", "item_slots")).alias("pair")).groupBy(*run, "pair.item_slots", "pair.slots").agg(F.count("*").alias("n"))
     usual = values.groupBy(*run, "item_slots").agg(F.max_by("slots", F.struct("n", "slots")).alias("slots"))
     given = usual.groupBy(*run).agg(F.map_from_entries(F.collect_list(F.struct("item_slots", "slots"))).alias("given"))
     agrees = F.expr("slots = item_slots or forall(arrays_zip(slots, item_slots), pair -> given[pair.item_slots] = pair.slots)")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     return (
         together.join(given, run, "left")
         .filter(agrees)
         .groupBy(*run)
-        .agg(F.countDistinct("item_place").alias("held"))
-        .join(sizes, "item_id")
+        .agg((F.countDistinct("item_place") / F.first("windows")).alias("share"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.col("held") / F.col("windows")).alias("share"))
+        .agg(F.max("share").alias("share"))
         .filter(F.col("share") >= SHARE)
     )
 

@@ -191,6 +191,20 @@ def test_repeated_lines(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def _found(spark, texts, items):
+    """(document number, item number) of each match."""
+    rows = lambda values, key: spark.createDataFrame(list(enumerate(values)), f"{key} long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(rows(texts, "doc_id"), rows(items, "item_id")).collect()}
+
+
+def test_benchmark_questions_with_words_added_or_missing(spark):
+    item = "Yesterday the farmer Brown sold 12 kg of ripe apples and then 12 kg of pears to his neighbour Green for 30 dollars in all"
+    town = "On the way to Paris the driver stopped in Rome and paid 12 kg of gold for 20 litres of oil"
+    other_town = town.replace("Paris", "New York").replace("Rome", "Los Angeles").replace("12 kg", "15kg").replace("20 litres", "$35")
+    other_form = "On the way to school the children stopped in a shop and paid with coins for some bread and cheese"
+    assert _found(spark, [item.replace("pears", "green pears"), other_town, other_form], [item, town]) == {(0, 0), (1, 1)}
+
+
 def test_benchmark_questions_with_other_values(spark, docs, nothing):
     item = "Yesterday the farmer Brown sold 12 kg of ripe apples and then 12 kg of pears to his neighbour Green for 30 dollars in all"
     other = item.replace("12", "45").replace("kg", "lb").replace("Brown", "Miller").replace("30", "99")
