@@ -118,10 +118,17 @@ def _cells(windows: np.ndarray) -> np.ndarray:
     return (windows % np.uint64(CELLS)).astype(np.int64)
 
 
-def readings(text: bytes) -> Iterator[tuple[Words, int]]:
-    """The text's template and its number of words; capitals at the start of a sentence or line make no name."""
+def readings(text: bytes) -> Iterator[tuple[Words, np.ndarray | None]]:
+    """The ways to read the text, each with marks on the words that tell it from those before.
+
+    A capital at the start of a sentence or line may or may not make a name,
+    so the template is read both ways.
+    """
     words, kinds, apart = text_words(text)
-    yield template(words, np.where(words.is_opening, np.uint64(0), kinds), apart), len(kinds)
+    yield template(words, np.where(words.is_opening, np.uint64(0), kinds), apart), None
+    if words.is_opening.any():
+        names = template(words, kinds, apart)
+        yield names, names.is_opening
 
 
 def _windows(key: str, widths: list[int] | None = None, possible=None):
@@ -136,12 +143,16 @@ def _windows(key: str, widths: list[int] | None = None, possible=None):
         for batch in batches:
             ids, hashes, places, slots, sizes = [], [], [], [], []
             for row_id, text in zip(batch.column(key).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                for words, n_words in readings(text):
+                if len(text.split()) < WIDTH:
+                    continue
+                for words, marks in readings(text):
                     for width in widths or [min(WIDTH, len(words.hashes))]:
-                        if n_words < WIDTH or len(words.hashes) < width:
+                        if not 0 < width <= len(words.hashes):
                             continue
                         windows = window_hashes(words.hashes, width)
                         use = 2 * _inside(words.is_slot, width) <= width  # the rest is form without content
+                        if marks is not None:
+                            use &= _inside(marks, width) > 0
                         at = np.flatnonzero(use if wanted is None else use & wanted[_cells(windows)])
                         ids += [row_id] * len(at)
                         hashes.append(windows[at].view(np.int64))

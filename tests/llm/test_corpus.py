@@ -205,6 +205,13 @@ def test_benchmark_questions_with_words_added_or_missing(spark):
     assert _found(spark, [item.replace("pears", "green pears"), other_town, other_form], [item, town]) == {(0, 0), (1, 1)}
 
 
+def test_benchmark_questions_with_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Anna has 7 apples. Tom gives Anna 2 apples. How many apples does Tom have?"
+    once = "Tom buys some bread and two eggs at the market. Anna eats most of it before noon."
+    other = lambda text: text.replace("Tom", "Omar").replace("Anna", "Mary Lou").replace("5", "8")
+    assert _found(spark, [other(item), other(once)], [item, once]) == {(0, 0), (1, 1)}
+
+
 def test_benchmark_questions_with_other_values(spark, docs, nothing):
     item = "Yesterday the farmer Brown sold 12 kg of ripe apples and then 12 kg of pears to his neighbour Green for 30 dollars in all"
     other = item.replace("12", "45").replace("kg", "lb").replace("Brown", "Miller").replace("30", "99")
