@@ -4,7 +4,8 @@ Texts are read as templates: numbers, names and units become placeholders of
 their kind.  Windows of template words are matched by hash, so a question
 whose values were replaced still matches.  A value of the question should have
 become the same value everywhere; windows in which it became another do not
-count, unless they are verbatim.
+count, unless they are verbatim.  Questions that are short or consist mostly of
+values have no template to speak of; their own words are matched.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from headcount.sources.folder import read_dataset
 
 WIDTH = 8  # template words in a window
 SHARE = 0.5  # share of a question's windows that a document must hold near each other
+TEMPLATE, VERBATIM = 0, 1  # readings of a text
+JOINED = 1 << 17  # bytes of short texts read together
+BETWEEN = b"\n.\n"  # ends a sentence, so that no value runs on into the next text
 CELLS = 1 << 22  # size of the table that tells which windows can match at all
 
 #: Units of measure, time and money that may follow a number.
@@ -118,17 +122,35 @@ def _cells(windows: np.ndarray) -> np.ndarray:
     return (windows % np.uint64(CELLS)).astype(np.int64)
 
 
-def readings(text: bytes) -> Iterator[tuple[Words, np.ndarray | None]]:
+def readings(text: bytes) -> Iterator[tuple[int, Words, np.ndarray | None]]:
     """The ways to read the text, each with marks on the words that tell it from those before.
 
     A capital at the start of a sentence or line may or may not make a name,
-    so the template is read both ways.
+    so the template is read both ways.  The last reading is verbatim; the only
+    one if the text is shorter than a window.
     """
     words, kinds, apart = text_words(text)
-    yield template(words, np.where(words.is_opening, np.uint64(0), kinds), apart), None
+    if len(kinds) < WIDTH:
+        yield VERBATIM, words, None
+        return
+    yield TEMPLATE, template(words, np.where(words.is_opening, np.uint64(0), kinds), apart), None
     if words.is_opening.any():
         names = template(words, kinds, apart)
-        yield names, names.is_opening
+        yield TEMPLATE, names, names.is_opening
+    values = (kinds > 0) & ~words.is_opening
+    if values.any():
+        yield VERBATIM, words, values
+
+
+def _joined(ids: list[int], texts: list[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """Texts joined until they have ``size`` bytes, with their ids and where each starts: short texts cost less together."""
+    first, held = 0, 0
+    for i, text in enumerate(texts, 1):
+        held += len(text) + len(BETWEEN)
+        if held >= size or i == len(texts):
+            lengths = np.array([len(t) + len(BETWEEN) for t in texts[first:i]])
+            yield np.array(ids[first:i], dtype=np.int64), np.cumsum(lengths) - lengths, BETWEEN.join(texts[first:i])
+            first, held = i, 0
 
 
 def _windows(key: str, widths: list[int] | None = None, possible=None):
@@ -141,30 +163,34 @@ def _windows(key: str, widths: list[int] | None = None, possible=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if possible is None else np.unpackbits(np.frombuffer(possible.value, np.uint8)).astype(bool)
         for batch in batches:
-            ids, hashes, places, slots, sizes = [], [], [], [], []
-            for row_id, text in zip(batch.column(key).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                if len(text.split()) < WIDTH:
-                    continue
-                for words, marks in readings(text):
+            numbers, slots = [], []
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for ids, begins, text in _joined(batch.column(key).to_pylist(), texts, JOINED if widths else 0):
+                for reading, words, marks in readings(text):
+                    if not len(words.hashes):
+                        continue
+                    owner = np.searchsorted(begins, words.starts, "right") - 1
+                    firsts = words.places[np.minimum(np.searchsorted(words.starts, begins), len(words.starts) - 1)]
                     for width in widths or [min(WIDTH, len(words.hashes))]:
-                        if not 0 < width <= len(words.hashes):
+                        if len(words.hashes) < width:
                             continue
                         windows = window_hashes(words.hashes, width)
-                        use = 2 * _inside(words.is_slot, width) <= width  # the rest is form without content
+                        n_slots = _inside(words.is_slot, width)
+                        use = (n_slots == 0) | (width - n_slots >= WIDTH // 2)  # the rest is form without content
+                        use &= owner[width - 1 :] == owner[: len(windows)]
                         if marks is not None:
                             use &= _inside(marks, width) > 0
                         at = np.flatnonzero(use if wanted is None else use & wanted[_cells(windows)])
-                        ids += [row_id] * len(at)
-                        hashes.append(windows[at].view(np.int64))
-                        places += words.places[at].tolist()
-                        sizes += [width] * len(at)
+                        if widths and width < WIDTH:  # a few words may stand in a text very often; once is enough
+                            once = np.unique(np.stack([owner[at], windows[at].view(np.int64)]), axis=1, return_index=True)[1]
+                            at = at[np.union1d(once, np.flatnonzero(n_slots[at]))]
+                        same = np.ones(len(at), dtype=np.int64)
+                        numbers.append(np.stack([ids[owner[at]], windows[at].view(np.int64), words.places[at] - firsts[owner[at]], same * width, same * reading]))
                         for i in at.tolist():
                             slots.append([_value(text[words.starts[j] : words.ends[j]]) for j in range(i, i + width) if words.is_slot[j]])
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes)), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(sizes, pa.int32())],
-                    names=[key, "window", "place", "slots", "width"],
-                )
+            if slots:
+                columns = dict(zip([key, "window", "place", "width", "reading"], map(pa.array, np.concatenate(numbers, axis=1))))
+                yield pa.RecordBatch.from_pydict({**columns, "slots": pa.array(slots, pa.list_(pa.string()))})
 
     return run
 
@@ -177,14 +203,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A document matches when SHARE of an item's windows stand near each other
     in it: words may be missing or added between them, up to the item's
     length.  Windows that give an item's value another value than most do
-    count only if they are verbatim.  Items of fewer than eight words cannot
-    be told from ordinary prose and match nothing.  An item given twice
-    counts once.
+    count only if they are verbatim.  The item's own words are looked for in the
+    same way, and the greater share counts.  Items of fewer than eight words
+    match only verbatim and whole, wherever these words stand.  An item given
+    twice counts once.
     """
     spark = docs.sparkSession
     limit_batches(spark)
     pick = lambda rows, key: rows.select(F.col(key).cast("long").alias(key), F.col("text").cast("string").alias("text")).dropna()
-    columns = "long, window long, place long, slots array<string>, width int"
+    columns = "long, window long, place long, width long, reading long, slots array<string>"
     items = stage(pick(benchmark, "item_id").distinct().mapInArrow(_windows("item_id"), f"item_id {columns}"), "items")
     cells = items.select(F.expr(f"cast(pmod(window, {CELLS}) as int)").alias("cell")).distinct().toPandas()["cell"].to_numpy()
     table = np.zeros(CELLS, dtype=np.uint8)
@@ -192,9 +219,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     possible = spark.sparkContext.broadcast(np.packbits(table).tobytes())
     widths = sorted(r.width for r in items.select("width").distinct().collect()) or [WIDTH]
 
-    found = pick(docs, "doc_id").mapInArrow(_windows("doc_id", widths, possible), f"doc_id {columns}").drop("width")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"), F.max(F.col("place") + F.col("width")).alias("reach"))
-    item = items.join(sizes, "item_id").select("item_id", "window", "windows", "reach", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    found = pick(docs, "doc_id").mapInArrow(_windows("doc_id", widths, possible), f"doc_id {columns}").drop("width", "reading")
+    # A window without placeholders belongs to the template and to the verbatim text.
+    items = items.withColumn("in_template", F.when(F.col("reading") == TEMPLATE, F.col("place"))).withColumn("in_text", F.when((F.col("reading") == VERBATIM) | (F.size("slots") == 0), F.col("place")))
+    sizes = items.groupBy("item_id").agg(
+        F.countDistinct("in_template").alias("template_windows"), F.countDistinct("in_text").alias("text_windows"), F.max(F.col("place") + F.col("width")).alias("reach")
+    )
+    item = items.join(sizes, "item_id").select("item_id", "window", "template_windows", "text_windows", "reach", "in_template", "in_text", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     together = stage(found.join(item, "window"), "matches")
     # Regions overlap by half, so windows shifted by up to the item's length against each other share one.
     region = F.floor((F.col("place") - F.col("item_place")) / F.col("reach"))
@@ -208,7 +239,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         together.join(given, run, "left")
         .filter(agrees)
         .groupBy(*run)
-        .agg((F.countDistinct("item_place") / F.first("windows")).alias("share"))
+        .agg(F.greatest(*[F.try_divide(F.countDistinct(f"in_{x}"), F.first(f"{x}_windows")) for x in ("template", "text")]).alias("share"))
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"))
         .filter(F.col("share") >= SHARE)

@@ -212,6 +212,13 @@ def test_benchmark_questions_with_names_that_open_sentences(spark):
     assert _found(spark, [other(item), other(once)], [item, once]) == {(0, 0), (1, 1)}
 
 
+def test_benchmark_questions_without_a_template_match_verbatim(spark):
+    values = "Order these: Anna 12, Bob 15, Carl 18, Dora 21, Emil 24, Fritz 27."
+    short = "What is 12 plus 15?"
+    texts = [f"It says: {values} And more.", f"so {short.lower()} he asked", values.translate(str.maketrans("1234", "5678")), "What is 12 plus 16?", short, "12 plus"]
+    assert _found(spark, texts, [values, short, "?"]) == {(0, 0), (1, 1), (4, 1)}
+
+
 def test_benchmark_questions_with_other_values(spark, docs, nothing):
     item = "Yesterday the farmer Brown sold 12 kg of ripe apples and then 12 kg of pears to his neighbour Green for 30 dollars in all"
     other = item.replace("12", "45").replace("kg", "lb").replace("Brown", "Miller").replace("30", "99")
