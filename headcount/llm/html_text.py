@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,15 +23,21 @@ from headcount.sources.folder import read_dataset
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "math"}
 #: Elements that hold what stands around the main text.
-AROUND = {"head", "nav", "footer", "aside", "form", "select", "button", "dialog", "menu"}
+AROUND = {"head", "nav", "footer", "aside", "select", "button", "dialog", "menu"}
 #: Elements that hold the main text where a page marks it.
 MAIN = {"article", "main"}
 #: Words in a class, id or role that mark advertising, navigation, notices or reader comments.
+#: But for comments they are hints: layouts also name elements so that hold the main text.
 AROUND_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+COMMENT_WORDS = {"comment", "comments", "disqus"}
+#: Marks that tell where an element stands more than what it says.
+LAYOUT = {"banner", "footer", "form", "header", "menu", "modal", "nav", "navbar", "navigation", "notice", "sidebar", "widget"}
+#: Words of names that tell what a page has elsewhere, as in has-sidebar.
+ELSEWHERE = {"has", "no", "with", "without"}
 #: Elements that stand within a line of text; any other tag ends a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -48,6 +55,8 @@ STOP_WORDS = frozenset(
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)|<[!?][^>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LONG_WORDS, DENSE, LINKED = 8, 0.15, 0.5
+# A mark on so many words, and on more than this share of the page's text, is on the main text.
+MANY_WORDS, MOST, MOST_IN_LAYOUT = 20, 1 / 2, 1 / 3
 
 
 @dataclass
@@ -56,15 +65,36 @@ class Block:
     link_share: float
     part: int  # number of the marked main part it stands in; 0 outside
     around: bool
+    marks: frozenset[str] = frozenset()  # hints that it stands around the main text
 
 
-def _marks_around(name: str, attributes: str) -> bool:
-    if name in AROUND:
-        return True
-    if "=" not in attributes:
-        return False
-    words = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+def _marks(name: str, attributes: str) -> frozenset[str]:
+    """What an element's name, class, id and role say of standing around the main text."""
+    marks = {name} & {"form"}
+    if "=" in attributes:
+        for value in " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower().split():
+            words = set(re.split(r"[^a-z]+", value))
+            if words.isdisjoint(ELSEWHERE):
+                marks |= words & AROUND_WORDS
+    return frozenset(marks)
+
+
+def _heed_marks(blocks: list[Block]) -> None:
+    """Put marked blocks around the main text, unless the mark is on much of the page's running text."""
+    held: Counter[str] = Counter()
+    total = 0
+    for block in blocks:
+        if not block.around and block.link_share <= LINKED and COMMENT_WORDS.isdisjoint(block.marks):
+            n = len(block.text.split())
+            total += n
+            for mark in block.marks:
+                held[mark] += n
+    overruled = {m for m, n in held.items() if n >= MANY_WORDS and n > total * (MOST_IN_LAYOUT if m in LAYOUT else MOST)}
+    for block in blocks:
+        block.around = block.around or not block.marks <= overruled - COMMENT_WORDS
+
+
+OUTSIDE = ("", False, 0, frozenset())
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -75,15 +105,15 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
-    inside: list[tuple[str, bool, int]] = []  # open elements: name, around the main text, main part
+    inside: list[tuple[str, bool, int, frozenset[str]]] = []  # open elements: name, around the main text, main part, marks
     links, parts, at = 0, 0, 0
 
     def end_block() -> None:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
             linked = sum(len(t.strip()) for t, is_link in pieces if is_link)
-            _, around, part = inside[-1] if inside else ("", False, 0)
-            blocks.append(Block(text, linked / len(text), part, around))
+            _, around, part, marks = inside[-1] if inside else OUTSIDE
+            blocks.append(Block(text, linked / len(text), part, around, marks))
         pieces.clear()
 
     while match := TAG.search(page, at):
@@ -108,17 +138,18 @@ def page_blocks(page: str) -> list[Block]:
                     if inside[i][0] == name:
                         del inside[i:]
                         break
-            elif name in MAIN and not any(n in AROUND - {"head"} for n, _, _ in inside):
+            elif name in MAIN and not any(n in AROUND - {"head"} for n, *_ in inside):
                 parts += 1
-                inside.append((name, False, parts))
+                inside.append((name, False, parts, frozenset()))
             elif name == "body":
-                inside[:] = [(name, False, 0)]
+                inside[:] = [(name, False, 0, frozenset())]
             elif name not in VOID and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                _, around, part = inside[-1] if inside else ("", False, 0)
-                apart = _marks_around(name, attributes) or (name == "header" and not part)
-                inside.append((name, around or apart, part))
+                _, around, part, marks = inside[-1] if inside else OUTSIDE
+                apart = name in AROUND or (name == "header" and not part)
+                inside.append((name, around or apart, part, marks | _marks(name, attributes)))
     pieces.append((html.unescape(page[at:]), links > 0))
     end_block()
+    _heed_marks(blocks)
     return blocks
 
 

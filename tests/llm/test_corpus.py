@@ -154,6 +154,17 @@ def test_page_text():
     assert [html_text.main_text(x) for x in (None, "", "<", "<p", "<script>", "<!--")][:2] == ["", ""]
 
 
+def test_page_text_in_elements_named_like_what_stands_around_it():
+    text = "This is the first line of a text that was written for the readers of the page, and it goes on.\n\nThe second part of it is not as long as the first."
+    body = "".join(f"<p>{p}</p>" for p in text.split("\n\n"))
+    ad = "<div class=ad>the best of all and more of the rest</div>"
+    for opening, closing in [
+        ("<form id=page><article>", "</article></form>"), ("<form><div>", "</div></form>"), ("<div class='content has-sidebar'>", "</div>"),
+        ("<div class=elementor-widget-container>", "</div>"), ("<article><div class=elementor-widget-container>", "</div></article>"), ("<div class=widget><main>", "</main></div>"),
+    ]:
+        assert html_text.main_text(f"<body>{ad}{opening}{body}{ad}{closing}<form>Name <input></form>") == text, opening
+
+
 def test_rule_ledger(docs, nothing):
     ledger = quality_rules.quality_ledger(docs)
     got = ledger.collect()
