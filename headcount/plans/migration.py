@@ -12,6 +12,8 @@ appended rows and the logged rejects come from the same, fixed result.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from headcount.operators.validation import (
     missing_field,
     with_parsed_hire_fields,
 )
-from headcount.plans.reports import hires_by_quarter
+from headcount.plans.reports import departments_above_average, hires_by_quarter
 from headcount.schema import DEPARTMENTS, HIRE_FIELDS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage, work_folder
 from headcount.sources.folder import STORE_DATASETS, dataset_path, read_dataset, read_lines, read_store
@@ -286,6 +288,24 @@ def run_migration(wh: Warehouse, dept_lines: DataFrame, job_lines: DataFrame, hi
     return spark.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
 
 
+class HiringReports(NamedTuple):
+    """Both yearly reports over freshly loaded exports, with what was loaded."""
+
+    hires_by_quarter: DataFrame
+    departments_above_average: DataFrame
+    summary: DataFrame  # table_name, loaded, rejected
+    warehouse: Warehouse  # the loaded tables and the reject log
+
+
+def hiring_reports_from_exports(dept_lines: DataFrame, job_lines: DataFrame, hire_lines: DataFrame, year: int = 2021) -> HiringReports:
+    """Load the exports once into tables that start empty, and report on them."""
+    spark = hire_lines.sparkSession
+    wh = Warehouse(spark, work_folder(spark, "warehouse"), fresh=True)
+    summary = run_migration(wh, dept_lines, job_lines, hire_lines)
+    hires, departments, jobs = (wh.read(t.name) for t in (HIRED_EMPLOYEES, DEPARTMENTS, JOBS))
+    return HiringReports(hires_by_quarter(hires, departments, jobs, year), departments_above_average(hires, departments, year), summary, wh)
+
+
 def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse in the shared folder whose tables are the folder's stored tables.
 
@@ -432,7 +452,6 @@ def reject_log_entries_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hiring_report_from_exports_query(spark: SparkSession, folder: str, year: int = 2021) -> DataFrame:
-    """Hires by quarter from the export files alone, loaded into tables that start empty."""
-    wh = Warehouse(spark, work_folder(spark, "warehouse"), fresh=True)
-    run_migration(wh, *[read_lines(spark, folder, t.name) for t in (DEPARTMENTS, JOBS, HIRED_EMPLOYEES)])
-    return hires_by_quarter(wh.read(HIRED_EMPLOYEES.name), wh.read(DEPARTMENTS.name), wh.read(JOBS.name), year)
+    """Hires by quarter from the export files alone."""
+    lines = [read_lines(spark, folder, t.name) for t in (DEPARTMENTS, JOBS, HIRED_EMPLOYEES)]
+    return hiring_reports_from_exports(*lines, year).hires_by_quarter

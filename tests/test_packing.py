@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from headcount.plans.ingest import packed_hire_requests
-from headcount.plans.migration import hiring_report_from_exports_query, seeded_warehouse
+from headcount.plans.migration import hiring_report_from_exports_query, hiring_reports_from_exports, seeded_warehouse
+from headcount.sources.folder import read_lines
 
+from .brute import iso
 from .helpers import table
 
 
@@ -22,3 +25,17 @@ def test_every_hire_is_packed_once_in_order(spark, small_dir):
 def test_report_from_exports_needs_no_stored_table(spark, small_dir):
     rows = hiring_report_from_exports_query(spark, small_dir).collect()
     assert rows and all(r.Q1 + r.Q2 + r.Q3 + r.Q4 > 0 for r in rows)
+
+
+def test_both_reports_come_from_the_same_loaded_exports(spark, small_dir):
+    names = ("departments", "jobs", "hired_employees")
+    reports = hiring_reports_from_exports(*[read_lines(spark, small_dir, t) for t in names])
+    times = [(h.department_id, iso(h.datetime)) for h in reports.warehouse.read("hired_employees").collect()]
+    hired = Counter(d for d, time in times if time and time.year == 2021)
+    assert sum(r.Q1 + r.Q2 + r.Q3 + r.Q4 for r in reports.hires_by_quarter.collect()) == sum(hired.values())
+    departments = [d.id for d in reports.warehouse.read("departments").collect()]
+    want = sorted((-hired[d], d) for d in departments if hired[d] * len(departments) > sum(hired.values()))
+    assert want and [(-r.hired, r.id) for r in reports.departments_above_average.collect()] == want
+    summary = {r.table_name: r for r in reports.summary.collect()}
+    assert set(summary) == set(names) and summary["hired_employees"].loaded == reports.warehouse.read("hired_employees").count()
+    assert sum(r.rejected for r in summary.values()) == reports.warehouse.reject_log().count()
