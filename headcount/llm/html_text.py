@@ -38,6 +38,8 @@ COMMENT_WORDS = {"comment", "comments", "disqus"}
 LAYOUT = {"banner", "footer", "form", "header", "menu", "modal", "nav", "navbar", "navigation", "notice", "sidebar", "widget"}
 #: Words of names that tell what a page has elsewhere, as in has-sidebar.
 ELSEWHERE = {"has", "no", "with", "without"}
+#: Words that tell whether an article can be commented on, as in comments-open.
+STATES = {"open", "closed", "enabled", "disabled", "allowed"}
 #: Elements that stand within a line of text; any other tag ends a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -74,11 +76,17 @@ def _marks(name: str, attributes: str) -> frozenset[str]:
     if "=" in attributes:
         for value in " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower().split():
             words = set(re.split(r"[^a-z]+", value))
-            if words.isdisjoint(ELSEWHERE):
+            if words.isdisjoint(ELSEWHERE) and (words.isdisjoint(COMMENT_WORDS) or words.isdisjoint(STATES)):
                 marks |= words & AROUND_WORDS
     return frozenset(marks)
 
 
+def _in_comments(inside: list[tuple[str, bool, int, frozenset[str]]], name: str, attributes: str) -> bool:
+    """Whether an element is a reader comment or stands among them."""
+    marks = _marks(name, attributes) | (inside[-1][3] if inside else frozenset())
+    return not marks.isdisjoint(COMMENT_WORDS)
+
+
 def _heed_marks(blocks: list[Block]) -> None:
     """Put marked blocks around the main text, unless the mark is on much of the page's running text."""
     held: Counter[str] = Counter()
@@ -138,9 +146,9 @@ def page_blocks(page: str) -> list[Block]:
                     if inside[i][0] == name:
                         del inside[i:]
                         break
-            elif name in MAIN and not any(n in AROUND - {"head"} for n, *_ in inside):
+            elif name in MAIN and not any(n in AROUND - {"head"} for n, *_ in inside) and not _in_comments(inside, name, attributes):
                 parts += 1
-                inside.append((name, False, parts, frozenset()))
+                inside.append((name, False, parts, _marks(name, attributes)))
             elif name == "body":
                 inside[:] = [(name, False, 0, frozenset())]
             elif name not in VOID and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):

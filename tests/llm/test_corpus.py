@@ -165,6 +165,15 @@ def test_page_text_in_elements_named_like_what_stands_around_it():
         assert html_text.main_text(f"<body>{ad}{opening}{body}{ad}{closing}<form>Name <input></form>") == text, opening
 
 
+def test_reader_comments_marked_as_articles_are_no_page_text():
+    # The comment is made up for the test.
+    comment = "<p>I have read all of this and it is the best that was written on the matter, so thank you for it.</p>"
+    text = "This is the text of the page and it has a few words more."
+    for comments in [f"<article class=comment>{comment}</article>", f"<section id=comments><article>{comment * 3}</article></section>", f"<ol class=comment-list><li><article id=div-comment-7 class='comment-body'>{comment}</article></ol>"]:
+        assert html_text.main_text(f"<article class='post comments-open'><p>{text}</p></article>{comments}") == text, comments
+        assert html_text.main_text(f"<main><article><p>{text}</p>{comments}</article></main>") == text, comments
+
+
 def test_rule_ledger(docs, nothing):
     ledger = quality_rules.quality_ledger(docs)
     got = ledger.collect()
