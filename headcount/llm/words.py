@@ -8,12 +8,15 @@ same value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+PIECE = 1 << 20  # bytes of a long text hashed at a time: hashing takes some forty times their size
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -45,13 +48,39 @@ def segment_hashes(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(BYTE_VALUES[data] * powers[place], firsts) + lengths.astype(np.uint64))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each word of a UTF-8 text, in order."""
+def pieces(text: bytes) -> Iterator[bytes]:
+    """The text in pieces of about ``PIECE`` bytes, cut between words only."""
+    first = 0
+    while len(text) - first > PIECE:
+        data = np.frombuffer(text, dtype=np.uint8, offset=first + PIECE)
+        at = step = 0
+        while at < len(data):  # to the next space, which is near in most texts
+            step = max(2 * step, 256)
+            spaces = np.flatnonzero(IS_SPACE[data[at : at + step]])
+            if len(spaces):
+                at += int(spaces[0])
+                break
+            at += step
+        end = min(first + PIECE + at, len(text))
+        yield text[first:end]
+        first = end
+    if first < len(text):
+        yield text[first:]
+
+
+def _piece_hashes(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_bounds(data)
     return segment_hashes(data[~IS_SPACE[data]], ends - starts)
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash for each word of a UTF-8 text, in order."""
+    if len(text) <= PIECE:
+        return _piece_hashes(text)
+    return np.concatenate([_piece_hashes(piece) for piece in pieces(text)])
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash for each window of ``width`` words; fewer words make one window."""
     if not len(words):
