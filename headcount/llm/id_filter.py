@@ -1,39 +1,34 @@
 """Picking rows by a list of ids without moving the texts.
 
-A join would shuffle every document to look up its id.  A table of bits of
-fixed size, one for each hash value of an id, tells in the scan which rows may
-be on the list; only those need an exact look.
+A join would shuffle every document to look up its id.  A table of bits, one
+for each hash value of an id, is sent to every task instead and tells in the
+scan which rows may be on the list; only those need an exact look.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELLS = 1 << 23  # a table of 1 MB
+from headcount.session import stage
 
+SPARSE = 16  # bits for each listed id, so that one in sixteen others is taken for it at most
+MOST_BITS = 1 << 27  # two million words of 64 bits are sent at most; longer lists let more rows pass to the exact look
 
-def _cell() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
 
-
-def may_be_in(ids: DataFrame) -> Column:
-    """True for every row whose ``doc_id`` is in ``ids`` and for a few others."""
-    table = np.zeros(CELLS, dtype=np.uint8)
-    table[ids.select(_cell().alias("cell")).distinct().toPandas()["cell"].to_numpy()] = 1
-    bits = ids.sparkSession.sparkContext.broadcast(np.packbits(table).tobytes())
-
-    @F.pandas_udf("boolean")
-    def marked(cells: pd.Series) -> pd.Series:
-        at = cells.to_numpy()
-        return pd.Series((np.frombuffer(bits.value, np.uint8)[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
-
-    return marked(_cell())
+def mark_listed(docs: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
+    """``docs`` with a column ``mark``: true for every row whose ``doc_id`` is in ``ids``, and for a few others."""
+    ids = stage(ids.select("doc_id").distinct(), "ids")
+    bits = 1 << max(10, min(SPARSE * ids.count(), MOST_BITS).bit_length())
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = ids.groupBy(F.shiftright(cell, 6).alias("__word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {bits}L) & 63))")).alias("__bits"))
+    found = docs.withColumn("__word", F.shiftright(cell, 6)).join(F.broadcast(words), "__word", "left")
+    marked = F.coalesce(F.getbit("__bits", cell.bitwiseAND(63).cast("int")) == 1, F.lit(False))
+    return found.withColumn(mark, marked).drop("__word", "__bits")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``ids``; null ids stay."""
-    marked = may_be_in(ids)
-    return docs.filter(~marked).union(docs.filter(marked).join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
+    marked = mark_listed(docs, ids, "__listed")
+    rest = marked.filter("__listed").join(ids.select("doc_id"), "doc_id", "left_anti")
+    return marked.filter("not __listed").select(*docs.columns).union(rest.select(*docs.columns))

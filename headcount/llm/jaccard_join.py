@@ -37,7 +37,7 @@ from pyspark.sql.window import Window
 
 from headcount.llm.batches import limit_batches
 from headcount.llm.components import connected_components
-from headcount.llm.id_filter import may_be_in, without_ids
+from headcount.llm.id_filter import mark_listed, without_ids
 from headcount.llm.words import mix, shingle_set
 from headcount.session import stage
 from headcount.sources.folder import read_dataset
@@ -180,7 +180,7 @@ def _verify(docs: DataFrame, pairs: DataFrame, width: int, threshold: int) -> Da
     """The pairs (a, b) whose whole sets are similar enough; ``docs`` has each doc_id once."""
     pairs = stage(pairs.select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.filter(may_be_in(wanted)).mapInArrow(_sets(width), "doc_id long, shingles binary")
+    sets = mark_listed(docs, wanted, "wanted").filter("wanted").select("doc_id", "text").mapInArrow(_sets(width), "doc_id long, shingles binary")
     left = sets.toDF("a", "set_a")
     right = sets.toDF("b", "set_b")
     return stage(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked(threshold), "a long, b long"), "links")
@@ -202,6 +202,12 @@ def _may_be_first(threshold: int) -> Column:
     return near & (F.col("a_size") - F.col("a_place") >= overlap) & (F.col("b_size") - F.col("b_place") >= overlap)
 
 
+def _leads(threshold: int, side: str = "") -> Column:
+    """Whether an entry of a pair's smaller set can be the first one shared: most of a set must still follow it."""
+    size, place = F.col(f"{side}size"), F.col(f"{side}place")
+    return size - place >= F.ceil(F.lit(2 * threshold) * size / (100 + threshold))
+
+
 def _candidates(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs (a, b) whose prefixes share as many entries as they were lengthened for."""
     prefixes = entries.groupBy("doc_id").agg(F.collect_list("token").alias("prefix"), F.first("matches").alias("matches"))
@@ -240,9 +246,10 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
 
     # Most documents are the first with their set: only the others, and what the filter takes for one, are looked up.
     firsts = first_of.select(F.col("first_id").alias("doc_id"))
-    others = may_be_in(rows.filter("n_shingles > 0").select("doc_id").dropna().join(firsts, "doc_id", "left_anti"))
-    prefixes_of = lambda some: docs.filter("doc_id is not null").filter(some).mapInArrow(_prefixes(width, threshold, table), PREFIX)
-    prefixes = prefixes_of(~others).union(prefixes_of(others).join(firsts, "doc_id", "left_semi").select("doc_id", "tokens", "size", "matches"))
+    others = rows.filter("n_shingles > 0").select("doc_id").dropna().join(firsts, "doc_id", "left_anti")
+    marked = mark_listed(docs.filter("doc_id is not null"), others, "other")
+    prefixes_of = lambda some: marked.filter(some).select("doc_id", "text").mapInArrow(_prefixes(width, threshold, table), PREFIX)
+    prefixes = prefixes_of("not other").union(prefixes_of("other").join(firsts, "doc_id", "left_semi").select("doc_id", "tokens", "size", "matches"))
     entries = prefixes.select("doc_id", "size", "matches", F.posexplode("tokens").alias("place", "token"))
     if not rows.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
         docs = stage(docs.dropDuplicates(["doc_id"]), "documents")
@@ -271,8 +278,11 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 75) -> D
         .select("token", F.col("centre.component").alias("main"))
     )
     apart = stage(placed.join(split, "token"), "apart")
-    others = _side(apart.filter("component != main"), "a", "component")
-    pairs = others.join(_side(apart, "b", "component", "main"), "token").filter(
+    others, everyone = _side(apart.filter("component != main"), "a", "component"), _side(apart, "b", "component", "main")
+    # Texts that share a part but are not similar have it behind their leading entries, which are rare, so few of them meet.
+    met = others.filter(_leads(threshold, "a_")).join(everyone, "token").filter("a_size <= b_size")
+    met = met.unionByName(others.join(everyone.filter(_leads(threshold, "b_")), "token").filter("a_size > b_size"))
+    pairs = met.filter(
         (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))) & _may_be_first(threshold)
     )
     more = _verify(docs, _candidates(pairs, apart), width, threshold)
