@@ -56,7 +56,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     ``copy`` (from 1, replacing a column of that name) tells copies apart.
     Rows with equal ids and texts draw alike.  A row without an id draws by its text alone.
     A source that ``rates`` lacks gets no copies.  Rows move to a place given
-    by a hash of id and copy, so a hot source is spread over all partitions.
+    by a hash of id and copy, so a hot source is spread over all partitions,
+    and stand in the order of these places whatever the number of partitions.
     """
     rates = rates.select(
         F.col("source").alias("of"),
@@ -75,7 +76,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .select("row", "key", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy"))
         .withColumn("place", F.xxhash64("key", "copy", F.lit("place")))
     )
-    return repeated.repartition("place").sortWithinPartitions(F.xxhash64("place", F.lit("order"))).select("row.*", "copy")
+    order = ["place", F.xxhash64("row")]
+    return repeated.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*", "copy")
 
 
 def mixed_documents_query(spark: SparkSession, folder: str) -> DataFrame:
