@@ -9,10 +9,10 @@ Accepted text, after every ``Z`` is replaced by ``+00:00``:
 * a date ``YYYY-MM-DD``, ``YYYYMMDD``, ``YYYY-Www``, ``YYYY-Www-D``,
   ``YYYYWww`` or ``YYYYWwwD`` (year 1 or later, real dates and ISO weeks);
 * optionally one separator character of any kind and a time ``HH``,
-  ``HH:MM``, ``HH:MM:SS``, ``HHMM`` or ``HHMMSS``, the seconds optionally
-  followed by ``.`` or ``,`` and one or more digits (six are kept);
-* optionally, after the time, an offset ``+`` or ``-`` with ``HH``,
-  ``HH:MM``, ``HHMM``, ``HH:MM:SS`` or ``HH:MM:SS.ffffff``.
+  ``HH:MM``, ``HH:MM:SS``, ``HHMM`` or ``HHMMSS``, optionally followed by
+  ``.`` or ``,`` and digits: a fraction of a second, also where the seconds
+  or minutes are left out (six digits are kept);
+* optionally, after the time, an offset: ``+`` or ``-`` and any such time.
 
 Hours run 0-23 and minutes and seconds 0-59.  Text without an offset is
 UTC.  All arithmetic is done in ``TIMESTAMP_NTZ`` so the session time zone
@@ -37,15 +37,9 @@ _DATE = (
     + "|-W" + _D2 + "(?:-([0-9]))?"              # 6-7   -Www[-D]
     + "|W" + _D2 + "([0-9])?)"                   # 8-9   Www[D]
 )
-_TIME = (
-    _D2 + "(?:"                                                     # 10    hour
-    + ":" + _D2 + "(?::" + _D2 + "(?:[.,]([0-9]+))?)?"             # 11-13 :MM[:SS[.f]]
-    + "|" + _D2 + "(?:" + _D2 + "(?:[.,]([0-9]+))?)?)?"            # 14-16 MM[SS[.f]]
-)
-_OFFSET = (
-    "([+-])" + _D2                                                       # 17-18
-    + "(?::" + _D2 + "(?::" + _D2 + "(?:\\.([0-9]{6}))?)?|" + _D2 + ")?"  # 19-22
-)
+_CLOCK = _D2 + "(?::" + _D2 + "(?::" + _D2 + ")?|" + _D2 + _D2 + "?)?(?:[.,]([0-9]+))?"  # HH, :MM, :SS, MM, SS, fraction
+_TIME = _CLOCK                                   # 10-15
+_OFFSET = "([+-])" + _CLOCK                      # 16-22
 ISO_DATETIME_PATTERN = "(?s)\\A" + _DATE + "(?:." + _TIME + "(?:" + _OFFSET + ")?)?\\z"
 
 # Parts, in order: year, month, day, week, weekday, hour, minute, second,
@@ -53,7 +47,7 @@ ISO_DATETIME_PATTERN = "(?s)\\A" + _DATE + "(?:." + _TIME + "(?:" + _OFFSET + ")
 # offset fraction.  Absent parts come out empty.  The leading '#' makes a
 # rewritten text always differ from its input (a matching input starts with
 # a digit), so one regular-expression pass both tests and cuts the text.
-_PARTS_TEMPLATE = "#$1|$2$4|$3$5|$6$8|$7$9|$10|$11$14|$12$15|$13$16|$17|$18|$19$22|$20|$21"
+_PARTS_TEMPLATE = "#$1|$2$4|$3$5|$6$8|$7$9|$10|$11$13|$12$14|$15|$16|$17|$18$20|$19$21|$22"
 
 
 def iso_datetime_parts(text: Column) -> Column:

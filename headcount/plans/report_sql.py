@@ -10,12 +10,13 @@ stored hire into its wall-clock time (``local_at``) and UTC instant
 from __future__ import annotations
 
 # Pattern for ISO-8601 text after 'Z' is replaced by '+00:00' (RE2 syntax).
+_CLOCK = r"([0-9]{2})(?::([0-9]{2})(?::([0-9]{2}))?|([0-9]{2})([0-9]{2})?)?(?:[.,]([0-9]+))?"
 _PATTERN = (
     r"(?s)\A([0-9]{4})(?:-([0-9]{2})-([0-9]{2})|([0-9]{2})([0-9]{2})|-W([0-9]{2})(?:-([0-9]))?|W([0-9]{2})([0-9])?)"
-    r"(?:.([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]+))?)?|([0-9]{2})(?:([0-9]{2})(?:[.,]([0-9]+))?)?)?"
-    r"(?:([+-])([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{6}))?)?|([0-9]{2}))?)?)?\z"
+    rf"(?:.{_CLOCK}(?:([+-]){_CLOCK})?)?\z"
 )
-_GROUPS = "['y','mo','d','mo2','d2','w','wd','w2','wd2','hh','mi','ss','fr','mi2','ss2','fr2','sg','oh','om','os','ofr','om2']"
+_GROUPS = "['y','mo','d','mo2','d2','w','wd','w2','wd2','hh','mi','ss','mi2','ss2','fr','sg','oh','om','os','om2','os2','ofr']"
+
 
 def parsed_datetimes(name: str, source: str, columns: str, text: str) -> str:
     """A CTE ``name`` with ``columns`` of ``source`` plus ``local_at`` and ``utc_at``
@@ -38,12 +39,12 @@ def parsed_datetimes(name: str, source: str, columns: str, text: str) -> str:
       COALESCE(CAST(NULLIF(x.hh, '') AS INTEGER), 0) AS hh,
       COALESCE(CAST(NULLIF(x.mi || x.mi2, '') AS INTEGER), 0) AS mi,
       COALESCE(CAST(NULLIF(x.ss || x.ss2, '') AS INTEGER), 0) AS ss,
-      COALESCE(CAST(NULLIF(rpad(left(x.fr || x.fr2, 6), 6, '0'), '000000') AS INTEGER), 0) AS us,
+      COALESCE(CAST(NULLIF(rpad(left(x.fr, 6), 6, '0'), '000000') AS INTEGER), 0) AS us,
       CASE WHEN x.sg = '-' THEN -1 ELSE 1 END AS sgn,
       COALESCE(CAST(NULLIF(x.oh, '') AS INTEGER), 0) AS oh,
       COALESCE(CAST(NULLIF(x.om || x.om2, '') AS INTEGER), 0) AS om,
-      COALESCE(CAST(NULLIF(x.os, '') AS INTEGER), 0) AS os,
-      COALESCE(CAST(NULLIF(x.ofr, '') AS INTEGER), 0) AS ous
+      COALESCE(CAST(NULLIF(x.os || x.os2, '') AS INTEGER), 0) AS os,
+      COALESCE(CAST(NULLIF(rpad(left(x.ofr, 6), 6, '0'), '000000') AS INTEGER), 0) AS ous
     FROM g
   ), dte AS (
     SELECT *,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
+from headcount.plans.report_sql import parsed_datetimes
 from headcount.functions.numbers import parse_integer_text
 from headcount.functions.text import csv_fields, is_blank
 
@@ -43,7 +44,13 @@ DATETIMES = {
     "2021-W53-1": None, "2021-W30-8": None, "2021-W00-1": None, "0000-01-01": None, "16:02:08": None,
     "2021-07-27T24:00:00": None, "2021-07-27T16:02:60": None, "2021-07-27T16:60": None,
     "2021-07-27T16:02:08 UTC": None, "27/07/2021": None, "": None, "2021-07-27T16:02:08+24:00": None,
-    "2021-07-27t16:02:08z": None, "2021-07-27T16.5": None, None: None,
+    "2021-07-27t16:02:08z": None, "2021-07-27T16:02:08.": None, "2021-07-27T16:0208": None, None: None,
+    "2021-07-27T16.5": dt.datetime(2021, 7, 27, 16, 0, 0, 500000),
+    "2021-07-27T16:02,25": dt.datetime(2021, 7, 27, 16, 2, 0, 250000),
+    "2021-07-27T1602,5": dt.datetime(2021, 7, 27, 16, 2, 0, 500000),
+    "2021-07-27T16:02:08+053000": dt.datetime(2021, 7, 27, 10, 32, 8),
+    "2021-07-27T16:02:08-05:30:10": dt.datetime(2021, 7, 27, 21, 32, 18),
+    "2021-07-27T16:02:08+05:30:00.5": dt.datetime(2021, 7, 27, 10, 32, 7, 500000),
 }
 
 BLANKS = {"": True, " ": True, "\t": True, " ": True, "　": True, "\x1c": True, None: True,
@@ -111,3 +118,14 @@ def test_fields_and_integers_of_any_length(spark):
     assert {r.line: list(r.f) for r in df.collect()} == lines
     number = "1" + "_1" * 8_000
     assert _one_col(spark, [number]).select(parse_integer_text(F.col("v")).alias("n")).first().n is None
+
+
+def test_iso_datetime_in_sql_reads_alike():
+    import duckdb
+
+    rows = [v for v in DATETIMES if v is not None]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE texts (v VARCHAR)")
+    con.executemany("INSERT INTO texts VALUES (?)", [(v,) for v in rows])
+    found = con.execute(f"WITH {parsed_datetimes('p', 'texts', 'v', 'v').strip()} SELECT v, utc_at FROM p").fetchall()
+    assert dict(found) == {v: DATETIMES[v] for v in rows}
