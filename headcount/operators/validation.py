@@ -66,21 +66,14 @@ def _unknown(flag: str, columns: list[str]) -> Column:
     return missing
 
 
-def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame, fence: bool = True) -> DataFrame:
-    """Add ``reason``: the first failing rule before the duplicate-id rule, or null.
+def unknown_reason(field: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{field} "), value.cast("string"), F.lit(" does not exist"))
 
-    ``df`` holds the five hire fields as text plus the parsed columns of
-    ``with_parsed_hire_fields``.  The two existence tests join the parsed
-    keys to the lookup tables (broadcast when their size is bounded).  A
-    lookup table with ``available_from`` makes an id known only to rows
-    with a larger ``request_id``.  ``fence=False`` leaves out the filter
-    fence, for callers that write the result before filtering it.
-    """
-    checked = lookup_join(df, _known_keys(departments, "department_id_value", "__dept_known"), "department_id_value", "left")
-    checked = lookup_join(checked, _known_keys(jobs, "job_id_value", "__job_known"), "job_id_value", "left")
-    cols = checked.columns
+
+def form_reason() -> Column:
+    """The first rule that a hire's own fields break, or null."""
     missing = missing_field(HIRE_FIELDS)
-    reason = F.coalesce(
+    return F.coalesce(
         F.when(missing.isNotNull(), F.concat(F.lit("missing required field: "), missing)),
         F.when(F.col("id_value").isNull(), F.concat(F.lit("id value is not a valid integer: "), quoted(F.col("id")))),
         F.when(
@@ -95,13 +88,31 @@ def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame, fen
             F.col("job_id_value").isNull(),
             F.concat(F.lit("job_id value is not a valid integer: "), quoted(F.col("job_id"))),
         ),
+    )
+
+
+def hire_rule_reason(df: DataFrame, departments: DataFrame, jobs: DataFrame, fence: bool = True) -> DataFrame:
+    """Add ``reason``: the first failing rule before the duplicate-id rule, or null.
+
+    ``df`` holds the five hire fields as text plus the parsed columns of
+    ``with_parsed_hire_fields``.  The two existence tests join the parsed
+    keys to the lookup tables (broadcast when their size is bounded).  A
+    lookup table with ``available_from`` makes an id known only to rows
+    with a larger ``request_id``.  ``fence=False`` leaves out the filter
+    fence, for callers that write the result before filtering it.
+    """
+    checked = lookup_join(df, _known_keys(departments, "department_id_value", "__dept_known"), "department_id_value", "left")
+    checked = lookup_join(checked, _known_keys(jobs, "job_id_value", "__job_known"), "job_id_value", "left")
+    cols = checked.columns
+    reason = F.coalesce(
+        form_reason(),
         F.when(
             _unknown("__dept_known", cols),
-            F.concat(F.lit("department_id "), F.col("department_id_value").cast("string"), F.lit(" does not exist")),
+            unknown_reason("department_id", F.col("department_id_value")),
         ),
         F.when(
             _unknown("__job_known", cols),
-            F.concat(F.lit("job_id "), F.col("job_id_value").cast("string"), F.lit(" does not exist")),
+            unknown_reason("job_id", F.col("job_id_value")),
         ),
     )
     helpers = [c for c in cols if c.startswith("__dept_known") or c.startswith("__job_known")]

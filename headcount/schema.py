@@ -113,7 +113,14 @@ QUARTER_COUNT_SCHEMA = StructType(
     ]
 )
 
-EXTRA_SCHEMAS = {"receipts": RECEIPT_SCHEMA, "reject_counts": REJECT_COUNT_SCHEMA, "quarter_counts": QUARTER_COUNT_SCHEMA}
+# Every record of the accepted requests, with what it was answered; see ``plans.settlement``.
+CLAIM_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in ("request_id", "arrival", "id", "department_id", "job_id", "department_from", "job_from")]
+    + [StructField("position", IntegerType())]
+    + [StructField(c, StringType()) for c in ("target", "label", "name", "datetime", "flaw", "first_reason", "reason")]
+)
+
+EXTRA_SCHEMAS = {"claims": CLAIM_SCHEMA, "receipts": RECEIPT_SCHEMA, "reject_counts": REJECT_COUNT_SCHEMA, "quarter_counts": QUARTER_COUNT_SCHEMA}
 
 
 def spec(table: str) -> TableSpec:

@@ -34,6 +34,7 @@ from headcount.functions.datetimes import with_iso_datetime
 from headcount.plans.ingest import RECEIPTS, apply_requests, hire_rows, reject_counts
 from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts, seeded_warehouse
 from headcount.plans.reports import QUARTERS
+from headcount.plans.settlement import CLAIMS, corrected_answers, settle
 from headcount.operators.joins import lookup_join
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES
 from headcount.session import stage, work_folder
@@ -118,6 +119,18 @@ class RequestBatches:
             self.wh.merge_folders(table)
 
 
+class LateRequestBatches:
+    """``foreachBatch`` function that keeps the store as if requests had come in send order."""
+
+    def __init__(self, wh: Warehouse, name: str = "deliveries"):
+        self.wh, self.name = wh, name
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        settle(self.wh, batch, transaction_id(batch, self.name, batch_id))
+        for table in (*TABLES, RECEIPTS, REJECT_LOG, CLAIMS):
+            self.wh.merge_folders(table)
+
+
 class LineBatches:
     """``foreachBatch`` function loading hire export line micro-batches into a warehouse."""
 
@@ -235,3 +248,12 @@ def stream_hire_files_query(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return wh.read("stream_accepted", HIRED_EMPLOYEES.schema)
+
+
+def settle_late_requests_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests streamed in order of arrival: the records whose first answer a late request has changed."""
+    wh = seeded_warehouse(spark, folder)
+    start(
+        spark, dataset_pattern(folder, "request_deliveries"), schema_of(spark, folder, "request_deliveries"), LateRequestBatches(wh), work_folder(spark, "delivery-stream")
+    ).awaitTermination()
+    return corrected_answers(wh)
