@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from headcount.plans.ingest import apply_requests
+from headcount.plans.ingest import QUARTER_COUNTS, RECEIPTS, REJECT_COUNTS, all_receipts, decide_requests, inserted_rows, quarter_counts, reject_counts_of, reject_entries
 from headcount.plans.migration import seeded_warehouse
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, spec
-from headcount.session import work_folder
+from headcount.session import stage, work_folder
 from headcount.sources.folder import read_requests
 from headcount.sources.snapshots import read_snapshot, snapshot_store, write_snapshot
-from headcount.sources.warehouse import Warehouse
+from headcount.sources.warehouse import Transaction, Warehouse
 
 TABLE_ORDER = [DEPARTMENTS.name, JOBS.name, HIRED_EMPLOYEES.name]
 
@@ -69,16 +69,36 @@ def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | N
 
 
 def restore_to_moment(wh: Warehouse, snapshots: Warehouse, requests: DataFrame, moment: str) -> None:
-    """Replace all three tables by their snapshots, then apply the requests received until ``moment``.
+    """Replace all three tables by their snapshots with the requests received until ``moment`` applied.
 
-    ``moment`` is an ISO-8601 time with its offset.  Every snapshot is checked
-    before any table changes.
+    ``moment`` is an ISO-8601 time with its offset.  Receipts and kept counts
+    go back with the tables: a request from after the moment is unknown
+    again and can be sent once more.  Every snapshot is checked first, and all
+    changes are one transaction, so a failure leaves the store as it was.
     """
     folders = {t: checked_snapshot(wh, snapshots, t)[0] for t in TABLE_ORDER}
-    with wh.transaction() as tx:
-        for table, folder in folders.items():
-            tx.replace_with_folder(table, folder)
-    apply_requests(wh, requests.where(F.col("received_at") <= F.lit(moment).cast("timestamp")))
+    restored = {t: wh.spark.read.parquet(path) for t, path in folders.items()}
+    until = requests.where(F.col("received_at") <= F.lit(moment).cast("timestamp"))
+
+    def restore(tx: Transaction) -> None:
+        tx.depends |= {*TABLE_ORDER, RECEIPTS}
+        decided = decide_requests(until, *restored.values(), cross_target=True)
+        rows = inserted_rows(decided)
+        for table, path in folders.items():
+            tx.replace_with_folder(table, path)
+            if table in rows:
+                tx.append(table, rows[table])
+        tx.log_rejects(reject_entries(decided))
+        others = wh.read(RECEIPTS).join(requests.select("request_id").distinct(), "request_id", "left_anti")
+        answers = stage(others.unionByName(all_receipts(decided)), "receipts")
+        tx.replace(RECEIPTS, answers)
+        if wh.exists(REJECT_COUNTS):
+            tx.replace(REJECT_COUNTS, reject_counts_of(answers))
+        if wh.exists(QUARTER_COUNTS):
+            hires = restored[HIRED_EMPLOYEES.name]
+            tx.replace(QUARTER_COUNTS, quarter_counts(hires.unionByName(rows[HIRED_EMPLOYEES.name]) if HIRED_EMPLOYEES.name in rows else hires))
+
+    wh.run(restore)
 
 
 # Entry points over a data folder -------------------------------------------------

@@ -18,6 +18,8 @@ requests with a smaller request_id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,13 @@ from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage
 from headcount.sources.folder import read_requests, read_store
 from headcount.sources.requests import MAX_RECORDS, gated_requests, size_gate, structure_gate, unnest
-from headcount.sources.warehouse import Warehouse
+from headcount.sources.warehouse import Transaction, Warehouse
 
+StoredHires = Callable[[int | None, int | None], DataFrame]
 RECORD_ORDER = ["request_id", "position"]
 RECEIPTS = "receipts"
+REJECT_COUNTS = "reject_counts"
+QUARTER_COUNTS = "quarter_counts"
 REFUSED_KIND = "request refused"
 
 
@@ -44,8 +49,11 @@ def dimension_record_verdicts(records: DataFrame, stored: DataFrame, target: str
     return marked.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
 
 
-def hire_record_verdicts(records: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame) -> DataFrame:
-    """Hire records with ``reason`` (null when inserted) and the typed values."""
+def hire_record_verdicts(records: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame | StoredHires) -> DataFrame:
+    """Hire records with ``reason`` (null when inserted) and the typed values.
+
+    ``hires`` is the hire table, or a function that gives its rows around a range of ids.
+    """
     recs = records.where(F.col("target") == HIRED_EMPLOYEES.name).select(
         *RECORD_ORDER,
         "target",
@@ -60,6 +68,8 @@ def hire_record_verdicts(records: DataFrame, departments: DataFrame, jobs: DataF
     )
     # Written once, as both branches below and several results read it.
     ruled = stage(hire_rule_reason(with_iso_datetime(recs, "datetime", utc="hired_at"), departments, jobs), "hire-records")
+    if not isinstance(hires, DataFrame):
+        hires = hires(*ruled.agg(F.min("id_value"), F.max("id_value")).first())
     valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", RECORD_ORDER, hires)
     decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
     return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
@@ -131,7 +141,7 @@ def decide_requests(
     requests: DataFrame,
     departments: DataFrame,
     jobs: DataFrame,
-    hires: DataFrame,
+    hires: DataFrame | StoredHires,
     cross_target: bool = False,
 ) -> dict[str, DataFrame]:
     """Gate and decide every record of the requests against the given tables.
@@ -193,35 +203,67 @@ def reject_counts(decided: dict[str, DataFrame]) -> DataFrame:
     return rows.groupBy("target", "kind").agg(F.count("*").alias("rejected"))
 
 
+def reject_counts_of(answers: DataFrame) -> DataFrame:
+    """``reject_counts`` worked out from receipts."""
+    kinds = F.transform("errors", lambda e: reason_kind(e["reason"]))
+    rows = answers.select("target", F.explode(F.when(F.col("refused"), F.array(F.lit(REFUSED_KIND))).otherwise(kinds)).alias("kind"))
+    return rows.groupBy("target", "kind").agg(F.count("*").alias("rejected"))
+
+
+def quarter_counts(hires: DataFrame) -> DataFrame:
+    """department_id, job_id, year, quarter, hires of the hires with a valid datetime (UTC)."""
+    t = with_iso_datetime(hires.select("department_id", "job_id", "datetime"), "datetime", utc="at")
+    return t.groupBy(
+        "department_id", "job_id", F.year("at").alias("year"), F.quarter("at").alias("quarter")
+    ).agg(F.count("at").alias("hires")).where(F.col("hires") > 0)
+
+
+def inserted_rows(decided: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that the requests add to each table; tables without accepted requests are left out."""
+    rows = {spec.name: dimension_rows(decided[spec.name], spec.label) for spec in (DEPARTMENTS, JOBS)} | {HIRED_EMPLOYEES.name: hire_rows(decided[HIRED_EMPLOYEES.name])}
+    return {table: rows[table] for table in rows if table in decided["present"]}
+
+
+def reject_entries(decided: dict[str, DataFrame]) -> DataFrame:
+    """table_name, record, reason of every rejected record."""
+    entries = hire_reject_entries(decided[HIRED_EMPLOYEES.name])
+    for spec in (DEPARTMENTS, JOBS):
+        entries = entries.unionByName(dimension_reject_entries(decided[spec.name], spec.name, spec.label))
+    return entries.select("table_name", "record", "reason")
+
+
 def apply_requests(wh: Warehouse, requests: DataFrame, cross_target: bool = True, txn: str | None = None,
-                   extra=None) -> dict[str, DataFrame] | None:
+                   extra=None, once: bool = False) -> dict[str, DataFrame] | None:
     """Apply requests to the warehouse: append inserted rows, log rejects, keep receipts.
 
     All of it commits as one transaction.  With ``txn`` a transaction that
     was already committed is skipped whole (returns None), so replaying it
     changes nothing.  ``extra(tx, decided)`` may add writes to the same
-    transaction.
+    transaction.  With ``once``, requests that have a receipt are left out.
+    Other writers may use the store at the same time: if one gets in between
+    with the same ids or requests, everything is decided again.
     """
-    with wh.transaction(txn) as tx:
+    low, high = requests.agg(F.min("request_id"), F.max("request_id")).first() if once else (None, None)
+
+    def apply(tx: Transaction) -> dict[str, DataFrame] | None:
         if tx.skip:
             return None
-        decided = decide_requests(requests, wh.read(DEPARTMENTS.name), wh.read(JOBS.name),
-                                  wh.read(HIRED_EMPLOYEES.name), cross_target)
-        present = decided["present"]
-        if DEPARTMENTS.name in present:
-            tx.append(DEPARTMENTS.name, dimension_rows(decided[DEPARTMENTS.name], DEPARTMENTS.label))
-        if JOBS.name in present:
-            tx.append(JOBS.name, dimension_rows(decided[JOBS.name], JOBS.label))
-        if HIRED_EMPLOYEES.name in present:
-            tx.append(HIRED_EMPLOYEES.name, hire_rows(decided[HIRED_EMPLOYEES.name]))
-        entries = dimension_reject_entries(decided[DEPARTMENTS.name], DEPARTMENTS.name, DEPARTMENTS.label).unionByName(
-            dimension_reject_entries(decided[JOBS.name], JOBS.name, JOBS.label)
-        ).unionByName(hire_reject_entries(decided[HIRED_EMPLOYEES.name]))
-        tx.log_rejects(entries.select("table_name", "record", "reason"))
+        # Only receipts in the requests' range can match; folders outside it are not opened.
+        fresh = requests.join(wh.read(RECEIPTS, low=low, high=high).select("request_id"), "request_id", "left_anti") if once else requests
+        hires = HIRED_EMPLOYEES.name
+        stored = wh.read(hires) if len(wh.current(hires)) < 2 else lambda low, high: wh.read(hires, low=low, high=high)
+        decided = decide_requests(fresh, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), stored, cross_target)
+        if hires in decided["present"]:
+            tx.depends |= {DEPARTMENTS.name, JOBS.name}
+        for table, rows in inserted_rows(decided).items():
+            tx.append(table, rows)
+        tx.log_rejects(reject_entries(decided))
         tx.append(RECEIPTS, all_receipts(decided))
         if extra is not None:
             extra(tx, decided)
-    return decided
+        return decided
+
+    return wh.run(apply, txn)
 
 
 # Entry points over a data folder -------------------------------------------------

@@ -16,6 +16,8 @@ depend on how arrivals are cut into batches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,11 @@ from headcount.operators.keys import ID_EXISTS
 from headcount.operators.running import with_least_before
 from headcount.operators.validation import form_reason, unknown_reason
 from headcount.plans.ingest import RECEIPTS, RECORD_ORDER, dimension_reject_entries, hire_reject_entries, receipts
+from headcount.plans.migration import seeded_warehouse
+from headcount.plans.reports import QUARTERS, hires_by_quarter
 from headcount.schema import CLAIM_SCHEMA, DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage
+from headcount.sources.folder import read_dataset
 from headcount.sources.requests import gated_requests, unnest
 from headcount.sources.warehouse import REJECT_LOG, Transaction, Warehouse
 
@@ -183,7 +188,34 @@ def settle(wh: Warehouse, deliveries: DataFrame, txn: str | None = None) -> None
     wh.run(apply, txn)
 
 
+def report_change(earlier: Warehouse, later: Warehouse, year: int) -> DataFrame:
+    """department, job, quarter, hires_earlier, hires_later where the yearly report of two stores differs.
+
+    A department and job that one report lacks count 0 there.  The stores may
+    be one store as of two moments.
+    """
+    counts = []
+    for wh, name in ((earlier, "hires_earlier"), (later, "hires_later")):
+        report = hires_by_quarter(wh.read(HIRED_EMPLOYEES.name), wh.read(DEPARTMENTS.name), wh.read(JOBS.name), year)
+        by_quarter = F.posexplode(F.array(*QUARTERS)).alias("quarter", name)
+        counts.append(report.select("department", "job", by_quarter).withColumn("quarter", F.col("quarter") + 1))
+    both = counts[0].join(counts[1], ["department", "job", "quarter"], "full").fillna(0, ["hires_earlier", "hires_later"])
+    return both.filter("hires_earlier != hires_later")
+
+
 def corrected_answers(wh: Warehouse) -> DataFrame:
     """request_id, position, target, first_reason, final_reason of the records whose answer has changed."""
     changed = wh.read(CLAIMS).filter(~F.col("first_reason").eqNullSafe(F.col("reason")))
     return changed.select(*RECORD_ORDER, "target", "first_reason", F.col("reason").alias("final_reason"))
+
+
+def report_change_between_moments_query(
+    spark: SparkSession, folder: str, year: int = 2021, earlier: str = "2021-12-31T23:59:59.999999Z", later: str = "2022-12-31T23:59:59.999999Z"
+) -> DataFrame:
+    """How the report of a year changed between two moments, with the requests that had been received by each."""
+    wh = seeded_warehouse(spark, folder)
+    deliveries, views = read_dataset(spark, folder, "request_deliveries"), {}
+    for moment in sorted({earlier, later}, key=dt.datetime.fromisoformat):
+        settle(wh, deliveries.filter(F.col("received_at") <= F.lit(moment).cast("timestamp")))
+        views[moment] = wh.frozen()
+    return report_change(views[earlier], views[later], year)

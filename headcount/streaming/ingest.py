@@ -16,7 +16,9 @@ Both read their input as a file stream and apply each micro-batch with
 
 Within a micro-batch, requests apply in request_id order and lines in
 (file_name, line_no) order, after everything earlier micro-batches applied.
-Input that arrives out of that order is applied in arrival order.
+Input that arrives out of that order is applied in arrival order by
+``RequestBatches`` and ``LineBatches``; ``LateRequestBatches`` corrects earlier
+answers instead, so the store ends as in send order.
 
 Besides the tables, each micro-batch adds its rejected-record counts per
 target and kind, and its accepted hires per (department id, job id, year,
@@ -30,8 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headcount.functions.datetimes import with_iso_datetime
-from headcount.plans.ingest import RECEIPTS, apply_requests, hire_rows, reject_counts
+from headcount.plans.ingest import QUARTER_COUNTS, RECEIPTS, REJECT_COUNTS, apply_requests, hire_rows, quarter_counts, reject_counts
 from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts, seeded_warehouse
 from headcount.plans.reports import QUARTERS
 from headcount.plans.settlement import CLAIMS, corrected_answers, settle
@@ -41,17 +42,6 @@ from headcount.session import stage, work_folder
 from headcount.sources.folder import dataset_pattern, schema_of
 from headcount.sources.warehouse import REJECT_LOG, Warehouse
 
-REJECT_COUNTS = "reject_counts"
-QUARTER_COUNTS = "quarter_counts"
-
-
-def quarter_counts(hires: DataFrame) -> DataFrame:
-    """department_id, job_id, year, quarter, hires of the hires with a valid datetime (UTC)."""
-    t = with_iso_datetime(hires.select("department_id", "job_id", "datetime"), "datetime", utc="at")
-    return t.groupBy(
-        "department_id", "job_id", F.year("at").alias("year"), F.quarter("at").alias("quarter")
-    ).agg(F.count("at").alias("hires")).where(F.col("hires") > 0)
-
 
 def seed_quarter_counts(wh: Warehouse) -> None:
     """Count the stored hires once, before the stream adds to them."""
@@ -99,14 +89,8 @@ class RequestBatches:
         self.count_rejects, self.count_quarters = count_rejects, count_quarters
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Redeliveries repeat a request_id already answered.  Only receipts in
-        # the batch's request_id range can match, and that range filter
-        # reaches the Parquet scan, which skips the other files.
-        bounds = batch.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
-        if bounds.lo is None:
+        if batch.isEmpty():
             return
-        answered = self.wh.read(RECEIPTS).select("request_id").where(F.col("request_id").between(bounds.lo, bounds.hi))
-        fresh = batch.join(answered, "request_id", "left_anti")
 
         def counts(tx, decided):
             if self.count_rejects:
@@ -114,7 +98,7 @@ class RequestBatches:
             if self.count_quarters:
                 tx.append(QUARTER_COUNTS, quarter_counts(hire_rows(decided[HIRED_EMPLOYEES.name])))
 
-        apply_requests(self.wh, fresh, self.cross_target, txn=transaction_id(batch, self.name, batch_id), extra=counts)
+        apply_requests(self.wh, batch, self.cross_target, transaction_id(batch, self.name, batch_id), counts, once=True)
         for table in (*TABLES, RECEIPTS, REJECT_LOG, REJECT_COUNTS, QUARTER_COUNTS):
             self.wh.merge_folders(table)
 
