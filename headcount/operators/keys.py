@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headcount.session import stage
+
 ID_EXISTS = "id already exists"
 
 
@@ -52,6 +54,20 @@ def mark_first_valid(candidates: DataFrame, key: str, order: list[str], stored:
     return joined.withColumn("accepted", accepted).drop("__first", "__stored")
 
 
+def reject_taken_ids(ruled: DataFrame, key: str, order: list[str], row: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """``ruled`` with ``reason`` set where a valid row's key is stored or was taken by an earlier valid row.
+
+    ``row`` names the columns that identify a row.  Only these, the key and
+    the order are shuffled; the rows to reject are written once, so the result
+    stays the same when the stored table grows, and are usually few enough to
+    be looked up without moving the others.
+    """
+    columns = list(dict.fromkeys([key, *order, *row]))
+    marked = mark_first_valid(ruled.where(F.col("reason").isNull()).select(*columns), key, order, stored)
+    taken = stage(marked.where(~F.col("accepted")).select(*row), "taken-ids").withColumn("__taken", F.lit(ID_EXISTS))
+    return ruled.join(taken, row, "left").withColumn("reason", F.coalesce("reason", "__taken")).select(*ruled.columns)
+
+
 def last_per_key(rows: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
     """One row per key: the values of its row with the largest ``order``."""
     latest = rows.groupBy(key).agg(F.max(F.struct(order, *values)).alias("__last"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
-from headcount.operators.keys import ID_EXISTS, mark_first_valid
+from headcount.operators.keys import ID_EXISTS, mark_first_valid, reject_taken_ids
 from headcount.operators.numbering import numbered
 from headcount.operators.validation import hire_rule_reason
 from headcount.plans.migration import reason_kind, seeded_warehouse
@@ -66,13 +66,11 @@ def hire_record_verdicts(records: DataFrame, departments: DataFrame, jobs: DataF
         F.col("department_id").alias("department_id_value"),
         F.col("job_id").alias("job_id_value"),
     )
-    # Written once, as both branches below and several results read it.
+    # Written once, as several results read it.
     ruled = stage(hire_rule_reason(with_iso_datetime(recs, "datetime", utc="hired_at"), departments, jobs), "hire-records")
     if not isinstance(hires, DataFrame):
         hires = hires(*ruled.agg(F.min("id_value"), F.max("id_value")).first())
-    valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", RECORD_ORDER, hires)
-    decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
-    return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
+    return reject_taken_ids(ruled, "id_value", RECORD_ORDER, RECORD_ORDER, hires)
 
 
 def available_dimension(stored: DataFrame, verdicts: DataFrame, label: str) -> DataFrame:
@@ -172,7 +170,7 @@ def decide_requests(
     else:
         dept_lookup, job_lookup = departments, jobs
     if HIRED_EMPLOYEES.name in present:
-        hire_v = stage(hire_record_verdicts(records, dept_lookup, job_lookup, hires), "hire-records")
+        hire_v = hire_record_verdicts(records, dept_lookup, job_lookup, hires)
     else:
         hire_v = records.sparkSession.createDataFrame([], _HIRE_VERDICT_SCHEMA)
     return {"gated": gated, "present": present, DEPARTMENTS.name: dept_v, JOBS.name: job_v, HIRED_EMPLOYEES.name: hire_v}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from headcount.functions.columns import evaluate_once
 from headcount.functions.datetimes import with_iso_datetime
 from headcount.functions.numbers import parse_integer_text
-from headcount.operators.keys import ID_EXISTS, last_per_key, mark_first_valid, stored_key_flags, upsert
+from headcount.operators.keys import ID_EXISTS, last_per_key, reject_taken_ids, stored_key_flags, upsert
 from headcount.operators.validation import (
     dimension_line_reason,
     hire_rule_reason,
@@ -84,9 +84,7 @@ def hire_verdicts(
     those to keep, ``VERDICT`` at least.
     """
     ruled = ruled_hire_lines(lines, departments, jobs, columns)
-    valid = mark_first_valid(ruled.where(F.col("reason").isNull()), "id_value", order, hires)
-    decided = valid.withColumn("reason", F.when(~F.col("accepted"), F.lit(ID_EXISTS))).drop("accepted")
-    return ruled.where(F.col("reason").isNotNull()).unionByName(decided)
+    return reject_taken_ids(ruled, "id_value", order, ["line_tag"], hires)
 
 
 def accepted_hires(verdicts: DataFrame) -> DataFrame:
@@ -253,10 +251,7 @@ def load_hires(wh: Warehouse, lines: DataFrame, order: list[str] = LINE_ORDER) -
     Foreign keys are checked against the warehouse's departments and jobs as
     they stand now.  Loading the same lines again appends nothing.
     """
-    verdicts = stage(
-        hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name), order),
-        "hire-verdicts",
-    )
+    verdicts = hire_verdicts(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name), order)
     # Row counts are gathered while the rows are written, not by jobs of their own.
     loaded, rejected = Observation("hires-loaded"), Observation("hires-rejected")
     with wh.transaction() as tx:

@@ -38,7 +38,7 @@ from headcount.plans.reports import QUARTERS
 from headcount.plans.settlement import CLAIMS, corrected_answers, settle
 from headcount.operators.joins import lookup_join
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES
-from headcount.session import stage, work_folder
+from headcount.session import work_folder
 from headcount.sources.folder import dataset_pattern, schema_of
 from headcount.sources.warehouse import REJECT_LOG, Warehouse
 
@@ -126,10 +126,7 @@ class LineBatches:
         with wh.transaction(transaction_id(batch, self.name, batch_id)) as tx:
             if tx.skip:
                 return
-            verdicts = stage(
-                hire_verdicts(batch, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name)),
-                "stream-hire-verdicts",
-            )
+            verdicts = hire_verdicts(batch, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name))
             accepted = accepted_hires(verdicts)
             tx.append(HIRED_EMPLOYEES.name, accepted)
             tx.append("stream_accepted", accepted)
