@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.plans.ingest import QUARTER_COUNTS, RECEIPTS, REJECT_COUNTS, all_receipts, decide_requests, inserted_rows, quarter_counts, reject_counts_of, reject_entries
-from headcount.plans.migration import seeded_warehouse
+from headcount.plans.migration import migrate_folder, seeded_warehouse
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, spec
 from headcount.session import stage, work_folder
 from headcount.sources.folder import read_requests
@@ -36,6 +36,15 @@ def backup_tables(wh: Warehouse, snapshots: Warehouse, tables: list[str] | None
     return wh.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+def refuse_broken(rows: DataFrame, table: str) -> None:
+    """Raise ``SnapshotRefused`` for rows that hold a null or repeat an id."""
+    nulls = F.count_if(F.greatest(*[F.col(c).isNull() for c in rows.columns]))
+    if rows.agg(nulls).first()[0]:
+        raise SnapshotRefused(f"snapshot of {table} holds null values")
+    if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        raise SnapshotRefused(f"snapshot of {table} repeats an id")
+
+
 def checked_snapshot(wh: Warehouse, snapshots: Warehouse, table: str, path: str | None = None) -> tuple[str, int]:
     """A new, uncommitted folder of ``table`` holding its snapshot, and the row count.
 
@@ -68,6 +77,32 @@ def restore_table(wh: Warehouse, snapshots: Warehouse, table: str, path: str | N
     return rows
 
 
+def preview_restore(wh: Warehouse, snapshots: Warehouse) -> DataFrame:
+    """table_name, id, change, orphans for every row that restoring all snapshots would touch; nothing is changed.
+
+    ``removed`` rows are only in the table, ``returned`` ones only in the
+    snapshot, and ``changed`` ones differ.  ``orphans`` counts the present
+    hires that name a department or job to be removed.  A snapshot that a
+    restore would refuse is refused here too.
+    """
+    changes = []
+    for table in TABLE_ORDER:
+        columns = spec(table).columns
+        then = read_snapshot(snapshots, table).select(*columns)
+        refuse_broken(then, table)
+        row = F.struct(*columns[1:])
+        both = wh.read(table).select("id", row.alias("now")).join(then.select("id", row.alias("then")), "id", "full")
+        change = F.when(F.col("then").isNull(), "removed").when(F.col("now").isNull(), "returned").when(F.col("now") != F.col("then"), "changed")
+        found = both.select(F.lit(table).alias("table_name"), "id", change.alias("change")).filter("change is not null")
+        if table == HIRED_EMPLOYEES.name:
+            changes.append(found.withColumn("orphans", F.lit(0).cast("long")))
+        else:
+            named = wh.read(HIRED_EMPLOYEES.name).groupBy(F.col("department_id" if table == DEPARTMENTS.name else "job_id").alias("id")).agg(F.count("*").alias("hires"))
+            orphans = F.when(F.col("change") == "removed", F.coalesce("hires", F.lit(0))).otherwise(0).cast("long")
+            changes.append(found.join(named, "id", "left").select("table_name", "id", "change", orphans.alias("orphans")))
+    return changes[0].unionByName(changes[1]).unionByName(changes[2])
+
+
 def restore_to_moment(wh: Warehouse, snapshots: Warehouse, requests: DataFrame, moment: str) -> None:
     """Replace all three tables by their snapshots with the requests received until ``moment`` applied.
 
@@ -128,3 +163,12 @@ def restore_to_moment_query(spark: SparkSession, folder: str, moment: str = "202
     backup_tables(wh, snapshots)
     restore_to_moment(wh, snapshots, read_requests(spark, folder), moment)
     return wh.read(HIRED_EMPLOYEES.name)
+
+
+def restore_preview_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What restoring the snapshots made before the historical migration would undo."""
+    wh = seeded_warehouse(spark, folder)
+    snapshots = snapshot_store(spark, work_folder(spark, "snapshots"), fresh=True)
+    backup_tables(wh, snapshots)
+    migrate_folder(wh, folder)
+    return preview_restore(wh, snapshots)

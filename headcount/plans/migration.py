@@ -31,7 +31,7 @@ from headcount.plans.reports import departments_above_average, hires_by_quarter
 from headcount.schema import DEPARTMENTS, HIRE_FIELDS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage, work_folder
 from headcount.sources.folder import STORE_DATASETS, dataset_path, read_dataset, read_lines, read_store
-from headcount.sources.lines import split_dimension_lines, split_hire_lines, whole_records
+from headcount.sources.lines import read_export_records, split_dimension_lines, split_hire_lines, whole_records
 from headcount.sources.warehouse import Warehouse
 
 LINE_ORDER = ["file_name", "line_no", "line_tag"]
@@ -273,14 +273,41 @@ def run_migration(wh: Warehouse, dept_lines: DataFrame, job_lines: DataFrame, hi
 
     Returns table_name, loaded, rejected for the three exports.
     """
-    spark = wh.spark
     summary = [
         load_dimension(wh, dept_lines, DEPARTMENTS.name),
         load_dimension(wh, job_lines, JOBS.name),
         load_hires(wh, hire_lines),
     ]
-    rows = [(s["table_name"], s["loaded"], s["rejected"]) for s in summary]
-    return spark.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
+    return _summary(wh.spark, summary)
+
+
+class FolderLoad(NamedTuple):
+    """What a load from raw files did."""
+
+    records: DataFrame  # file_name, record_no, line_no, reason (null when accepted)
+    summary: DataFrame  # table_name, loaded, rejected
+
+
+def load_export_folder(wh: Warehouse, folder: str, departments: str = "departments.csv", jobs: str = "jobs.csv", hires: str = "hired_employees*.csv") -> FolderLoad:
+    """The historical load straight from a folder of raw CSV files, whose quoted fields may hold line breaks.
+
+    Departments and jobs go first, then all hire files in order of their names.
+    """
+    told, summary = [], []
+    for table, name in ((DEPARTMENTS.name, departments), (JOBS.name, jobs)):
+        records = stage(read_export_records(wh.spark, f"{folder}/{name}"), "export-records")
+        lines = records.select(F.col("record_no").alias("line_no"), "line")
+        summary.append(load_dimension(wh, lines, table))
+        reasons = dimension_verdicts(lines, table).select(F.col("line_no").alias("record_no"), "reason")
+        told.append(records.join(reasons, "record_no").select("file_name", "record_no", "line_no", "reason"))
+    records = read_export_records(wh.spark, f"{folder}/{hires}")
+    loaded = load_hires(wh, records.select("file_name", F.struct("record_no", "line_no").alias("line_no"), "line"))
+    told.append(loaded["verdicts"].select("file_name", "line_no.record_no", "line_no.line_no", "reason"))
+    return FolderLoad(told[0].unionByName(told[1]).unionByName(told[2]), _summary(wh.spark, [*summary, loaded]))
+
+
+def _summary(spark: SparkSession, loads: list[dict]) -> DataFrame:
+    return spark.createDataFrame([(s["table_name"], s["loaded"], s["rejected"]) for s in loads], "table_name string, loaded bigint, rejected bigint")
 
 
 class HiringReports(NamedTuple):
@@ -426,23 +453,23 @@ def late_hire_lines_query(spark: SparkSession, folder: str, days: int = 90) -> D
     return late_lines(read_lines(spark, folder, HIRED_EMPLOYEES.name), days)
 
 
-def _migrate(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    wh = seeded_warehouse(spark, folder)
-    summary = run_migration(
+def migrate_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """``run_migration`` over the raw lines of a data folder."""
+    return run_migration(
         wh,
-        read_lines(spark, folder, DEPARTMENTS.name).select("line_no", "line"),
-        read_lines(spark, folder, JOBS.name).select("line_no", "line"),
-        read_lines(spark, folder, HIRED_EMPLOYEES.name),
+        read_lines(wh.spark, folder, DEPARTMENTS.name).select("line_no", "line"),
+        read_lines(wh.spark, folder, JOBS.name).select("line_no", "line"),
+        read_lines(wh.spark, folder, HIRED_EMPLOYEES.name),
     )
-    return wh, summary
 
 
 def historical_migration_query(spark: SparkSession, folder: str) -> DataFrame:
-    return _migrate(spark, folder)[1]
+    return migrate_folder(seeded_warehouse(spark, folder), folder)
 
 
 def reject_log_entries_query(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = _migrate(spark, folder)
+    wh = seeded_warehouse(spark, folder)
+    migrate_folder(wh, folder)
     return wh.reject_log().select("table_name", "record", "reason")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headcount.functions.text import csv_fields, field
+from headcount.operators.numbering import numbered
 from headcount.schema import HIRE_FIELDS
 from headcount.session import stage
 
@@ -74,12 +75,13 @@ def _through(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """CSV records of files that were cut at every line feed: file_name, pos, part, record.
+    """CSV records of files that were cut at every line feed: file_name, pos, part, further, record.
 
     ``lines`` has ``pos``, ``file_name`` and ``line``.  A quoted field keeps
     its line breaks; one that is never closed runs to the end of its file.
     ``pos`` is where the record starts, and ``part`` tells apart records that
-    only a carriage return separates.
+    only a carriage return separates; those after the first may start
+    ``further`` lines down.
 
     Whether a line starts inside a quoted field depends on all lines before
     it.  That is found in chunks of positions first and then carried from
@@ -113,7 +115,26 @@ def whole_records(lines: DataFrame) -> DataFrame:
     records = texts.select("file_name", "pos", found.alias("found")).withColumn(
         "found", F.when(ended, F.slice("found", 1, F.size("found") - 1)).otherwise(F.col("found"))
     )
-    return records.select("file_name", "pos", F.posexplode("found").alias("part", "record")).withColumn("record", F.substring("record", 2, 1 << 30))
+    above = F.transform("found", lambda r, i: F.when(i > 0, F.regexp_count(F.array_join(F.slice("found", F.lit(1), i), ""), F.lit("\n"))).otherwise(0))
+    exploded = records.select("file_name", "pos", F.posexplode(F.arrays_zip(above.alias("further"), F.col("found").alias("record"))).alias("part", "at"))
+    return exploded.select("file_name", "pos", "part", F.col("at.further").cast("int").alias("further"), F.substring("at.record", 2, 1 << 30).alias("record"))
+
+
+def read_export_records(spark, paths) -> DataFrame:
+    """Raw CSV files as whole records: file_name, record_no, line_no, line.
+
+    ``record_no`` counts the records of a file from 1; ``line_no`` is the line
+    on which the record starts, counted by line feeds only.  A byte-order mark
+    at the start of a file is dropped.  Quoted fields may hold line breaks, and
+    large files are still read in many tasks.
+    """
+    lines = drop_leading_bom(read_export_files(spark, paths, line_sep="\n")).withColumnRenamed("line_no", "pos")
+    rows, _ = numbered(whole_records(lines), [F.col("file_name"), F.col("pos"), F.col("part")])
+    rows = rows.select("row.*", "number")
+    firsts = rows.groupBy("file_name").agg(F.min("number").alias("first"))
+    return rows.join(firsts, "file_name").select(
+        "file_name", (F.col("number") - F.col("first") + 1).alias("record_no"), (F.col("pos") + F.col("further")).alias("line_no"), F.col("record").alias("line")
+    )
 
 
 def read_export_files(spark, paths, line_sep: str | None = None) -> DataFrame:

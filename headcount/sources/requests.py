@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RECORDS = 1000
+LARGEST_VARIANT = 16_000_000  # bytes; a longer body may not fit
 DEPARTMENTS, JOBS, HIRES = "departments", "jobs", "hired_employees"
 
 # Required fields of a record per target: (field, kind).
@@ -108,6 +109,13 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def _records_of_huge(body: Column) -> Column:
+    """The records of a body that is too long for one ``VARIANT``: cut apart first, then parsed one by one."""
+    texts = F.from_json(body, "records array<string>", {"maxStringLen": str(2**31 - 1)})["records"]
+    none = F.parse_json(F.lit("null"))
+    return F.when(F.octet_length(body) > LARGEST_VARIANT, F.transform(texts, lambda r: F.coalesce(F.try_parse_json(r), none)))
+
+
 def gated_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with ``size``, ``size_refused``, ``position`` (first bad record),
     ``refused`` and ``checked``: the coerced records of requests passing the size gate.
@@ -119,7 +127,7 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     # A repeated key is valid JSON; its last value counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = requests.select("request_id", "target", "received_at", "body")
-    records = F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>")
+    records = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>"), _records_of_huge(F.col("body")))
     parsed = rows.withColumn("records", records).drop("body")
     size = F.when(F.col("records").isNotNull(), F.size("records")).cast("int")
     sized = parsed.withColumn("size", size)
