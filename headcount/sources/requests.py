@@ -110,10 +110,12 @@ def _all(conds: list[Column]) -> Column:
 
 
 def _records_of_huge(body: Column) -> Column:
-    """The records of a body that is too long for one ``VARIANT``: cut apart first, then parsed one by one."""
+    """The records of a body that is too long for one ``VARIANT``: cut apart first, then parsed one by one.
+
+    A record that is a string holding an object's JSON text counts as that object.
+    """
     texts = F.from_json(body, "records array<string>", {"maxStringLen": str(2**31 - 1)})["records"]
-    none = F.parse_json(F.lit("null"))
-    return F.when(F.octet_length(body) > LARGEST_VARIANT, F.transform(texts, lambda r: F.coalesce(F.try_parse_json(r), none)))
+    return F.transform(texts, lambda r: F.coalesce(F.try_parse_json(r), F.parse_json(F.lit("null"))))
 
 
 def gated_requests(requests: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def gated_requests(requests: DataFrame) -> DataFrame:
     # A repeated key is valid JSON; its last value counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = requests.select("request_id", "target", "received_at", "body")
-    records = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>"), _records_of_huge(F.col("body")))
+    whole = F.try_variant_get(F.try_parse_json(F.col("body")), "$.records", "array<variant>")
+    records = F.when(F.octet_length("body") > LARGEST_VARIANT, _records_of_huge(F.col("body"))).otherwise(whole)
     parsed = rows.withColumn("records", records).drop("body")
     size = F.when(F.col("records").isNotNull(), F.size("records")).cast("int")
     sized = parsed.withColumn("size", size)
