@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headcount.sources.folder import read_dataset
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "annotation", "annotation-xml"}
 #: Elements that hold what stands around the main text.
 AROUND = {"head", "nav", "footer", "aside", "select", "button", "dialog", "menu"}
 #: Elements that hold the main text where a page marks it.
@@ -44,15 +44,26 @@ STATES = {"open", "closed", "enabled", "disabled", "allowed"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    # Formulas.
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr",
+    "munder", "munderover", "semantics",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have he in is it not of on or that the they this to was were what which with you "
     "als auch auf aus das dem den der des die ein eine für ich im ist mit nicht sich sie und von zu "
     "au aux avec ce dans des du elle en est et il je la le les ne pas par pour que qui sur un une vous "
-    "como con del el es esta las lo los más no para pero por se sin su sus una y".split()
+    "como con del el es esta las lo los más no para pero por se sin su sus una y "
+    "al alla che come con da dal della delle di e gli i il ma nel nella non per più si sono "
+    "ao às com da das do dos e em foi mais mas na não nas no nos o os ou são sua um uma "
+    "aan dat de een en het ik met niet op te van voor zijn "
+    "ale co do i jak jest na nie o od po się to w z za że "
+    "а бы был было в во вы для до его ее если же за и из или как к когда мы на не но о он она они от по с так то у что это я".split()
 )
+#: Frequent characters without much meaning of their own, in Chinese and Japanese; other scripts part words by spaces.
+STOP_CHARACTERS = frozenset("的一是不了在有我他这這个個们們来來到和也就为為以のにはをがとでてもした")
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff]")  # kana and Chinese characters
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)|<[!?][^>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -114,6 +125,8 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
     inside: list[tuple[str, bool, int, frozenset[str]]] = []  # open elements: name, around the main text, main part, marks
+    opened: Counter[str] = Counter()  # how many of each name these are
+    last = page.rfind(">") + 1  # no tag ends behind it
     links, parts, at = 0, 0, 0
 
     def end_block() -> None:
@@ -124,11 +137,13 @@ def page_blocks(page: str) -> list[Block]:
             blocks.append(Block(text, linked / len(text), part, around, marks))
         pieces.clear()
 
-    while match := TAG.search(page, at):
+    while match := TAG.search(page, at, last):
         if match.start() > at:
             pieces.append((html.unescape(page[at : match.start()]), links > 0))
         at = match.end()
         if not match[2]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)
             continue
         closing, name, attributes = match[1], match[2].lower(), match[3]
         if name in HIDDEN and not closing:
@@ -142,17 +157,21 @@ def page_blocks(page: str) -> list[Block]:
             end_block()
             links = 0
             if closing:
-                for i in range(len(inside) - 1, -1, -1):
-                    if inside[i][0] == name:
-                        del inside[i:]
+                while opened[name]:  # everything opened within ends too
+                    ended = inside.pop()[0]
+                    opened[ended] -= 1
+                    if ended == name:
                         break
-            elif name in MAIN and not any(n in AROUND - {"head"} for n, *_ in inside) and not _in_comments(inside, name, attributes):
+            elif name in MAIN and not any(opened[n] for n in AROUND - {"head"}) and not _in_comments(inside, name, attributes):
                 parts += 1
+                opened[name] += 1
                 inside.append((name, False, parts, _marks(name, attributes)))
             elif name == "body":
                 inside[:] = [(name, False, 0, frozenset())]
+                opened = Counter([name])
             elif name not in VOID and name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 _, around, part, marks = inside[-1] if inside else OUTSIDE
+                opened[name] += 1
                 apart = name in AROUND or (name == "header" and not part)
                 inside.append((name, around or apart, part, marks | _marks(name, attributes)))
     pieces.append((html.unescape(page[at:]), links > 0))
@@ -161,14 +180,25 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _words(text: str) -> tuple[int, int]:
+    """How many words a text has and how many of them are function words; two characters make a word where no spaces do."""
+    characters = UNSPACED.findall(text)
+    words = UNSPACED.sub(" ", text).lower().split() if characters else text.lower().split()
+    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) + sum(c in STOP_CHARACTERS for c in characters)
+    return len(words) + len(characters) // 2, stops
+
+
 def first_verdict(block: Block) -> bool | None:
-    """True for main text, False for what stands around it, None if the block is too short to tell."""
-    if block.around or block.link_share > LINKED:
+    """True for main text, False for what stands around it, None if the block alone cannot tell.
+
+    Headlines and lists in a marked article may consist of links.
+    """
+    if block.around or (block.link_share > LINKED and not block.part):
         return False
-    words = block.text.lower().split()
-    if len(words) < LONG_WORDS:
+    n_words, stops = _words(block.text)
+    if n_words < LONG_WORDS or block.link_share > LINKED:
         return None
-    return True if block.part else sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= DENSE * len(words)
+    return bool(block.part) or stops >= DENSE * n_words
 
 
 def verdicts(blocks: list[Block]) -> list[bool]:
