@@ -157,11 +157,12 @@ class TextEncoder:
     For tokenizers that lower-case, split by a pattern and then merge within
     words.  Texts up to Latin Extended-B are split here by the tokenizer's own
     pattern, since their normal form is the lower-cased text; other scripts,
-    and texts that name a special token, go through the tokenizer whole.
+    control characters, and texts that name a special token, go through the
+    tokenizer whole.
     ``limit`` bounds the words that are remembered; it changes speed, never ids.
     """
 
-    PLAIN = re.compile("[^\x00-\u024f]")
+    OTHER = re.compile("[^\t-\r\x20-\x7e\x80-\u024f]")
 
     def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -187,7 +188,7 @@ class TextEncoder:
         self.flat.add(np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum())))
 
     def encode(self, text: str) -> np.ndarray:
-        if self.PLAIN.search(text) or any(s in text for s in self.special):
+        if self.OTHER.search(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
         words = self.words.findall(text.lower())
         if not words:
