@@ -25,6 +25,7 @@ from headcount.sources.folder import read_dataset
 
 SIZE = 1 << 13  # cells that n-grams are hashed to
 CLUSTERS = 4
+PARTS = 256  # of each language, to pick a sample from
 SAMPLE = 500  # labelled texts that are learned from, per language
 MARGIN = 0.25  # share of the lowest similarity seen in learning below which a text is rejected
 
@@ -115,8 +116,11 @@ def fit_languages(docs: DataFrame, learn: Column | None = None, sample: int = SA
     limit_batches(docs.sparkSession)
     rows = docs.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     rows = rows if learn is None else rows.filter(learn)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample).select("doc_id").distinct()
+    chosen = rows.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # first within parts, so that no task sees all ids of a language
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample)
+    chosen = chosen.select("doc_id").distinct()
     # At most ``sample`` ids for each language: small enough to send to every task.
     found = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").mapInArrow(_sparse_counts, "lang string, cells binary").toPandas()
     found = found[found["cells"].map(len) > 0].sort_values(["lang", "cells"])
