@@ -12,6 +12,9 @@ Of the claims to one id the first in send order wins among those that break
 no other rule.  Looking at the least moment from which an earlier claim was
 good tells both today's answer and the one given at first, so results do not
 depend on how arrivals are cut into batches.
+
+Hire export lines need less: a late line can only take an id from a later
+line, so the lines behind the stored hires are all that is kept of them.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headcount.functions.datetimes import with_iso_datetime
-from headcount.operators.keys import ID_EXISTS
+from headcount.operators.keys import ID_EXISTS, reject_taken_ids
 from headcount.operators.running import with_least_before
 from headcount.operators.validation import form_reason, unknown_reason
 from headcount.plans.ingest import RECEIPTS, RECORD_ORDER, dimension_reject_entries, hire_reject_entries, receipts
-from headcount.plans.migration import seeded_warehouse
+from headcount.plans.migration import LINE_ORDER, LOADED, accepted_hires, hire_rejects, ruled_hire_lines, seeded_warehouse
 from headcount.plans.reports import QUARTERS, hires_by_quarter
 from headcount.schema import CLAIM_SCHEMA, DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from headcount.session import stage
@@ -35,6 +38,7 @@ from headcount.sources.requests import gated_requests, unnest
 from headcount.sources.warehouse import REJECT_LOG, Transaction, Warehouse
 
 CLAIMS = "claims"
+ACCEPTED_LINES = "accepted_lines"
 ALWAYS = -(1 << 63)  # known before any request arrived
 COLUMNS = CLAIM_SCHEMA.names
 
@@ -188,6 +192,45 @@ def settle(wh: Warehouse, deliveries: DataFrame, txn: str | None = None) -> None
     wh.run(apply, txn)
 
 
+def settle_lines(wh: Warehouse, lines: DataFrame, txn: str | None = None) -> None:
+    """Load hire export lines (file_name, line_no, line) so that files may come in any order.
+
+    The first valid line of an id, by file name and line number, holds it.  If a
+    later line was accepted before, its hire is replaced and the line
+    is logged as rejected.  Hires that no line brought in always keep their ids.
+    Departments and jobs are those stored when a line arrives.
+    """
+
+    def apply(tx: Transaction) -> None:
+        if tx.skip:
+            return
+        tx.depends.add(ACCEPTED_LINES)
+        ruled = ruled_hire_lines(lines, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), LOADED)
+        valid = ruled.filter("reason is null")
+        low, high = valid.agg(F.min("id_value"), F.max("id_value")).first()
+        brought = wh.read(ACCEPTED_LINES, low=low, high=high)
+        others = wh.read(HIRED_EMPLOYEES.name, low=low, high=high).join(brought.select("id"), "id", "left_anti")
+        # An accepted line stands before new copies of itself.
+        earlier = brought.withColumnRenamed("id", "id_value").join(valid.select("id_value").distinct(), "id_value", "left_semi").withColumn("line_tag", F.lit(-1).cast("long"))
+        rivals = ruled.unionByName(earlier, allowMissingColumns=True)
+        verdicts = stage(reject_taken_ids(rivals, "id_value", LINE_ORDER, ["line_tag", "id_value"], others), "line-verdicts")
+        new, lost = verdicts.filter("line_tag >= 0"), verdicts.filter("line_tag < 0 and reason is not null")
+        if not lost.isEmpty():
+            ids = lost.select(F.col("id_value").alias("id"))
+            tx.withdraw(HIRED_EMPLOYEES.name, ids, ["id"])
+            tx.withdraw(ACCEPTED_LINES, ids, ["id"])
+        tx.append(HIRED_EMPLOYEES.name, accepted_hires(new))
+        tx.append(ACCEPTED_LINES, new.filter("reason is null").select(F.col("id_value").alias("id"), "file_name", "line_no", "line"))
+        tx.log_rejects(hire_rejects(new.unionByName(lost)))
+
+    wh.run(apply, txn)
+
+
+def hires_from_lines(wh: Warehouse) -> DataFrame:
+    """The stored hires that export lines brought in."""
+    return wh.read(HIRED_EMPLOYEES.name).join(wh.read(ACCEPTED_LINES).select("id"), "id", "left_semi").select(*HIRED_EMPLOYEES.columns)
+
+
 def report_change(earlier: Warehouse, later: Warehouse, year: int) -> DataFrame:
     """department, job, quarter, hires_earlier, hires_later where the yearly report of two stores differs.
 

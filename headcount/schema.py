@@ -120,7 +120,12 @@ CLAIM_SCHEMA = StructType(
     + [StructField(c, StringType()) for c in ("target", "label", "name", "datetime", "flaw", "first_reason", "reason")]
 )
 
-EXTRA_SCHEMAS = {"claims": CLAIM_SCHEMA, "receipts": RECEIPT_SCHEMA, "reject_counts": REJECT_COUNT_SCHEMA, "quarter_counts": QUARTER_COUNT_SCHEMA}
+# The export lines that stored hires came from; see ``plans.settlement``.
+ACCEPTED_LINE_SCHEMA = StructType(
+    [StructField("id", LongType()), StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
+)
+
+EXTRA_SCHEMAS = {"accepted_lines": ACCEPTED_LINE_SCHEMA, "claims": CLAIM_SCHEMA, "receipts": RECEIPT_SCHEMA, "reject_counts": REJECT_COUNT_SCHEMA, "quarter_counts": QUARTER_COUNT_SCHEMA}
 
 
 def spec(table: str) -> TableSpec:

@@ -14,11 +14,11 @@ Both read their input as a file stream and apply each micro-batch with
   dropped before deciding;
 * the stream's own progress (offsets) lives in its checkpoint folder.
 
-Within a micro-batch, requests apply in request_id order and lines in
-(file_name, line_no) order, after everything earlier micro-batches applied.
-Input that arrives out of that order is applied in arrival order by
-``RequestBatches`` and ``LineBatches``; ``LateRequestBatches`` corrects earlier
-answers instead, so the store ends as in send order.
+Lines count in (file_name, line_no) order whatever order their files arrive
+in: ``LineBatches`` corrects what it loaded earlier.  ``LateRequestBatches`` does
+the same for requests, in request_id order.  ``RequestBatches`` keeps its
+answers: it applies that order within a micro-batch only, after everything
+that earlier ones applied.
 
 Besides the tables, each micro-batch adds its rejected-record counts per
 target and kind, and its accepted hires per (department id, job id, year,
@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headcount.plans.ingest import QUARTER_COUNTS, RECEIPTS, REJECT_COUNTS, apply_requests, hire_rows, quarter_counts, reject_counts
-from headcount.plans.migration import accepted_hires, hire_rejects, hire_verdicts, seeded_warehouse
+from headcount.plans.migration import seeded_warehouse
 from headcount.plans.reports import QUARTERS
-from headcount.plans.settlement import CLAIMS, corrected_answers, settle
+from headcount.plans.settlement import ACCEPTED_LINES, CLAIMS, corrected_answers, hires_from_lines, settle, settle_lines
 from headcount.operators.joins import lookup_join
 from headcount.schema import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES
 from headcount.session import work_folder
@@ -116,21 +116,15 @@ class LateRequestBatches:
 
 
 class LineBatches:
-    """``foreachBatch`` function loading hire export line micro-batches into a warehouse."""
+    """``foreachBatch`` function loading hire export lines into a warehouse; files may arrive in any order."""
 
     def __init__(self, wh: Warehouse, name: str = "lines"):
         self.wh, self.name = wh, name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        wh = self.wh
-        with wh.transaction(transaction_id(batch, self.name, batch_id)) as tx:
-            if tx.skip:
-                return
-            verdicts = hire_verdicts(batch, wh.read(DEPARTMENTS.name), wh.read(JOBS.name), wh.read(HIRED_EMPLOYEES.name))
-            accepted = accepted_hires(verdicts)
-            tx.append(HIRED_EMPLOYEES.name, accepted)
-            tx.append("stream_accepted", accepted)
-            tx.log_rejects(hire_rejects(verdicts))
+        settle_lines(self.wh, batch, transaction_id(batch, self.name, batch_id))
+        for table in (HIRED_EMPLOYEES.name, ACCEPTED_LINES, REJECT_LOG):
+            self.wh.merge_folders(table)
 
 
 def start(
@@ -228,7 +222,7 @@ def stream_hire_files_query(spark: SparkSession, folder: str) -> DataFrame:
         work_folder(spark, "line-stream"),
     )
     query.awaitTermination()
-    return wh.read("stream_accepted", HIRED_EMPLOYEES.schema)
+    return hires_from_lines(wh)
 
 
 def settle_late_requests_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from headcount.plans.migration import seeded_warehouse
 from headcount.plans.reports import hires_by_quarter
+from headcount.plans.settlement import hires_from_lines
 from headcount.session import work_folder
 from headcount.sources.warehouse import Warehouse
 from headcount.streaming import ingest as S
@@ -78,9 +80,10 @@ def test_replayed_micro_batch_commits_once(spark, small_dir):
     assert (wh.read("hired_employees").count(), wh.reject_log().count(), wh.read("receipts").count()) == before
 
 
-def test_line_stream_survives_restart(spark, small_dir):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_line_stream_survives_restart_and_any_order_of_files(spark, small_dir, backwards):
     lines = table(small_dir, "hire_lines").sort_values(["file_name", "line_no"])
-    files = sorted(lines["file_name"].unique())
+    files = sorted(lines["file_name"].unique(), reverse=backwards)
     src = work_folder(spark, "test-lines")
     schema = spark.read.parquet(f"{small_dir}/hire_lines.parquet").schema
     half = len(files) // 2 or 1
@@ -95,8 +98,10 @@ def test_line_stream_survives_restart(spark, small_dir):
 
     dept, jobs, hires = (set(table(small_dir, t)["id"]) for t in ("dept_store", "job_store", "hire_store"))
     want = brute.hire_verdicts(list(lines[["file_name", "line_no", "line"]].itertuples(index=False, name=None)), dept, jobs, hires)
-    accepted = wh.read("stream_accepted", wh.read("hired_employees").schema).collect()
-    assert len(accepted) == sum(r is None for *_, r in want)
+    assert bag(wh.read("accepted_lines").select("file_name", "line_no", "line").collect()) == bag(x[:3] for x in want if x[3] is None)
+    brought = [r.id for r in hires_from_lines(wh).collect()]
+    assert len(set(brought)) == len(brought) == sum(r is None for *_, r in want)
+    assert wh.read("hired_employees").count() == len(hires) + len(brought)
     log = wh.reject_log().select("record", "reason").collect()
     assert bag(log) == bag((line, r) for _, _, line, r in want if r is not None)
 
