@@ -10,6 +10,7 @@ instead of on (non-negative risk).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,14 +69,15 @@ class QualityModel:
 def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int = 1500, rate: float = 0.02) -> QualityModel:
     """Fit a linear model by gradient steps on the non-negative risk with the logistic loss.
 
-    Weights are held back more the fewer good texts there are.
+    Weights are held back more the fewer good texts there are.  The mean over
+    the second half of the turns counts, as stepping back makes single ones jump.
     """
     decay = 1e-3 + 20 / len(good)
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
     centre[0], scale[0] = 0, 1  # the constant
     p, u = (good - centre) / scale, (unlabelled - centre) / scale
     weights = np.zeros(p.shape[1])
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    mean, square, total = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, turns + 1):
         f, g = (p @ weights).clip(-30, 30), (u @ weights).clip(-30, 30)
         bad_risk = np.logaddexp(0, g).mean() - prior * np.logaddexp(0, f).mean()
@@ -85,7 +87,34 @@ def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, turns: int = 1
         slope = slope + decay * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.999**turn)) + 1e-8)
-    return QualityModel(centre, scale, weights)
+        if turn > turns // 2:
+            total += weights
+    return QualityModel(centre, scale, total / (turns - turns // 2))
+
+
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray, parts: int = 4) -> float:
+    """The share of good texts among the unlabelled ones, told without any bad text.
+
+    Whatever score is asked for, unlabelled text reaches it at least as often as
+    its good part does.  So the share is at most the ratio of the two rates,
+    and nearly that where only good text scores so high.  Each part is scored
+    by a model learned from the others, and the ratio is taken where it is least
+    after an allowance for chance.
+    """
+    if min(len(good), len(unlabelled)) < 2 * parts:
+        return 0.5
+    scores = [[], []]
+    for part in range(parts):
+        held = [np.arange(len(rows)) % parts == part for rows in (good, unlabelled)]
+        model = learn(good[~held[0]], unlabelled[~held[1]], 0.5)
+        for found, rows, mine in zip(scores, (good, unlabelled), held):
+            found.append(model.scores(rows[mine]))
+    of_good, of_all = (np.sort(np.concatenate(x)) for x in scores)
+    good_rate = 1 - np.arange(len(of_good)) / len(of_good)
+    all_rate = 1 - np.searchsorted(of_all, of_good) / len(of_all)
+    chance = sum(np.sqrt(np.log(40) / 2 / len(x)) for x in (of_good, of_all))
+    best = np.argmin((all_rate + chance) / good_rate)
+    return float(min(1, all_rate[best] / good_rate[best]))
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +126,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sampled(docs: DataFrame, ids: DataFrame, sample: int) -> np.ndarray:
     chosen = ids.filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_feature_rows, "features binary").toPandas()["features"]
-    return np.array([np.frombuffer(x, np.float32) for x in sorted(rows)], dtype=np.float64).reshape(len(rows), 12 + PAIRS)
+    return np.array([np.frombuffer(x, np.float32) for x in sorted(rows, key=zlib.crc32)], dtype=np.float64).reshape(len(rows), 12 + PAIRS)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, prior: float | None = None, sample: int = SAMPLE) -> QualityModel | None:
@@ -105,18 +134,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None = N
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``quality`` (1: good).  ``may_learn`` is a condition on doc_id.  ``prior`` is
-    the share of good texts among all; by default it is the share of good
-    labels, which is right where labelled rows were picked at random.  None if
-    no text is labelled good.
+    the share of good texts among all.  By default it is the share of good
+    labels, which is right where labelled rows were picked at random; if only
+    good texts are labelled, it is estimated from these and the unlabelled
+    ones.  None if no text is labelled good.
     """
     condition = F.lit(True) if may_learn is None else may_learn
     labels = labels.filter(condition & F.col("quality").isNotNull()).select("doc_id", "quality")
     if prior is None:
-        prior = labels.agg(F.avg("quality")).first()[0] or 0.5
+        prior = labels.agg(F.avg("quality")).first()[0]
     good = _sampled(docs, labels.filter("quality = 1").select("doc_id"), sample)
     unlabelled = _sampled(docs, docs.filter(condition).select("doc_id"), sample)
     if not good.size or not unlabelled.size:
         return None
+    if prior == 1:
+        prior = estimated_prior(good, unlabelled)
     return learn(good, unlabelled, min(max(prior, 0.01), 0.99))
 
 
