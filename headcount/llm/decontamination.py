@@ -37,8 +37,15 @@ UNITS = frozenset(
     "s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "usd eur gbp dollar dollars cent cents euro euros pound pounds mph kmh hz w kw v a percent degrees".split()
 )
+#: English words for numbers; those from twenty-one to ninety-nine are made from the tens and ones.
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = [*ONES, *TEENS, *TENS, "hundred", "thousand", "million", "billion", *[ten + one for ten in TENS for one in ONES]]
 NUMBER, NAME = segment_hashes(np.frombuffer(b"<number><name>", np.uint8), np.array([8, 6]))
-UNIT_HASHES = np.array([segment_hashes(np.frombuffer(u.encode(), np.uint8), np.array([len(u)]))[0] for u in sorted(UNITS)])
+UNIT_HASHES, NUMBER_HASHES = (segment_hashes(np.frombuffer("".join(words).encode(), np.uint8), np.array([len(w) for w in words])) for words in (sorted(UNITS), NUMBER_WORDS))
+#: Whether a character is a capital, for those of one or two bytes: Latin, Greek, Cyrillic and Armenian.
+CAPITALS = np.array([chr(c).isupper() for c in range(0x800)])
 
 
 def _bytes(chars: bytes) -> np.ndarray:
@@ -50,6 +57,8 @@ def _bytes(chars: bytes) -> np.ndarray:
 SIGNS = _bytes(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 STOPS, QUOTES = _bytes(b".!?:"), _bytes(b"\"')]")
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+SPELLED = np.zeros(1 << 16, dtype=bool)  # low bits of the number words' hashes: a quick first look
+SPELLED[NUMBER_HASHES & np.uint64(0xFFFF)] = True
 
 
 class Words(NamedTuple):
@@ -67,8 +76,8 @@ def text_words(text: bytes) -> tuple[Words, np.ndarray, np.ndarray]:
     """A text's words, the kind of value each may be (0 for none), and whether a sign parts it from the word before.
 
     Punctuation and the case of A-Z do not count.  A word that starts with a
-    digit is a number, and so is a unit after it; other words with a capital
-    are names, though at the start of a sentence or line they need not be.
+    digit or spells a number is one, and so is a unit after it; other words with
+    a capital are names, though at the start of a sentence or line they need not be.
     """
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_bounds(data)
@@ -87,11 +96,15 @@ def text_words(text: bytes) -> tuple[Words, np.ndarray, np.ndarray]:
     first = np.flatnonzero(kept)[before[starts]]
     lead, follow = data[first], data[np.minimum(first + 1, len(data) - 1)]
     apart = ~kept[starts] | np.append(True, ~kept[ends[:-1] - 1] | (np.diff(full) > 1))
-    is_number = (lead >= 48) & (lead <= 57)
-    # A-Z, or one of the capitals from À to Þ, whose first byte is 195.
-    is_capital = ((lead >= 65) & (lead <= 90)) | ((lead == 195) & (follow >= 128) & (follow <= 158) & (follow != 151))
+    in_digits = (lead >= 48) & (lead <= 57)
+    spelled = SPELLED[hashes & np.uint64(0xFFFF)]
+    if spelled.any():
+        spelled[spelled] = np.isin(hashes[spelled], NUMBER_HASHES)
+    is_number = in_digits | spelled
+    of_two = (lead >= 194) & (lead < 224)  # first bytes of characters of two bytes
+    is_capital = CAPITALS[np.where(of_two, (lead & 31).astype(np.int64) << 6 | (follow & 63), np.where(lead < 128, lead, 0))]
     end = data[ends - 1]
-    is_unit = np.append(False, (is_number & (end >= 48) & (end <= 57))[:-1]) & ~apart  # not after 12kg
+    is_unit = np.append(False, (spelled | in_digits & (end >= 48) & (end <= 57))[:-1]) & ~apart  # not after 12kg
     if is_unit.any():
         is_unit[is_unit] = np.isin(hashes[is_unit], UNIT_HASHES)
     kinds = np.where(is_number | is_unit, NUMBER, np.where(is_capital, NAME, np.uint64(0)))

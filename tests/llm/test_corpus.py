@@ -35,6 +35,7 @@ def _corpus():
     line = "a line that stands in very many of the documents here"
     rows += [f"{' '.join(_words(30))}\n{line.upper() if i % 2 else line} \n{' '.join(_words(5))}" for i in range(9)]
     rows += [None, "", " \n\t", "one", "One", "w " * 3000, "éà ß ! 中文 Σ", rows[0], rows[0]]
+    rows += ["a # b\n*$%&|<>\na # b\n \na # b", f"{rows[1]}\n{rows[1]}\n{rows[2]} ###"]
     return [(i * 3 + 1, t, "xx", f"s{i % 3}" if i % 5 else None, "clash", "clash") for i, t in enumerate(rows)] + [(None, rows[0], None, None, None, None), (1, rows[0], "xx", "s1", "clash", "clash")]
 
 
@@ -184,8 +185,10 @@ def test_rule_ledger(docs, nothing):
         for j in range(len(words) - 2):
             if seen[tuple(words[j : j + 3])] > 1:
                 covered |= {j, j + 1, j + 2}
-        want.append((i, len(words), sum(map(len, words)), len(covered)))
-    assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_repeat_words) for r in got) == Counter(want)
+        lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")]
+        want.append((i, len(words), sum(map(len, words)), len(covered), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(words) < 50 or 2 * len(covered) > len(words)))
+    base = quality_rules.rule_mask(quality_rules.BASE)
+    assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_repeat_words, r.n_symbols, r.n_dup_lines, r.failed_rules & base > 0) for r in got) == Counter(want)
     for policy, rules in quality_rules.POLICIES.items():
         mask = quality_rules.rule_mask(rules)
         for r in quality_rules.rule_ablation(ledger, policy).collect():
@@ -232,6 +235,23 @@ def test_benchmark_questions_with_names_that_open_sentences(spark):
     assert _found(spark, [other(item), other(once)], [item, once]) == {(0, 0), (1, 1)}
 
 
+def test_benchmark_questions_with_numbers_in_words_and_names_in_other_scripts(spark):
+    eggs = "A farmer puts twelve eggs into each of twenty-one boxes and sells seven boxes on the way. How many eggs are left in the boxes at the end?"
+    items = [
+        eggs,
+        "Утром фермер Иванов продал 12 мешков яблок своему соседу Петрову, а потом купил у него 30 мешков зерна для коровы",
+        "Το πρωί ο αγρότης Γιώργος πούλησε 12 μήλα στον γείτονά του Νίκο και μετά αγόρασε από αυτόν 30 αυγά για το σπίτι",
+    ]
+    changes = {"twelve": "eleven", "twenty-one": "35", "seven": "two hundred", "Иванов": "Сидоров", "Петрову": "Орлову", "Γιώργος": "Πέτρος", "Νίκο": "Ανδρέα", "12": "15", "30": "44"}
+    texts = []
+    for text in items:
+        for old, new in changes.items():
+            text = text.replace(old, new)
+        texts.append(text)
+    other = "A baker puts the bread into each of his ovens and eats two of the rolls on the way home to his wife and children"
+    assert _found(spark, [*texts, other], items) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_benchmark_questions_without_a_template_match_verbatim(spark):
     values = "Order these: Anna 12, Bob 15, Carl 18, Dora 21, Emil 24, Fritz 27."
     short = "What is 12 plus 15?"
@@ -250,6 +270,13 @@ def test_benchmark_questions_with_other_values(spark, docs, nothing):
     assert decontamination.benchmark_matches(nothing, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_share_of_good_texts_is_found_without_bad_ones():
+    rows = lambda n, shift: np.hstack([np.ones((n, 1)), rng.normal(shift, 1, (n, 3))])
+    for share in (0.3, 0.8):
+        unlabelled = rng.permutation(np.vstack([rows(int(4000 * share), 1.5), rows(int(4000 * (1 - share)), -1.5)]))
+        assert abs(quality_classifier.estimated_prior(rows(2000, 1.5), unlabelled) - share) < 0.05
+
+
 def test_learned_labels_hold_on_unseen_texts(spark, mid_dir, docs, nothing):
     found = language_id.language_query(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang"), "doc_id").filter("held_out")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
