@@ -48,8 +48,8 @@ def _repeat_words(docs: DataFrame) -> DataFrame:
     by a hash of full length.
     """
     bits = F.length(F.bin(F.size("words"))).cast("int")
-    hashed = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
-    window = lambda _, i: F.call_function("shiftleft", hashed(i), F.col("bits")).bitwiseOR(i.cast("long"))
+    hashed = lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+    window = lambda word, i: F.call_function("shiftleft", hashed(word, i), F.col("bits")).bitwiseOR(i.cast("long"))
     docs = evaluate_once(docs.withColumn("bits", bits), {
         "windows": F.sort_array(F.when(F.size("words") > 3, F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window))),
     })
@@ -57,12 +57,12 @@ def _repeat_words(docs: DataFrame) -> DataFrame:
     def repeated(name: str, key: Callable[[Column], Column]) -> Column:
         """Entries of a sorted array whose key is also that of a neighbour."""
         before = lambda i: F.get(name, F.greatest(i - 1, F.lit(0)))
-        return F.filter(name, lambda x, i: F.coalesce(key(x) == key(F.get(name, i + 1)), F.lit(False)) | ((i > 0) & (key(x) == key(before(i)))))
+        return F.filter(name, lambda x, i: (key(x) == key(F.get(name, i + 1))) | ((i > 0) & (key(x) == key(before(i)))))
 
     low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
     place = lambda x: x.bitwiseAND(low).cast("int")
     likely = repeated("windows", lambda x: F.call_function("shiftright", x, F.col("bits")))
-    docs = evaluate_once(docs, {"likely": F.sort_array(F.transform(likely, lambda x: F.struct(hashed(place(x)).alias("hash"), place(x).alias("place"))))})
+    docs = evaluate_once(docs, {"likely": F.sort_array(F.transform(likely, lambda x: F.struct(hashed(F.get("words", place(x)), place(x)).alias("hash"), place(x).alias("place"))))})
     docs = evaluate_once(docs, {"places": F.sort_array(F.transform(repeated("likely", lambda x: x["hash"]), lambda x: x["place"]))})
     covered = F.aggregate(F.transform("places", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - x, F.lit(3)))), F.lit(0).cast("long"), lambda a, b: a + b)
     return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("bits", "windows", "likely", "places", "words")
