@@ -1,30 +1,17 @@
-"""Picking rows by a list of ids without moving the texts.
-
-A join would shuffle every document to look up its id.  A table of bits, one
-for each hash value of an id, is sent to every task instead and tells in the
-scan which rows may be on the list; only those need an exact look.
-"""
+"""Picking documents by a list of ids without moving the texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from headcount.operators.listed import mark_listed_rows
 from headcount.session import stage
 
-SPARSE = 16  # bits for each listed id, so that one in sixteen others is taken for it at most
-MOST_BITS = 1 << 27  # two million words of 64 bits are sent at most; longer lists let more rows pass to the exact look
-
 
 def mark_listed(docs: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
     """``docs`` with a column ``mark``: true for every row whose ``doc_id`` is in ``ids``, and for a few others."""
     ids = stage(ids.select("doc_id").distinct(), "ids")
-    bits = 1 << max(10, min(SPARSE * ids.count(), MOST_BITS).bit_length())
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
-    words = ids.groupBy(F.shiftright(cell, 6).alias("__word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {bits}L) & 63))")).alias("__bits"))
-    found = docs.withColumn("__word", F.shiftright(cell, 6)).join(F.broadcast(words), "__word", "left")
-    marked = F.coalesce(F.getbit("__bits", cell.bitwiseAND(63).cast("int")) == 1, F.lit(False))
-    return found.withColumn(mark, marked).drop("__word", "__bits")
+    return mark_listed_rows(docs, ids, ["doc_id"], mark, ids.count())
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -212,8 +212,8 @@ def settle_lines(wh: Warehouse, lines: DataFrame, txn: str | None = None) -> Non
         others = wh.read(HIRED_EMPLOYEES.name, low=low, high=high).join(brought.select("id"), "id", "left_anti")
         # An accepted line stands before new copies of itself.
         earlier = brought.withColumnRenamed("id", "id_value").join(valid.select("id_value").distinct(), "id_value", "left_semi").withColumn("line_tag", F.lit(-1).cast("long"))
-        rivals = ruled.unionByName(earlier, allowMissingColumns=True)
-        verdicts = stage(reject_taken_ids(rivals, "id_value", LINE_ORDER, ["line_tag", "id_value"], others), "line-verdicts")
+        rivals = ruled.unionByName(stage(earlier, "rival-lines"), allowMissingColumns=True)
+        verdicts = reject_taken_ids(rivals, "id_value", LINE_ORDER, ["line_tag", "id_value"], others)
         new, lost = verdicts.filter("line_tag >= 0"), verdicts.filter("line_tag < 0 and reason is not null")
         if not lost.isEmpty():
             ids = lost.select(F.col("id_value").alias("id"))
