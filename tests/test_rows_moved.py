@@ -1,4 +1,4 @@
-"""How much is written and moved while rows are checked."""
+"""How much is written, moved and shared out while rows are checked."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from headcount.operators import keys
+from headcount.operators.partitioning import spread
 from headcount.plans.settlement import hires_from_lines, settle_lines
 from headcount.session import checkpoint_root, work_folder
 from headcount.sources.warehouse import Warehouse
@@ -50,3 +51,11 @@ def test_many_taken_ids_give_the_same_answers(spark, monkeypatch):
             settle_lines(wh, _lines(spark, 200).filter(part).withColumn("line", F.regexp_replace("line", "^150,", "50,")))
         answers.append([bag(t.collect()) for t in (wh.read("hired_employees"), wh.read("accepted_lines"), wh.reject_log().drop("logged_at"))])
     assert answers[0] == answers[1] and sum(answers[0][0].values()) == 159
+
+
+def test_part_of_a_large_table_uses_every_core(spark):
+    path = work_folder(spark, "test-table")
+    spark.range(0, 6000, numPartitions=12).write.parquet(path)
+    few = spread(spark.read.option("maxPartitionBytes", 1).parquet(path).filter("id < 400"), min_partitions=4, part=True)
+    shares = few.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(shares) == 400 and sum(n > 0 for n in shares) >= 4
