@@ -75,7 +75,10 @@ class LanguageModel:
     floors: np.ndarray  # lowest similarity that is not rejected, by length class
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(np.log1p(counts.astype(np.float32)) * self.weights)
+        rows = counts.astype(np.float32)
+        np.log1p(rows, out=rows)
+        rows *= self.weights
+        return _unit(rows)
 
     def nearest(self, counts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, similarity and rejection of each row of n-gram counts."""
@@ -129,18 +132,24 @@ def fit_languages(docs: DataFrame, learn: Column | None = None, sample: int = SA
     cells = [np.frombuffer(x, "<u4").reshape(2, -1) for x in found["cells"]]
     holders = np.bincount(np.concatenate([c[0] for c in cells]), minlength=SIZE)
     model = LanguageModel([], np.log((1 + len(cells)) / (1 + holders)).astype(np.float32) + 0.1, np.empty((0, SIZE), np.float32), np.zeros(32, np.float32))
-    by_language = {}
-    for language, at in found.reset_index(drop=True).groupby("lang").indices.items():
-        counts = np.zeros((len(at), SIZE), np.int64)
+    groups = found.reset_index(drop=True).groupby("lang").indices
+
+    def counts_of(at: np.ndarray) -> np.ndarray:
+        """Built when needed, so that the full rows of one language are held at a time."""
+        counts = np.zeros((len(at), SIZE), np.uint32)
         for row, i in zip(counts, at):
             row[cells[i][0]] = cells[i][1]
-        by_language[language] = counts
-        centroids = cluster(model.vectors(counts), CLUSTERS)
+        return counts
+
+    for language, at in groups.items():
+        centroids = cluster(model.vectors(counts_of(at)), CLUSTERS)
         model.centroids = np.vstack([model.centroids, centroids]).astype(np.float32)
         model.languages += [language] * len(centroids)
     lowest = np.ones(32)
-    for counts in by_language.values():
+    for at in groups.values():
+        counts = counts_of(at)
         np.minimum.at(lowest, _length_class(counts), model.nearest(counts)[1])
+        del counts  # before the next language's are made
     # Few texts of one length were seen, so each length also counts its neighbours'.
     around = np.min([lowest, np.append(lowest[1:], 1), np.append(1, lowest[:-1])], axis=0)
     model.floors = (MARGIN * np.where(around < 1, around, lowest.min())).astype(np.float32)
